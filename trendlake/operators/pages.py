@@ -176,13 +176,14 @@ def first_landing_per_path(pages: DataFrame) -> DataFrame:
 
 
 def ingest_rows(pages: DataFrame, regions: list[str] | None = None, chart_size: int = CHART_SIZE,
-                dedupe_paths: str | None = "latest") -> DataFrame:
+                dedupe_paths: str | None = "latest", keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw chart rows of landed pages: the daily ingest's output.
 
     A path counts once (``dedupe_paths``: 'latest' landing wins, 'first' landing wins,
     or None to read every landing). Error documents and pages without an items
     array give nothing; only the first ``chart_size`` positions are kept, counted
-    before items missing required fields are rejected.
+    before items missing required fields are rejected. ``keep`` names page columns
+    (such as path or landed_at) to carry along.
     """
     if dedupe_paths == "latest":
         pages = latest_landing_per_path(pages)
@@ -192,10 +193,11 @@ def ingest_rows(pages: DataFrame, regions: list[str] | None = None, chart_size:
     if regions is not None:
         parsed = parsed.where(F.col("region").isin(list(regions)))
     parsed = parsed.where(~F.col("is_error"))
-    items = explode_items(parsed, "region", "fetched_at")
+    carried = [c for c in keep if c not in ("region", "fetched_at")]
+    items = explode_items(parsed, "region", "fetched_at", *carried)
     kept = items.where((F.col("position") < chart_size) & failing_reason("item").isNull())
     return kept.select("page_id", F.col("position").cast("int").alias("position"), "region",
-                       *project_items(kept))
+                       *project_items(kept), *carried)
 
 
 def rejected_items(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
