@@ -68,17 +68,25 @@ def latest_video_snapshot(cleansed: DataFrame) -> DataFrame:
                       ["trending_date", "file_modified_at", "views", *fields]], "days_seen", "rows")
 
 
-def _measures_by(enriched: DataFrame, dim: str, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Per (region, dim): appearances, distinct videos and views of latest rows.
+def measure_partials(enriched: DataFrame, dim: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Per (region, video_id, dim): row count and that group's latest row.
 
-    One pass over the rows: first per (region, video_id, dim), keeping the count
-    and that group's latest row; then the group holding the video's overall latest
-    row is marked; then per (region, dim). The later steps see aggregated rows only.
+    This is the mergeable part of the latest-snapshot measures: two partial tables
+    combine by adding counts and taking the greater latest row, which is how the
+    streaming form keeps it current.
     """
     extra = extra or {}
-    per = enriched.groupBy("region", "video_id", dim).agg(
+    return enriched.groupBy("region", "video_id", dim).agg(
         F.count(F.lit(1)).alias("_rows"), F.max(latest_key()).alias("_latest"),
         *[c.alias(n) for n, c in extra.items()])
+
+
+def measures_from_partials(per: DataFrame, dim: str, extra: list[str] = ()) -> DataFrame:
+    """Per (region, dim): appearances, distinct videos and views of latest rows.
+
+    The group holding each video's overall latest row is marked first (ties: the
+    smaller ``dim``); the window runs over the aggregated partials only.
+    """
     pick = Window.partitionBy("region", "video_id").orderBy(F.col("_latest").desc(), F.col(dim).asc())
     per = per.withColumn("_is_latest", F.row_number().over(pick) == 1)
     return per.groupBy("region", dim).agg(
@@ -89,17 +97,25 @@ def _measures_by(enriched: DataFrame, dim: str, extra: dict[str, Column] | None
     )
 
 
-def popular_categories(enriched: DataFrame, k: int = 3) -> DataFrame:
-    """Top k categories per region by views of latest rows, with appearances and videos."""
-    m = _measures_by(enriched, "categoryid", {"title": F.any_value("category_title")})
-    ranked = top_k(m, ["region"], [F.col("total_views").desc(), F.col("categoryid").asc()], k)
+def rank_categories(measures: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(measures, ["region"], [F.col("total_views").desc(), F.col("categoryid").asc()], k)
     return ranked.select("region", F.col("rank").cast("int"), "categoryid", "title", "appearances",
                          "videos", "total_views")
 
 
+def category_partials(enriched: DataFrame) -> DataFrame:
+    return measure_partials(enriched, "categoryid", {"title": F.any_value("category_title")})
+
+
+def popular_categories(enriched: DataFrame, k: int = 3) -> DataFrame:
+    """Top k categories per region by views of latest rows, with appearances and videos."""
+    return rank_categories(measures_from_partials(category_partials(enriched), "categoryid", ["title"]), k)
+
+
 def top_creators(enriched: DataFrame, k: int = 3) -> DataFrame:
     """Top k channels (exact title text) per region by views of latest rows."""
-    m = _measures_by(enriched.where(F.col("channelTitle").isNotNull()), "channelTitle")
+    per = measure_partials(enriched.where(F.col("channelTitle").isNotNull()), "channelTitle")
+    m = measures_from_partials(per, "channelTitle")
     ranked = top_k(m, ["region"], [F.col("total_views").desc(), F.col("channelTitle").asc()], k)
     return ranked.select("region", F.col("rank").cast("int"), "channelTitle", "appearances", "videos",
                          "total_views")
@@ -149,15 +165,26 @@ def view_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 # ---------------------------------------------------------------- shares over time
 
-def regional_trends(enriched: DataFrame) -> DataFrame:
-    """Per region and day: videos, rows, counter sums and change in views since the previous day."""
-    daily = enriched.where(F.col("trending_date").isNotNull()).groupBy("region", "trending_date").agg(
-        F.count_distinct("video_id").alias("videos"), F.count(F.lit(1)).alias("rows"),
+def trend_partials(enriched: DataFrame) -> DataFrame:
+    """Per (region, trending_date, video_id): rows and counter sums, the mergeable part of trends."""
+    return enriched.where(F.col("trending_date").isNotNull()).groupBy("region", "trending_date", "video_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+        F.sum("comment_count").alias("comments"))
+
+
+def trends_from_partials(per: DataFrame) -> DataFrame:
+    daily = per.groupBy("region", "trending_date").agg(
+        F.count("video_id").alias("videos"), sum0("rows").alias("rows"),
         sum0("views").alias("total_views"), sum0("likes").alias("total_likes"),
-        sum0("comment_count").alias("total_comments"))
+        sum0("comments").alias("total_comments"))
     return with_views_change(daily)
 
 
+def regional_trends(enriched: DataFrame) -> DataFrame:
+    """Per region and day: videos, rows, counter sums and change in views since the previous day."""
+    return trends_from_partials(trend_partials(enriched))
+
+
 def with_views_change(daily: DataFrame) -> DataFrame:
     """Add ``views_change`` against the region's previous date; input is one row per region-day."""
     order = Window.partitionBy("region").orderBy("trending_date")
