@@ -111,11 +111,17 @@ def backfill_job(spark: SparkSession, raw: DataFrame, lake: Lake, region: str, d
         (F.col("region") == region) & (F.col("trending_date") == F.to_date(F.lit(day))))
 
 
-def backfill_region_day(spark: SparkSession, base_dir: str, region: str = "US", day: str = "2024-03-15") -> DataFrame:
-    """Cleanse the whole raw table, then rebuild one region and day twice; returns that slice."""
+def backfill_region_day(spark: SparkSession, base_dir: str, region: str = "US", day: str | None = None) -> DataFrame:
+    """Cleanse the whole raw table, then rebuild one region and day twice; returns that slice.
+
+    Without ``day`` the region's most recent chart day is rebuilt.
+    """
     lake = scratch_lake(spark, "backfill")
     raw = inputs.raw_rows(spark, base_dir)
-    write_cleansed(CL.cleanse_rows(raw), lake)
+    table = write_cleansed(CL.cleanse_rows(raw), lake)
+    if day is None:
+        latest = read_cleansed(spark, table).where(F.col("region") == region).select(F.max("trending_date")).first()[0]
+        day = latest.isoformat() if latest is not None else "1970-01-01"
     backfill_job(spark, raw, lake, region, day)
     return backfill_job(spark, raw, lake, region, day)
 

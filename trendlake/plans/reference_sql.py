@@ -700,7 +700,8 @@ FROM chart_pages GROUP BY path, body"""
 # ---------------------------------------------------------------- jobs
 
 BACKFILL_REGION_DAY_SQL = WITH_CLEANSED + """
-SELECT * FROM cleansed WHERE region = 'US' AND trending_date = DATE '2024-03-15'"""
+SELECT * FROM cleansed WHERE region = 'US'
+  AND trending_date = (SELECT MAX(trending_date) FROM cleansed WHERE region = 'US')"""
 
 LOAD_CATEGORY_TABLE_SQL = _with(CATEGORIES_CTE) + """
 , last_docs AS (SELECT region, arg_max(doc_id, (landed_at, doc_id)) AS doc_id FROM cat_docs GROUP BY region)
@@ -732,3 +733,14 @@ DAILY_REFRESH_SQL = _with(PAGE_ITEMS_CTE, PROJECTED_CTE) + f"""
 SELECT region, trending_date, COUNT(*) AS rows, COUNT(DISTINCT video_id) AS videos,
        CAST(COALESCE(SUM(views), 0) AS BIGINT) AS total_views
 FROM enriched GROUP BY region, trending_date"""
+
+TOP_VIDEOS_BY_VIEWS_SQL = WITH_CLEANSED + """
+, d AS (SELECT * FROM (
+          SELECT region, trending_date, video_id, views, title, channelTitle,
+                 row_number() OVER (PARTITION BY region, trending_date, video_id
+                                    ORDER BY file_modified_at DESC NULLS LAST, views DESC NULLS LAST) AS rn
+          FROM cleansed WHERE region IS NOT NULL AND video_id IS NOT NULL AND trending_date IS NOT NULL)
+        WHERE rn = 1),
+  r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, trending_date
+                                          ORDER BY views DESC NULLS LAST, video_id ASC) AS INTEGER) AS rank FROM d)
+SELECT region, trending_date, rank, video_id, views, title, channelTitle FROM r WHERE rank <= 10"""
