@@ -19,6 +19,7 @@ CASES = {
     "title_terms": (queries.title_terms, R.TITLE_TERMS_SQL),
     "weekly_channel_leaderboard": (queries.weekly_channel_leaderboard, R.WEEKLY_CHANNEL_LEADERBOARD_SQL),
     "new_channels_per_week": (queries.new_channels_per_week, R.NEW_CHANNELS_PER_WEEK_SQL),
+    "channel_category_mix": (queries.channel_category_mix, R.CHANNEL_CATEGORY_MIX_SQL),
     "channel_region_reach": (queries.channel_region_reach, R.CHANNEL_REGION_REACH_SQL),
     "publish_hour_profile": (queries.publish_hour_profile, R.PUBLISH_HOUR_PROFILE_SQL),
     "top_videos_by_views": (queries.top_videos_by_views, R.TOP_VIDEOS_BY_VIEWS_SQL),

@@ -50,7 +50,8 @@ def join_categories(videos: DataFrame, categories: DataFrame,
     return joined.select(*CLEANSED_COLUMNS, "category_region", "doc_id", "id", "snippet_title")
 
 
-def unmatched_rows(videos: DataFrame, categories: DataFrame) -> DataFrame:
-    """Chart rows that find no category of their own region."""
-    left = enrich_videos(videos, categories, how="left")
-    return left.where(F.col("category_title").isNull() & F.col("category_assignable").isNull())
+def unmatched_rows(videos: DataFrame, categories: DataFrame,
+                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Chart rows that find no category of their own region (NULL keys never match)."""
+    keys = category_dimension(categories).select("region", "categoryid")
+    return videos.join(checked_broadcast(keys, broadcast_max_rows), ["region", "categoryid"], "left_anti")

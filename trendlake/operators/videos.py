@@ -542,3 +542,18 @@ def daily_summary(published: DataFrame) -> DataFrame:
     return published.groupBy("region", "trending_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"),
         sum0("views").alias("total_views"))
+
+
+def channel_category_mix(enriched: DataFrame) -> DataFrame:
+    """Share of each channel's chart rows per category within a region.
+
+    ``categories`` is how many categories the channel charted in there, so creators
+    spanning several categories stand out. Windows run over the aggregated
+    (region, channel, category) table.
+    """
+    rows = enriched.where(F.col("channelTitle").isNotNull()).groupBy("region", "channelTitle", "categoryid").agg(
+        F.count(F.lit(1)).alias("rows"))
+    channel = Window.partitionBy("region", "channelTitle")
+    return rows.select("region", "channelTitle", "categoryid", "rows",
+                       (F.col("rows") / F.sum("rows").over(channel)).alias("share"),
+                       F.count(F.lit(1)).over(channel).alias("categories"))

@@ -294,3 +294,8 @@ def chart_entries_and_exits(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_object_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per storage notification record with the decoded object key."""
     return EV.decode_object_events(inputs.events(spark, base_dir))
+
+
+def channel_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each channel's chart rows split by category, per region."""
+    return V.channel_category_mix(inputs.enriched(spark, base_dir))

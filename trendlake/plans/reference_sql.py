@@ -744,3 +744,10 @@ TOP_VIDEOS_BY_VIEWS_SQL = WITH_CLEANSED + """
   r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, trending_date
                                           ORDER BY views DESC NULLS LAST, video_id ASC) AS INTEGER) AS rank FROM d)
 SELECT region, trending_date, rank, video_id, views, title, channelTitle FROM r WHERE rank <= 10"""
+
+CHANNEL_CATEGORY_MIX_SQL = WITH_ENRICHED + """
+, c AS (SELECT region, channelTitle, categoryid, COUNT(*) AS rows FROM enriched
+        WHERE channelTitle IS NOT NULL GROUP BY ALL)
+SELECT *, rows / SUM(rows) OVER (PARTITION BY region, channelTitle) AS share,
+       COUNT(*) OVER (PARTITION BY region, channelTitle) AS categories
+FROM c"""
