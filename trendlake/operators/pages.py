@@ -175,6 +175,67 @@ def first_landing_per_path(pages: DataFrame) -> DataFrame:
     return pages.groupBy("path").agg(best).select("p.*")
 
 
+def page_rejection(doc) -> Column:
+    """Why a page yields no chart rows: invalid JSON, an error document or no items array."""
+    return (F.when(~J.is_object(doc), "invalid_json")
+            .when(J.has_key(doc, "$.error"), "error_document")
+            .when(J.array_at(doc, "$.items").isNull(), "no_items"))
+
+
+def dedupe_landings(pages: DataFrame, dedupe_paths: str | None) -> DataFrame:
+    if dedupe_paths == "latest":
+        return latest_landing_per_path(pages)
+    if dedupe_paths == "first":
+        return first_landing_per_path(pages)
+    return pages
+
+
+def staged_items(pages: DataFrame, regions: list[str] | None = None,
+                 dedupe_paths: str | None = "latest") -> DataFrame:
+    """Every item of every kept page, plus one row per rejected page, parsed once.
+
+    Item rows carry their position, the item's failing required-field check
+    (``item_reason``) and the sixteen sanitised raw text columns; a rejected page
+    gives one row with ``page_reason`` and its raw body. The ingest output and
+    both quarantines are filters of this one table, so each body is parsed once.
+    """
+    pages = dedupe_landings(pages, dedupe_paths)
+    region = region_from_path("path")
+    if regions is not None:
+        pages = pages.where(region.isin(list(regions)))
+    parsed = pages.select("page_id", "path", "fetched_at", "landed_at", "body",
+                          region.alias("region"), J.parse_document("body").alias("doc"))
+    parsed = parsed.withColumn("page_reason", page_rejection("doc"))
+    items = F.when(F.col("page_reason").isNull(), J.array_at("doc", "$.items"))
+    exploded = parsed.select(
+        "page_id", "path", "fetched_at", "landed_at", "region", "page_reason",
+        F.when(F.col("page_reason").isNotNull(), F.col("body")).alias("body"),
+        F.posexplode_outer(items).alias("position", "item"))
+    reason = F.when(F.col("item").isNotNull(), failing_reason("item"))
+    return exploded.select(
+        "page_id", "path", "fetched_at", "landed_at", "region", "page_reason",
+        F.col("position").cast("int").alias("position"), reason.alias("item_reason"),
+        *project_items(exploded),
+        F.when(reason.isNotNull(), F.to_json("item")).alias("item_json"), "body")
+
+
+def ingested_from_staged(staged: DataFrame, chart_size: int = CHART_SIZE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Chart rows kept by the ingest: the first ``chart_size`` positions of valid items."""
+    kept = staged.where(F.col("page_reason").isNull() & F.col("position").isNotNull()
+                        & (F.col("position") < chart_size) & F.col("item_reason").isNull())
+    return kept.select("page_id", "position", "region", *RAW_VIDEO_COLUMNS, *keep)
+
+
+def rejected_items_from_staged(staged: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
+    return (staged.where(F.col("item_reason").isNotNull() & (F.col("position") < chart_size))
+            .select("page_id", "path", "position", F.col("item_reason").alias("reason"), F.col("item_json").alias("item")))
+
+
+def rejected_pages_from_staged(staged: DataFrame) -> DataFrame:
+    return (staged.where(F.col("page_reason").isNotNull())
+            .select("page_id", "path", "landed_at", F.col("page_reason").alias("reason"), "body"))
+
+
 def ingest_rows(pages: DataFrame, regions: list[str] | None = None, chart_size: int = CHART_SIZE,
                 dedupe_paths: str | None = "latest", keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw chart rows of landed pages: the daily ingest's output.
@@ -185,39 +246,17 @@ def ingest_rows(pages: DataFrame, regions: list[str] | None = None, chart_size:
     before items missing required fields are rejected. ``keep`` names page columns
     (such as path or landed_at) to carry along.
     """
-    if dedupe_paths == "latest":
-        pages = latest_landing_per_path(pages)
-    elif dedupe_paths == "first":
-        pages = first_landing_per_path(pages)
-    parsed = parse_pages(pages)
-    if regions is not None:
-        parsed = parsed.where(F.col("region").isin(list(regions)))
-    parsed = parsed.where(~F.col("is_error"))
-    carried = [c for c in keep if c not in ("region", "fetched_at")]
-    items = explode_items(parsed, "region", "fetched_at", *carried)
-    kept = items.where((F.col("position") < chart_size) & failing_reason("item").isNull())
-    return kept.select("page_id", F.col("position").cast("int").alias("position"), "region",
-                       *project_items(kept), *carried)
+    return ingested_from_staged(staged_items(pages, regions, dedupe_paths), chart_size, keep)
 
 
 def rejected_items(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """Items inside the chart limit that miss a required field, with the reason."""
-    items = explode_items(parse_pages(pages), "path")
-    reason = failing_reason("item")
-    return (items.where((F.col("position") < chart_size) & reason.isNotNull())
-            .select("page_id", "path", F.col("position").cast("int").alias("position"),
-                    reason.alias("reason"), F.to_json("item").alias("item")))
+    return rejected_items_from_staged(staged_items(pages, dedupe_paths=None), chart_size)
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Pages that yield no rows: invalid JSON, error documents, no items array."""
-    parsed = pages.select("page_id", "path", "landed_at", "body",
-                          J.parse_document("body").alias("doc"))
-    reason = (F.when(~J.is_object("doc"), "invalid_json")
-              .when(J.has_key("doc", "$.error"), "error_document")
-              .when(J.array_at("doc", "$.items").isNull(), "no_items"))
-    return (parsed.select("page_id", "path", "landed_at", reason.alias("reason"), "body")
-            .where(F.col("reason").isNotNull()))
+    return rejected_pages_from_staged(staged_items(pages, dedupe_paths=None))
 
 
 def chart_top_n(pages: DataFrame, n: int = CHART_SIZE) -> DataFrame:

@@ -227,25 +227,31 @@ def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- chart pages
 
 
-def ingest_pages_job(pages: DataFrame, out_dir: str, quarantine_dir: str,
+def ingest_pages_job(pages: DataFrame, out_dir: str, quarantine_dir: str, staging_dir: str,
                      regions: list[str] | None = None) -> DataFrame:
     """Daily ingest: landed chart pages to raw region-partitioned CSV files.
 
-    Bad pages and items missing required fields go to the quarantine with a reason.
-    Returns the ingested rows (page_id, position, region and the sixteen columns).
+    Bodies are parsed once into a staging table of items and rejected pages; the
+    CSV files (header row, every value quoted, one folder per region, only the
+    regions present replaced) and the quarantines of bad pages and items are
+    filters of it. Returns the ingested rows (page_id, position, region, the
+    sixteen text columns, path and landed_at).
     """
-    rows = P.ingest_rows(pages, regions)
-    W.write_raw_csv(rows.drop("page_id", "position"), out_dir)
-    W.write_parquet(P.rejected_pages(pages), f"{quarantine_dir}/pages", mode="append")
-    W.write_parquet(P.rejected_items(pages), f"{quarantine_dir}/items", mode="append")
+    W.write_parquet(P.staged_items(pages, regions), staging_dir, mode="overwrite")
+    staged = pages.sparkSession.read.parquet(staging_dir)
+    rows = P.ingested_from_staged(staged, keep=("path", "landed_at"))
+    W.write_raw_csv(rows.drop("page_id", "position", "path", "landed_at"), out_dir)
+    W.write_parquet(P.rejected_pages_from_staged(staged), f"{quarantine_dir}/pages", mode="overwrite")
+    W.write_parquet(P.rejected_items_from_staged(staged), f"{quarantine_dir}/items", mode="overwrite")
     return rows
 
 
 def ingest_chart_pages(spark: SparkSession, base_dir: str, regions: list[str] | None = None) -> DataFrame:
     """Ingest landed chart pages into raw CSV; returns the ingested rows."""
     lake = scratch_lake(spark, "ingest")
-    return ingest_pages_job(inputs.pages(spark, base_dir), lake.path("raw/statistics"),
-                            lake.path("quarantine"), regions)
+    rows = ingest_pages_job(inputs.pages(spark, base_dir), lake.path("raw/statistics"),
+                            lake.path("quarantine"), lake.path("staging/chart_items"), regions)
+    return rows.drop("path", "landed_at")
 
 
 def check_required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,9 +443,9 @@ def daily_refresh_job(spark: SparkSession, base_dir: str, lake: Lake) -> DataFra
     Every step replaces what it writes, so the run can be restarted from the
     start after a failure and a rerun over the same input yields the same tables.
     """
-    pages = inputs.pages(spark, base_dir)
-    ingest_pages_job(pages, lake.path("raw/statistics"), lake.path("quarantine"))
-    from_pages = P.ingest_rows(pages, keep=("path", "landed_at")).select(
+    ingested = ingest_pages_job(inputs.pages(spark, base_dir), lake.path("raw/statistics"),
+                                lake.path("quarantine"), lake.path("staging/chart_items"))
+    from_pages = ingested.select(
         *[c for c in RAW_ROW_COLUMNS if c not in ("file_path", "file_modified_at")],
         F.col("path").alias("file_path"), F.col("landed_at").alias("file_modified_at"))
     raw = inputs.raw_rows(spark, base_dir).unionByName(from_pages)
