@@ -366,14 +366,30 @@ def view_observations(pages: DataFrame) -> DataFrame:
 
 
 def counter_regressions(pages: DataFrame) -> DataFrame:
-    """Observations whose running view counter is below the video's previous observation."""
-    obs = view_observations(pages)
-    order = Window.partitionBy("video_id").orderBy("fetched_at", "page_id", "position")
-    prev = obs.select("*", F.lag("fetched_at").over(order).alias("prev_fetched_at"),
-                      F.lag("views").over(order).alias("prev_views"))
-    return (prev.where(F.col("views") < F.col("prev_views"))
-            .select("video_id", "page_id", "position", "fetched_at", "views", "prev_fetched_at",
-                    "prev_views", (F.col("prev_views") - F.col("views")).alias("decrease")))
+    """Observations whose running view counter is below the video's previous observation.
+
+    Observations are ordered by (fetched_at, page_id, position). The previous one
+    is found inside the same UTC fetch day with a window, and for a day's first
+    observation from the last observation of the video's previous observed day.
+    Windows therefore cover one video-day, or one row per day of a video, so a
+    video on every chart never lands whole on one task.
+    """
+    obs = view_observations(pages).withColumn("_day", utc_date("fetched_at"))
+    in_day = Window.partitionBy("video_id", "_day").orderBy("fetched_at", "page_id", "position")
+    obs = obs.select("*", F.lag("fetched_at").over(in_day).alias("_lag_fetched"),
+                     F.lag("views").over(in_day).alias("_lag_views"),
+                     (F.row_number().over(in_day) == 1).alias("_first"))
+    day_last = view_observations(pages).groupBy("video_id", utc_date("fetched_at").alias("_day")).agg(
+        F.max(F.struct("fetched_at", "page_id", "position", "views")).alias("_last"))
+    by_day = Window.partitionBy("video_id").orderBy("_day")
+    prev_day = day_last.select("video_id", "_day", F.lag("_last").over(by_day).alias("_prev"))
+    joined = obs.join(prev_day, ["video_id", "_day"], "left")
+    prev_fetched = F.when(F.col("_first"), F.col("_prev.fetched_at")).otherwise(F.col("_lag_fetched"))
+    prev_views = F.when(F.col("_first"), F.col("_prev.views")).otherwise(F.col("_lag_views"))
+    out = joined.select("video_id", "page_id", "position", "fetched_at", "views",
+                        prev_fetched.alias("prev_fetched_at"), prev_views.alias("prev_views"))
+    return out.where(F.col("views") < F.col("prev_views")).withColumn(
+        "decrease", F.col("prev_views") - F.col("views"))
 
 
 def daily_charts(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
