@@ -25,6 +25,7 @@ from trendlake.schemas import CATEGORY_COLUMNS, CLEANSED_COLUMNS, ENRICHED_COLUM
 from trendlake.session import run_dir
 from trendlake.sinks import writers as W
 from trendlake.sources import tables
+from trendlake.sources.files import read_landed_documents, read_raw_csv
 
 # Physical layout of the cleansed fact table: one folder per region and chart day,
 # so a backfill replaces exactly one day of one region.
@@ -437,25 +438,50 @@ def current_video_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily refresh
 
 
-def daily_refresh_job(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
+def refresh(spark: SparkSession, pages: DataFrame, raw_rows: DataFrame, category_docs: DataFrame,
+            lake: Lake) -> DataFrame:
     """One daily run: ingest pages, cleanse all raw rows, load categories, publish, summarise.
 
-    Every step replaces what it writes, so the run can be restarted from the
-    start after a failure and a rerun over the same input yields the same tables.
+    ``pages`` are landed chart responses (page_id, path, fetched_at, landed_at,
+    body), ``raw_rows`` raw chart rows with their file and time, ``category_docs``
+    landed category documents. Every step replaces what it writes, so the run can
+    be restarted from the start after a failure and a rerun over the same input
+    yields the same tables.
     """
-    ingested = ingest_pages_job(inputs.pages(spark, base_dir), lake.path("raw/statistics"),
-                                lake.path("quarantine"), lake.path("staging/chart_items"))
+    ingested = ingest_pages_job(pages, lake.path("raw/statistics"), lake.path("quarantine"),
+                                lake.path("staging/chart_items"))
     from_pages = ingested.select(
         *[c for c in RAW_ROW_COLUMNS if c not in ("file_path", "file_modified_at")],
         F.col("path").alias("file_path"), F.col("landed_at").alias("file_modified_at"))
-    raw = inputs.raw_rows(spark, base_dir).unionByName(from_pages)
+    raw = raw_rows.select(*RAW_ROW_COLUMNS).unionByName(from_pages)
     cleansed_table = write_cleansed(CL.cleanse_rows(raw), lake)
     quarantine_raw_rows(raw, lake)
-    categories_table = load_categories_job(spark, inputs.category_docs(spark, base_dir), lake, "append")
+    categories_table = load_categories_job(spark, category_docs, lake, "append")
     result = publish_job(spark, cleansed_table, categories_table, lake)
     return V.daily_summary(read_analytics(spark, result.table))
 
 
+def daily_refresh_job(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
+    """The daily run over a folder of landing tables."""
+    return refresh(spark, inputs.pages(spark, base_dir), inputs.raw_rows(spark, base_dir),
+                   inputs.category_docs(spark, base_dir), lake)
+
+
+def refresh_from_files(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
+    """The daily run over landed files: ``videos/`` chart responses, ``raw/`` chart CSV files
+    and ``categories/`` category documents below ``landing_dir``.
+
+    A landed response file carries no fetch time, so its modification time stands
+    for both fetch and landing.
+    """
+    root = landing_dir.rstrip("/")
+    docs = read_landed_documents(spark, f"{root}/videos")
+    pages = docs.select(F.col("doc_id").alias("page_id"), "path", F.col("landed_at").alias("fetched_at"),
+                        "landed_at", "body")
+    return refresh(spark, pages, read_raw_csv(spark, f"{root}/raw"),
+                   read_landed_documents(spark, f"{root}/categories"), lake)
+
+
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the daily refresh into a fresh lake; returns the per region-day summary."""
     return daily_refresh_job(spark, base_dir, scratch_lake(spark, "daily"))
