@@ -25,30 +25,33 @@ def test_append_registers_existing_folder_first(spark, tmp_path):
     path = str(tmp_path / "t")
     old = spark.createDataFrame([("US", 1), ("CA", 2)], "region string, n int")
     old.write.partitionBy("region").parquet(path)
-    W.write_table(spark.createDataFrame([("US", 3)], "region string, n int"), "tl_test.append_t", path,
+    W.write_catalog_table(spark.createDataFrame([("US", 3)], "region string, n int"), "tl_test.append_t", path,
                   mode="append", partition_by=["region"])
     assert sorted(r["n"] for r in spark.table("tl_test.append_t").collect()) == [1, 2, 3]
 
 
 def test_partition_overwrite_keeps_other_regions(spark, tmp_path):
     path = str(tmp_path / "t")
-    W.write_table(spark.createDataFrame([("US", 1), ("CA", 2)], "region string, n int"), "tl_test.po_t", path,
+    W.write_catalog_table(spark.createDataFrame([("US", 1), ("CA", 2)], "region string, n int"), "tl_test.po_t", path,
                   mode="append", partition_by=["region"])
-    W.write_table(spark.createDataFrame([("US", 5)], "region string, n int"), "tl_test.po_t", path,
+    W.write_catalog_table(spark.createDataFrame([("US", 5)], "region string, n int"), "tl_test.po_t", path,
                   mode="overwrite_partitions", partition_by=["region"])
     assert sorted((r["region"], r["n"]) for r in spark.table("tl_test.po_t").collect()) == [("CA", 2), ("US", 5)]
 
 
 def test_schema_evolution_adds_columns_and_rejects_type_changes(spark, tmp_path):
     path = str(tmp_path / "t")
-    W.write_table(spark.createDataFrame([("US", 1)], "region string, n int"), "tl_test.ev_t", path,
+    W.write_catalog_table(spark.createDataFrame([("US", 1)], "region string, n int"), "tl_test.ev_t", path,
                   mode="append", partition_by=["region"])
-    W.write_table(spark.createDataFrame([("CA", 2, "x")], "region string, n int, extra string"), "tl_test.ev_t",
+    W.write_catalog_table(spark.createDataFrame([("CA", 2, "x")], "region string, n int, extra string"), "tl_test.ev_t",
                   path, mode="append", partition_by=["region"])
     rows = sorted((r["region"], r["n"], r["extra"]) for r in spark.table("tl_test.ev_t").collect())
     assert rows == [("CA", 2, "x"), ("US", 1, None)]
+    W.write_catalog_table(spark.createDataFrame([("GB",)], "region string"), "tl_test.ev_t", path,
+                          mode="append", partition_by=["region"])
+    assert spark.table("tl_test.ev_t").where("region = 'GB'").first()["n"] is None
     with pytest.raises(ValueError):
-        W.write_table(spark.createDataFrame([("CA", "2")], "region string, n string"), "tl_test.ev_t", path,
+        W.write_catalog_table(spark.createDataFrame([("CA", "2")], "region string, n string"), "tl_test.ev_t", path,
                       mode="append", partition_by=["region"])
 
 

@@ -5,7 +5,7 @@ import os
 
 from trendlake.plans import jobs
 from trendlake.schemas import RAW_VIDEO_COLUMNS
-from trendlake.sinks.writers import write_raw_csv
+from trendlake.sinks.writers import write_raw_videos
 
 # A made-up landing area: one chart response for US, one raw CSV row for US, one category list.
 RESPONSE = {"items": [
@@ -30,7 +30,7 @@ def test_refresh_from_files(spark, tmp_path):
                comment_count="0", publish_time="2024-01-01T00:00:00Z", comments_disabled="false",
                ratings_disabled="false", video_error_or_removed="false")
     cols = ", ".join(f"`{c}` string" for c in RAW_VIDEO_COLUMNS + ["region"])
-    write_raw_csv(spark.createDataFrame([tuple(row[c] for c in RAW_VIDEO_COLUMNS) + ("US",)], cols),
+    write_raw_videos(spark.createDataFrame([tuple(row[c] for c in RAW_VIDEO_COLUMNS) + ("US",)], cols),
                   os.path.join(root, "raw"))
     lake = jobs.Lake(str(tmp_path / "lake"), database="tl_test_files")
     summary = jobs.refresh_from_files(spark, str(root), lake).collect()

@@ -101,3 +101,8 @@ def week_start(date) -> Column:
 
 def month_start(date) -> Column:
     return F.trunc(as_col(date), "month")
+
+
+def stamp_snapshot_date(ts) -> Column:
+    """The run's snapshot date as yyyy-MM-dd text: the UTC date of an instant."""
+    return F.date_format(utc_date(ts), "yyyy-MM-dd")

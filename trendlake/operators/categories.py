@@ -43,6 +43,15 @@ def catalog_safe_names(paths: list[tuple[str, ...]]) -> list[str]:
     return names
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename dotted or camelCase columns to catalog-safe snake case; raise on a collision.
+
+    ``snippet.channelId`` becomes ``snippet_channel_id``.
+    """
+    names = catalog_safe_names([tuple(c.split(".")) for c in df.columns])
+    return df.toDF(*names)
+
+
 def flatten_variant(item, schema: T.StructType) -> list:
     """One typed column per leaf of ``schema``, read from a variant by path.
 

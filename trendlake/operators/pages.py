@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendlake.functions import json as J
-from trendlake.functions import region_from_path, sanitize_text, utc_date
+from trendlake.functions import region_from_path, sanitize_text, stamp_snapshot_date, utc_date
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 
 CHART_SIZE = 50
@@ -127,7 +127,7 @@ def video_fields(item, fetched_at) -> dict[str, Column]:
     flags = status_flags_of(item)
     return {
         "video_id": J.text_at(item, "$.id"),
-        "trending_date": F.date_format(utc_date(fetched_at), "yyyy-MM-dd"),
+        "trending_date": stamp_snapshot_date(fetched_at),
         "title": _text_or(item, "$.snippet.title", ""),
         "channelTitle": _text_or(item, "$.snippet.channelTitle", ""),
         "categoryId": _text_or(item, "$.snippet.categoryId", ""),

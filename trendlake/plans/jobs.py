@@ -25,7 +25,7 @@ from trendlake.schemas import CATEGORY_COLUMNS, CLEANSED_COLUMNS, ENRICHED_COLUM
 from trendlake.session import run_dir
 from trendlake.sinks import writers as W
 from trendlake.sources import tables
-from trendlake.sources.files import read_landed_documents, read_raw_csv
+from trendlake.sources.files import read_category_documents, read_raw_videos, read_video_responses
 
 # Physical layout of the cleansed fact table: one folder per region and chart day,
 # so a backfill replaces exactly one day of one region.
@@ -62,7 +62,7 @@ def write_cleansed(rows: DataFrame, lake: Lake, mode: str = "overwrite") -> str:
     putting a hot region on a single task.
     """
     table = lake.table("cleansed_videos")
-    W.write_table(rows.hint("rebalance", *CLEANSED_PARTITIONS), table, lake.path("cleansed_videos"),
+    W.write_catalog_table(rows.hint("rebalance", *CLEANSED_PARTITIONS), table, lake.path("cleansed_videos"),
                   mode=mode, partition_by=CLEANSED_PARTITIONS)
     return table
 
@@ -81,7 +81,7 @@ def cleanse_videos_job(spark: SparkSession, raw: DataFrame, lake: Lake) -> str:
 def quarantine_raw_rows(raw: DataFrame, lake: Lake) -> str:
     """Write raw rows failing a cleansing check, raw text and reasons kept, for replay."""
     path = lake.path("quarantine/raw_rows")
-    W.write_parquet(CL.quarantined_rows(raw), path, mode="overwrite")
+    W.write_partitioned_parquet(CL.quarantined_rows(raw), path, mode="overwrite")
     return path
 
 
@@ -143,7 +143,7 @@ def load_categories_job(spark: SparkSession, docs: DataFrame, lake: Lake, mode:
         raise ValueError(f"mode must be one of {W.WRITE_MODES}")
     table = lake.table("categories")
     path = lake.path("categories")
-    W.write_parquet(C.invalid_category_documents(docs), lake.path("quarantine/category_docs"), mode="append")
+    W.write_partitioned_parquet(C.invalid_category_documents(docs), lake.path("quarantine/category_docs"), mode="append")
     parsed = C.parse_category_documents(docs)
     if mode == "overwrite":
         last = parsed.agg(F.max_by("doc_id", F.struct("landed_at", "doc_id")).alias("doc_id"))
@@ -154,7 +154,7 @@ def load_categories_job(spark: SparkSession, docs: DataFrame, lake: Lake, mode:
     else:
         batch = docs
     rows = C.flatten_categories(batch)
-    W.write_table(rows, table, path, mode=mode, partition_by=["region"])
+    W.write_catalog_table(rows, table, path, mode=mode, partition_by=["region"])
     if mode == "overwrite_partitions":
         _empty_regions_without_rows(spark, table, parsed.join(last, "doc_id", "left_semi"), rows)
     return table
@@ -202,7 +202,7 @@ def ingest_category_documents_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """
     current = C.current_documents(docs)
     bodies = docs.join(current.select("doc_id", "region"), "doc_id").select("region", "body")
-    W.write_documents(bodies, out_dir)
+    W.write_category_documents(bodies, out_dir)
     return current
 
 
@@ -221,7 +221,7 @@ def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = scratch_lake(spark, "category-history")
     history = C.category_history(inputs.categories(spark, base_dir))
     table = lake.table("category_history")
-    W.write_table(history, table, lake.path("category_history"), mode="overwrite")
+    W.write_catalog_table(history, table, lake.path("category_history"), mode="overwrite")
     return spark.table(table).select("region", "categoryid", "title", "valid_from", "valid_to", "is_current")
 
 
@@ -238,12 +238,12 @@ def ingest_pages_job(pages: DataFrame, out_dir: str, quarantine_dir: str, stagin
     filters of it. Returns the ingested rows (page_id, position, region, the
     sixteen text columns, path and landed_at).
     """
-    W.write_parquet(P.staged_items(pages, regions), staging_dir, mode="overwrite")
+    W.write_partitioned_parquet(P.staged_items(pages, regions), staging_dir, mode="overwrite")
     staged = pages.sparkSession.read.parquet(staging_dir)
     rows = P.ingested_from_staged(staged, keep=("path", "landed_at"))
-    W.write_raw_csv(rows.drop("page_id", "position", "path", "landed_at"), out_dir)
-    W.write_parquet(P.rejected_pages_from_staged(staged), f"{quarantine_dir}/pages", mode="overwrite")
-    W.write_parquet(P.rejected_items_from_staged(staged), f"{quarantine_dir}/items", mode="overwrite")
+    W.write_raw_videos(rows.drop("page_id", "position", "path", "landed_at"), out_dir)
+    W.write_partitioned_parquet(P.rejected_pages_from_staged(staged), f"{quarantine_dir}/pages", mode="overwrite")
+    W.write_partitioned_parquet(P.rejected_items_from_staged(staged), f"{quarantine_dir}/items", mode="overwrite")
     return rows
 
 
@@ -260,7 +260,7 @@ def check_required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = scratch_lake(spark, "item-check")
     checked = P.check_required_fields(inputs.pages(spark, base_dir))
     path = lake.path("quarantine/items")
-    W.write_parquet(checked.where(~F.col("valid")).select("page_id", "position", "reason"), path, mode="overwrite")
+    W.write_partitioned_parquet(checked.where(~F.col("valid")).select("page_id", "position", "reason"), path, mode="overwrite")
     return checked
 
 
@@ -271,7 +271,7 @@ def route_landing_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route each announced file to its job; quarantine cut-off notifications."""
     lake = scratch_lake(spark, "routing")
     events = inputs.events(spark, base_dir)
-    W.write_parquet(EV.broken_notifications(events), lake.path("quarantine/notifications"), mode="overwrite")
+    W.write_partitioned_parquet(EV.broken_notifications(events), lake.path("quarantine/notifications"), mode="overwrite")
     known = (tables.chart_pages(spark, base_dir).select("path")
              .unionByName(tables.trending_rows(spark, base_dir).select(F.col("file_path").alias("path")))
              .unionByName(tables.category_docs(spark, base_dir).select("path")))
@@ -298,7 +298,7 @@ def publish_job(spark: SparkSession, cleansed_table: str, categories_table: str,
     cats = read_categories(spark, categories_table)
     published = E.enrich_videos(videos, cats)
     table = lake.table("analytics")
-    W.write_table(published, table, lake.path("analytics"), mode="overwrite_partitions", partition_by=["region"])
+    W.write_catalog_table(published, table, lake.path("analytics"), mode="overwrite_partitions", partition_by=["region"])
     unmatched = videos.join(E.checked_broadcast(C.category_dimension(cats).select("region", "categoryid")),
                             ["region", "categoryid"], "left_anti").count()
     return PublishResult(table, unmatched)
@@ -339,8 +339,8 @@ def evolve_analytics_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     early = enriched.where(F.col("trending_date") < mid)
     late = enriched.where(~(F.col("trending_date") < mid) | F.col("trending_date").isNull())
     table = lake.table("analytics")
-    W.write_table(early, table, lake.path("analytics"), mode="append", partition_by=["region"])
-    W.write_table(with_engagement_columns(late), table, lake.path("analytics"), mode="append", partition_by=["region"])
+    W.write_catalog_table(early, table, lake.path("analytics"), mode="append", partition_by=["region"])
+    W.write_catalog_table(with_engagement_columns(late), table, lake.path("analytics"), mode="append", partition_by=["region"])
     return read_analytics(spark, table)
 
 
@@ -475,11 +475,8 @@ def refresh_from_files(spark: SparkSession, landing_dir: str, lake: Lake) -> Dat
     for both fetch and landing.
     """
     root = landing_dir.rstrip("/")
-    docs = read_landed_documents(spark, f"{root}/videos")
-    pages = docs.select(F.col("doc_id").alias("page_id"), "path", F.col("landed_at").alias("fetched_at"),
-                        "landed_at", "body")
-    return refresh(spark, pages, read_raw_csv(spark, f"{root}/raw"),
-                   read_landed_documents(spark, f"{root}/categories"), lake)
+    return refresh(spark, read_video_responses(spark, f"{root}/videos"), read_raw_videos(spark, f"{root}/raw"),
+                   read_category_documents(spark, f"{root}/categories"), lake)
 
 
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ because appending to an unregistered name would otherwise replace old rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
 
-def write_raw_csv(df: DataFrame, path: str, partition_by: str = "region") -> None:
+def write_raw_videos(df: DataFrame, path: str, partition_by: str = "region") -> None:
     """Raw chart CSV: header row, every value in double quotes, one folder per region.
 
     Leading and trailing spaces are kept; only the regions present are replaced.
@@ -28,17 +28,18 @@ def write_raw_csv(df: DataFrame, path: str, partition_by: str = "region") -> Non
      .csv(path))
 
 
-def write_documents(df: DataFrame, path: str, text_col: str = "body", partition_by: str = "region") -> None:
-    """One text document per partition folder, replacing only the partitions present.
+def write_category_documents(df: DataFrame, path: str, text_col: str = "body", partition_by: str = "region") -> None:
+    """One JSON document per region folder, written as received, replacing only the regions present.
 
-    ``df`` holds one row per partition value; the text is written as it is.
+    ``df`` holds one row per region; a failed fetch ('{}') is written as it is.
     """
     (df.select(text_col, partition_by).repartition(partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).text(path))
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> None:
+def write_partitioned_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                              mode: str = "append") -> None:
     """Parquet dataset; ``overwrite_partitions`` replaces only the partitions present."""
     writer = df.write
     if mode == "overwrite_partitions":
@@ -95,8 +96,8 @@ def _evolve_schema(spark: SparkSession, table: str, df: DataFrame) -> None:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
 
 
-def write_table(df: DataFrame, table: str, path: str, mode: str = "append",
-                partition_by: list[str] | None = None, evolve: bool = True) -> None:
+def write_catalog_table(df: DataFrame, table: str, path: str, mode: str = "append",
+                        partition_by: list[str] | None = None, evolve: bool = True) -> None:
     """Write Parquet rows to a catalog table stored at ``path``.
 
     ``append`` keeps existing rows (registering the folder first) and, with
@@ -117,16 +118,23 @@ def write_table(df: DataFrame, table: str, path: str, mode: str = "append",
         _evolve_schema(spark, table, df)
     if mode == "append":
         if exists:
-            order = [f.name for f in spark.table(table).schema.fields]
-            df = df.select(*[c for c in order if c in df.columns])
+            present = {c.lower() for c in df.columns}
+            fields = spark.table(table).schema.fields
+            df = df.select(*[F.col(f.name) if f.name.lower() in present else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in fields])
         writer = df.write.mode("append").format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
         return
-    write_parquet(df, path, partition_by, "overwrite_partitions")
+    write_partitioned_parquet(df, path, partition_by, "overwrite_partitions")
     if not register_table(spark, table, path, partition_by):
         raise RuntimeError(f"could not register {table} at {path}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
+
+
+def write_evolving_table(df: DataFrame, table: str, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows that may carry new columns: the table schema gains them, old rows read NULL."""
+    write_catalog_table(df, table, path, mode="append", partition_by=partition_by, evolve=True)

@@ -18,7 +18,7 @@ RAW_CSV_OPTIONS = {
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_videos(spark: SparkSession, path: str) -> DataFrame:
     """Every raw chart CSV file below ``path`` as raw rows with their file and time.
 
     Files are found recursively (nested folders included), so the region comes
@@ -42,3 +42,19 @@ def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     landed = F.col("_metadata.file_modification_time")
     return df.select(F.xxhash64(file_path, landed).alias("doc_id"), file_path.alias("path"),
                      landed.alias("landed_at"), F.col("value").alias("body"))
+
+
+def read_video_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Landed chart responses as pages: (page_id, path, fetched_at, landed_at, body).
+
+    A response file carries no fetch time, so its modification time stands for
+    both fetch and landing.
+    """
+    docs = read_landed_documents(spark, path)
+    return docs.select(F.col("doc_id").alias("page_id"), "path", F.col("landed_at").alias("fetched_at"),
+                       "landed_at", "body")
+
+
+def read_category_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Landed category list documents: (doc_id, path, landed_at, body)."""
+    return read_landed_documents(spark, path)
