@@ -321,7 +321,7 @@ def publish_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_engagement_columns(enriched: DataFrame) -> DataFrame:
     """Two derived columns that later rows of the analytics table carry."""
     return enriched.select("*", F.size(tag_list("tags")).alias("tag_count"),
-                           (F.col("likes") / F.col("views")).alias("like_rate"))
+                           F.try_divide(F.col("likes"), F.col("views")).alias("like_rate"))
 
 
 def evolve_analytics_schema(spark: SparkSession, base_dir: str) -> DataFrame:
