@@ -55,3 +55,14 @@ def test_evolved_schema_keeps_old_rows_readable(spark):
     assert table.count() == queries.enrich_videos(spark, base).count()
     assert table.where(F.col("tag_count").isNull()).count() > 0
     assert table.where(F.col("tag_count").isNotNull()).count() > 0
+
+
+def test_pruned_tag_pairs_equal_unpruned(spark):
+    from trendlake.operators import videos as V
+    from trendlake.plans import inputs
+    for sf in ("sf0.01", "odd"):
+        cleansed = inputs.cleansed(spark, data_dir(sf))
+        for k in (5, 100):
+            pruned = [tuple(r) for r in V.tag_pairs(cleansed, k, prune=True).collect()]
+            full = [tuple(r) for r in V.tag_pairs(cleansed, k, prune=False).collect()]
+            assert sorted(pruned) == sorted(full)

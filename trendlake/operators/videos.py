@@ -13,6 +13,8 @@ group limit before the final sort, so no task sees a whole region.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendlake.operators.enrich import checked_broadcast
@@ -273,27 +275,43 @@ def video_tag_sets(cleansed: DataFrame) -> DataFrame:
     return tags.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
 
 
-def tag_pairs(cleansed: DataFrame, k: int = 100, min_videos: int = 1) -> DataFrame:
-    """The k tag pairs used together by the most videos.
+_PAIRS_OF_SORTED_TAGS = (
+    "flatten(transform(sequence(1, size(tags) - 1), "
+    "i -> transform(slice(tags, i + 1, size(tags) - i), b -> named_struct('a', tags[i - 1], 'b', b))))")
+
+
+def _pair_counts(sets: DataFrame) -> DataFrame:
+    pairs = sets.where(F.size("tags") >= 2).select(F.explode(F.expr(_PAIRS_OF_SORTED_TAGS)).alias("p"))
+    return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
+        F.count(F.lit(1)).alias("videos"))
+
+
+def _restrict(sets: DataFrame, tags: DataFrame) -> DataFrame:
+    """Tag sets keeping only the tags listed in ``tags`` (one column ``tag``)."""
+    kept = sets.select("video_id", F.explode("tags").alias("tag")).join(tags, "tag", "left_semi")
+    return kept.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
 
-    Pairs are generated per video from its sorted tag set, keeping only tags used by
-    at least ``min_videos`` videos overall (1 keeps all); each pair is counted once
-    per video.
+
+def tag_pairs(cleansed: DataFrame, k: int = 100, prune: bool = True) -> DataFrame:
+    """The k tag pairs used together by the most videos, each pair once per video.
+
+    With ``prune``, rare tags are dropped before pairs are formed, exactly: the
+    pair counts among the most used tags give a lower bound L on the k-th best
+    count, a pair's count never exceeds the count of either tag, so only tags used
+    by at least L videos can be in the answer (ties at L included).
     """
     sets = video_tag_sets(cleansed)
-    if min_videos > 1:
-        support = sets.select(F.explode("tags").alias("tag")).groupBy("tag").count() \
-            .where(F.col("count") >= min_videos).select("tag")
-        exploded = sets.select("video_id", F.explode("tags").alias("tag")).join(support, "tag", "left_semi")
-        sets = exploded.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    pairs = sets.where(F.size("tags") >= 2).select(F.explode(F.expr(
-        "flatten(transform(sequence(1, size(tags) - 1), "
-        "i -> transform(slice(tags, i + 1, size(tags) - i), b -> named_struct('a', tags[i - 1], 'b', b))))"
-    )).alias("p"))
-    counts = pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("videos"))
-    w = Window.orderBy(F.col("videos").desc(), "tag_a", "tag_b")
+    if prune:
+        support = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+        leaders = support.orderBy(F.col("n").desc(), "tag").limit(max(32, math.ceil(math.sqrt(2 * k)) + 16))
+        best = _pair_counts(_restrict(sets, leaders.select("tag"))).orderBy(F.col("videos").desc()).limit(k)
+        kth = best.select(F.count(F.lit(1)).alias("c"), F.min("videos").alias("m")).first()
+        bound = kth["m"] if kth["c"] == k else 1
+        if bound > 1:
+            sets = _restrict(sets, support.where(F.col("n") >= bound).select("tag"))
+    counts = _pair_counts(sets)
     limited = counts.orderBy(F.col("videos").desc(), "tag_a", "tag_b").limit(k)
+    w = Window.orderBy(F.col("videos").desc(), "tag_a", "tag_b")
     return limited.select(F.row_number().over(w).cast("int").alias("rank"), "tag_a", "tag_b", "videos")
 
 
