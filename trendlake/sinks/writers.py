@@ -58,9 +58,14 @@ def _folder_schema(spark: SparkSession, path: str) -> T.StructType | None:
         return None
 
 
-def ensure_database(spark: SparkSession, table: str) -> None:
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+def ensure_database(spark: SparkSession, table: str, path: str | None = None) -> None:
+    """Create the table's database if needed, next to the table's folder rather than in the
+    working directory."""
+    if "." not in table:
+        return
+    database = table.rsplit(".", 1)[0]
+    location = f" LOCATION '{path.rstrip('/').rsplit('/', 1)[0]}/_catalog/{database}.db'" if path else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
 
 
 def register_table(spark: SparkSession, table: str, path: str, partition_by: list[str] | None = None) -> bool:
@@ -69,7 +74,7 @@ def register_table(spark: SparkSession, table: str, path: str, partition_by: lis
     Returns True when the table exists afterwards. Partitions already in the
     folder are discovered.
     """
-    ensure_database(spark, table)
+    ensure_database(spark, table, path)
     if spark.catalog.tableExists(table):
         return True
     if _folder_schema(spark, path) is None:
