@@ -1,4 +1,5 @@
 import tempfile
+
 import pytest
 
 from trendlake.session import build_session
