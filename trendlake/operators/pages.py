@@ -368,28 +368,27 @@ def view_observations(pages: DataFrame) -> DataFrame:
 def counter_regressions(pages: DataFrame) -> DataFrame:
     """Observations whose running view counter is below the video's previous observation.
 
-    Observations are ordered by (fetched_at, page_id, position). The previous one
-    is found inside the same UTC fetch day with a window, and for a day's first
-    observation from the last observation of the video's previous observed day.
-    Windows therefore cover one video-day, or one row per day of a video, so a
-    video on every chart never lands whole on one task.
+    Observations are ordered by (fetched_at, page_id, position). They are grouped
+    per video and UTC fetch day into a sorted array (a day holds at most the
+    day's charts), the previous day's last observation is found with a window
+    over one row per video-day, and the arrays are walked with their positions.
+    The pages are parsed once, and no task ever holds all observations of a
+    video that is on every chart.
     """
     obs = view_observations(pages).withColumn("_day", utc_date("fetched_at"))
-    in_day = Window.partitionBy("video_id", "_day").orderBy("fetched_at", "page_id", "position")
-    obs = obs.select("*", F.lag("fetched_at").over(in_day).alias("_lag_fetched"),
-                     F.lag("views").over(in_day).alias("_lag_views"),
-                     (F.row_number().over(in_day) == 1).alias("_first"))
-    day_last = view_observations(pages).groupBy("video_id", utc_date("fetched_at").alias("_day")).agg(
-        F.max(F.struct("fetched_at", "page_id", "position", "views")).alias("_last"))
+    days = obs.groupBy("video_id", "_day").agg(
+        F.array_sort(F.collect_list(F.struct("fetched_at", "page_id", "position", "views"))).alias("_obs"))
     by_day = Window.partitionBy("video_id").orderBy("_day")
-    prev_day = day_last.select("video_id", "_day", F.lag("_last").over(by_day).alias("_prev"))
-    joined = obs.join(prev_day, ["video_id", "_day"], "left")
-    prev_fetched = F.when(F.col("_first"), F.col("_prev.fetched_at")).otherwise(F.col("_lag_fetched"))
-    prev_views = F.when(F.col("_first"), F.col("_prev.views")).otherwise(F.col("_lag_views"))
-    out = joined.select("video_id", "page_id", "position", "fetched_at", "views",
-                        prev_fetched.alias("prev_fetched_at"), prev_views.alias("prev_views"))
-    return out.where(F.col("views") < F.col("prev_views")).withColumn(
-        "decrease", F.col("prev_views") - F.col("views"))
+    days = days.withColumn("_prev_day_last", F.lag(F.element_at("_obs", -1)).over(by_day))
+    walked = days.select("video_id", "_prev_day_last", "_obs", F.posexplode("_obs").alias("_i", "o"))
+    prev = F.when(F.col("_i") == 0, F.col("_prev_day_last")).otherwise(F.element_at("_obs", F.col("_i")))
+    out = walked.select("video_id", F.col("o.page_id").alias("page_id"), F.col("o.position").alias("position"),
+                        F.col("o.fetched_at").alias("fetched_at"), F.col("o.views").alias("views"),
+                        prev.alias("_prev"))
+    return out.where(F.col("views") < F.col("_prev.views")).select(
+        "video_id", "page_id", "position", "fetched_at", "views",
+        F.col("_prev.fetched_at").alias("prev_fetched_at"), F.col("_prev.views").alias("prev_views"),
+        (F.col("_prev.views") - F.col("views")).alias("decrease"))
 
 
 def daily_charts(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
