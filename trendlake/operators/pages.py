@@ -408,41 +408,50 @@ def daily_charts(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
             .agg((F.min("position") + 1).cast("int").alias("rank")))
 
 
-def _with_previous_chart(charts: DataFrame) -> DataFrame:
-    dates = charts.select("region", "chart_date").distinct()
-    order = Window.partitionBy("region").orderBy("chart_date")
-    return dates.withColumn("prev_date", F.lag("chart_date").over(order))
+def _sequenced_charts(pages: DataFrame) -> DataFrame:
+    """Chart entries with the region's chart sequence number and the video's previous entry.
+
+    ``_seq`` numbers a region's chart dates; ``_prev_seq`` and ``_prev_rank`` are the
+    video's previous appearance in that region. The chart table holds at most
+    ``CHART_SIZE`` rows per region and day, so these windows stay small.
+    """
+    charts = daily_charts(pages)
+    region_order = Window.partitionBy("region").orderBy("chart_date")
+    video_order = Window.partitionBy("region", "video_id").orderBy("chart_date")
+    charts = charts.withColumn("_seq", F.dense_rank().over(region_order))
+    return charts.select("*", F.lag("_seq").over(video_order).alias("_prev_seq"),
+                         F.lag("rank").over(video_order).alias("_prev_rank"))
 
 
 def rank_movement(pages: DataFrame) -> DataFrame:
-    """Daily chart rank of each video and its movement since the region's previous chart."""
-    charts = daily_charts(pages)
-    dates = _with_previous_chart(charts)
-    prev = charts.select("region", F.col("chart_date").alias("prev_date"), "video_id",
-                         F.col("rank").alias("prev_rank"))
-    cur = charts.join(dates, ["region", "chart_date"])
-    out = cur.join(prev, ["region", "prev_date", "video_id"], "left")
-    return out.select("region", "chart_date", "video_id", "rank", "prev_date", "prev_rank",
-                      (F.col("prev_rank") - F.col("rank")).cast("int").alias("movement"))
+    """Daily chart rank of each video and its movement since the region's previous chart.
+
+    One pass over the pages: the previous chart date comes from a range frame over
+    the region's chart sequence, the previous rank from the video's previous
+    appearance when that appearance was in the region's previous chart.
+    """
+    charts = _sequenced_charts(pages)
+    before = Window.partitionBy("region").orderBy("_seq").rangeBetween(Window.unboundedPreceding, -1)
+    in_prev = F.col("_prev_seq") == F.col("_seq") - 1
+    prev_rank = F.when(in_prev, F.col("_prev_rank")).cast("int")
+    return charts.select("region", "chart_date", "video_id", "rank",
+                         F.max("chart_date").over(before).alias("prev_date"), prev_rank.alias("prev_rank"),
+                         (prev_rank - F.col("rank")).cast("int").alias("movement"))
 
 
 def chart_entries_and_exits(pages: DataFrame) -> DataFrame:
     """Per region and chart day: videos entered, retained and exited versus the previous chart."""
-    charts = daily_charts(pages)
-    dates = _with_previous_chart(charts)
-    sizes = charts.groupBy("region", "chart_date").agg(F.count(F.lit(1)).alias("size"))
-    prev_ids = charts.select("region", F.col("chart_date").alias("prev_date"), "video_id",
-                             F.lit(1).alias("_in_prev"))
-    retained = (charts.join(dates, ["region", "chart_date"])
-                .join(prev_ids, ["region", "prev_date", "video_id"], "left")
-                .groupBy("region", "chart_date").agg(F.count("_in_prev").alias("retained")))
-    prev_sizes = sizes.select("region", F.col("chart_date").alias("prev_date"), F.col("size").alias("prev_size"))
-    out = (dates.join(sizes, ["region", "chart_date"]).join(retained, ["region", "chart_date"])
-           .join(prev_sizes, ["region", "prev_date"], "left"))
+    charts = _sequenced_charts(pages)
+    per_day = charts.groupBy("region", "chart_date").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.count_if(F.col("_prev_seq") == F.col("_seq") - 1).alias("_kept"))
+    order = Window.partitionBy("region").orderBy("chart_date")
+    per_day = per_day.select("*", F.lag("chart_date").over(order).alias("prev_date"),
+                             F.lag("size").over(order).alias("_prev_size"))
     has_prev = F.col("prev_date").isNotNull()
-    kept = F.when(has_prev, F.col("retained")).otherwise(0)
-    prev_size = F.when(has_prev, F.col("prev_size")).otherwise(0)
-    return out.select(
+    kept = F.when(has_prev, F.col("_kept")).otherwise(0)
+    prev_size = F.when(has_prev, F.col("_prev_size")).otherwise(0)
+    return per_day.select(
         "region", "chart_date", F.col("size").cast("int").alias("size"), "prev_date",
         (F.col("size") - kept).cast("int").alias("entered"), kept.cast("int").alias("retained"),
         (prev_size - kept).cast("int").alias("exited"),
