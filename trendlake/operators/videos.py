@@ -203,29 +203,36 @@ def category_share_by_day(enriched: DataFrame) -> DataFrame:
 
 
 def monthly_category_trend(enriched: DataFrame) -> DataFrame:
-    """Month-over-month change of each category's share of a region's chart rows."""
+    """Month-over-month change of each category's share of a region's chart rows.
+
+    One scan: everything after the first aggregation works on the (region, month,
+    category) table. The previous month's share comes from the category's
+    previous row when that row is the previous calendar month; whether the region
+    had any rows that month comes from a range frame over the region's months.
+    """
     monthly = enriched.where(F.col("trending_date").isNotNull()).groupBy(
         "region", month_start("trending_date").alias("month"), "categoryid").agg(
         F.count(F.lit(1)).alias("rows"))
-    in_month = Window.partitionBy("region", "month")
-    monthly = monthly.withColumn("share", F.col("rows") / F.sum("rows").over(in_month))
-    region_months = monthly.select("region", F.col("month").alias("_pm"), F.lit(True).alias("_active")).distinct()
-    prev = monthly.select("region", F.col("month").alias("_pm"), "categoryid", F.col("share").alias("_ps"))
-    cur = monthly.withColumn("_pm", F.add_months("month", -1))
-    out = cur.join(region_months, ["region", "_pm"], "left").join(prev, ["region", "_pm", "categoryid"], "left")
-    prev_share = F.when(F.col("_active"), F.coalesce("_ps", F.lit(0.0)))
-    return out.select("region", "month", "categoryid", "rows", "share", prev_share.alias("prev_share"),
-                      (F.col("share") - prev_share).alias("change"))
+    monthly = monthly.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("region", "month")))
+    monthly = monthly.withColumn("_m", F.year("month") * 12 + F.month("month"))
+    by_category = Window.partitionBy("region", "categoryid").orderBy("_m")
+    earlier = Window.partitionBy("region").orderBy("_m").rangeBetween(Window.unboundedPreceding, -1)
+    region_active = F.max("_m").over(earlier) == F.col("_m") - 1
+    own_prev = F.when(F.lag("_m").over(by_category) == F.col("_m") - 1, F.lag("share").over(by_category))
+    prev_share = F.when(region_active, F.coalesce(own_prev, F.lit(0.0)))
+    out = monthly.select("region", "month", "categoryid", "rows", "share", prev_share.alias("prev_share"))
+    return out.withColumn("change", F.col("share") - F.col("prev_share"))
 
 
 def region_category_affinity(enriched: DataFrame) -> DataFrame:
     """Each category's share of a region against its share across all regions.
 
-    Works on the (region, category) count table, which is bounded by regions x
-    category ids; the grand total is a scalar subquery.
+    One scan; the shares are windows over the (region, category) count table,
+    which is bounded by regions x category ids, so even the grand-total window
+    over the whole table stays small.
     """
     counts = enriched.groupBy("region", "categoryid").agg(F.count(F.lit(1)).alias("rows"))
-    total = enriched.select(F.count(F.lit(1))).scalar()
+    total = F.sum("rows").over(Window.partitionBy())
     out = counts.select(
         "region", "categoryid",
         (F.col("rows") / F.sum("rows").over(Window.partitionBy("region"))).alias("region_share"),
@@ -346,20 +353,25 @@ def new_channels_per_week(cleansed: DataFrame) -> DataFrame:
 
 
 def channel_region_reach(cleansed: DataFrame) -> DataFrame:
-    """Per channel: regions, videos, chart days, first chart date and home region."""
-    days = charted(cleansed, "channelTitle").select("channelTitle", "region", "video_id", "trending_date").distinct()
-    per_region = days.groupBy("channelTitle", "region").agg(
-        F.count(F.lit(1)).alias("chart_days"), F.min("trending_date").alias("first_seen"))
+    """Per channel: regions, videos, chart days, first chart date and home region.
+
+    One scan, then successively smaller tables: per (channel, region, video) the
+    chart days; a window over one row per region marks each video once per
+    channel; per (channel, region) the totals; a window over the channel's regions
+    picks the home region.
+    """
+    rows = charted(cleansed, "channelTitle")
+    per_video = rows.groupBy("channelTitle", "region", "video_id").agg(
+        F.count_distinct("trending_date").alias("_days"), F.min("trending_date").alias("_first"))
+    once = Window.partitionBy("channelTitle", "video_id").orderBy("region")
+    per_video = per_video.withColumn("_new_video", (F.row_number().over(once) == 1).cast("int"))
+    per_region = per_video.groupBy("channelTitle", "region").agg(
+        sum0("_days").alias("chart_days"), F.min("_first").alias("first_seen"), sum0("_new_video").alias("_videos"))
     home = Window.partitionBy("channelTitle").orderBy(F.col("chart_days").desc(), F.col("region").asc())
     per_region = per_region.withColumn("_home", F.row_number().over(home) == 1)
-    channel = per_region.groupBy("channelTitle").agg(
-        F.count(F.lit(1)).alias("regions"), sum0("chart_days").alias("chart_days"),
-        F.min("first_seen").alias("first_seen"),
-        F.max(F.when(F.col("_home"), F.col("region"))).alias("home_region"))
-    videos = days.select("channelTitle", "video_id").distinct().groupBy("channelTitle").agg(
-        F.count(F.lit(1)).alias("videos"))
-    return channel.join(videos, "channelTitle").select(
-        "channelTitle", "regions", "videos", "chart_days", "first_seen", "home_region")
+    return per_region.groupBy("channelTitle").agg(
+        F.count(F.lit(1)).alias("regions"), sum0("_videos").alias("videos"), sum0("chart_days").alias("chart_days"),
+        F.min("first_seen").alias("first_seen"), F.max(F.when(F.col("_home"), F.col("region"))).alias("home_region"))
 
 
 def publish_hour_profile(cleansed: DataFrame) -> DataFrame:
@@ -463,13 +475,18 @@ def coverage_gaps(cleansed: DataFrame) -> DataFrame:
 
 
 def days_to_trend(cleansed: DataFrame) -> DataFrame:
-    """Days from a video's earliest publish time (any region) to its first chart day per region."""
-    first = presence(cleansed).groupBy("region", "video_id").agg(F.min("trending_date").alias("first_seen"))
-    published = cleansed.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(
-        F.min("publish_time").alias("_t")).select("video_id", utc_date("_t").alias("published"))
-    out = first.join(published, "video_id", "left")
-    return out.select("region", "video_id", "first_seen", "published",
-                      F.datediff("first_seen", "published").cast("int").alias("days_to_trend"))
+    """Days from a video's earliest publish time (any region) to its first chart day per region.
+
+    One scan: per (region, video_id) the first chart day and earliest publish time,
+    then the video's earliest publish time over its regions with a window that
+    holds one row per region.
+    """
+    per = cleansed.where(F.col("video_id").isNotNull()).groupBy("region", "video_id").agg(
+        F.min("trending_date").alias("first_seen"), F.min("publish_time").alias("_t"))
+    per = per.withColumn("_t", F.min("_t").over(Window.partitionBy("video_id")))
+    out = per.where(F.col("region").isNotNull() & F.col("first_seen").isNotNull())
+    return out.select("region", "video_id", "first_seen", utc_date("_t").alias("published"),
+                      F.datediff("first_seen", utc_date("_t")).cast("int").alias("days_to_trend"))
 
 
 def cross_region_videos(cleansed: DataFrame) -> DataFrame:
