@@ -526,25 +526,28 @@ def first_region_to_trend(cross: DataFrame) -> DataFrame:
 def region_overlap(cleansed: DataFrame) -> DataFrame:
     """Shared videos and Jaccard overlap for every pair of regions that share one.
 
-    Videos are first grouped by the set of regions that charted them; region pairs
-    are expanded once per distinct set with its video count, never per video.
+    Videos are grouped by the set of regions that charted them; each distinct set
+    expands once, with its video count, into region pairs including a region with
+    itself (which counts the region's videos). Pair sizes then come from windows
+    over the pair table, bounded by regions squared, so the input is scanned once.
     """
     pairs_present = presence(cleansed).select("region", "video_id").distinct()
-    sizes = pairs_present.groupBy("region").agg(F.count(F.lit(1)).alias("_size"))
     sets = pairs_present.groupBy("video_id").agg(F.array_sort(F.collect_list("region")).alias("rs"))
-    weighted = sets.where(F.size("rs") >= 2).groupBy("rs").agg(F.count(F.lit(1)).alias("n"))
+    weighted = sets.groupBy("rs").agg(F.count(F.lit(1)).alias("n"))
     pairs = weighted.select("n", F.explode(F.expr(
-        "flatten(transform(sequence(1, size(rs) - 1), "
-        "i -> transform(slice(rs, i + 1, size(rs) - i), b -> named_struct('a', rs[i - 1], 'b', b))))"
+        "flatten(transform(sequence(1, size(rs)), "
+        "i -> transform(slice(rs, i, size(rs) - i + 1), b -> named_struct('a', rs[i - 1], 'b', b))))"
     )).alias("p"))
-    shared = pairs.groupBy(F.col("p.a").alias("region_a"), F.col("p.b").alias("region_b")).agg(
+    counts = pairs.groupBy(F.col("p.a").alias("region_a"), F.col("p.b").alias("region_b")).agg(
         sum0("n").alias("shared"))
-    a = sizes.select(F.col("region").alias("region_a"), F.col("_size").alias("_a"))
-    b = sizes.select(F.col("region").alias("region_b"), F.col("_size").alias("_b"))
-    out = shared.join(a, "region_a").join(b, "region_b")
+    size_a = F.max(F.when(F.col("region_b") == F.col("region_a"), F.col("shared"))).over(
+        Window.partitionBy("region_a"))
+    size_b = F.max(F.when(F.col("region_a") == F.col("region_b"), F.col("shared"))).over(
+        Window.partitionBy("region_b"))
+    sized = counts.select("*", size_a.alias("_a"), size_b.alias("_b")).where(F.col("region_a") < F.col("region_b"))
     union = F.col("_a") + F.col("_b") - F.col("shared")
-    return out.select("region_a", "region_b", "shared", union.alias("union_size"),
-                      (F.col("shared") / union).alias("jaccard"))
+    return sized.select("region_a", "region_b", "shared", union.alias("union_size"),
+                        (F.col("shared") / union).alias("jaccard"))
 
 
 def view_velocity(cleansed: DataFrame) -> DataFrame:
