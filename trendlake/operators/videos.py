@@ -448,11 +448,26 @@ def trending_streaks(cleansed: DataFrame) -> DataFrame:
                           (F.col("days") == F.max("days").over(longest)).alias("longest"))
 
 
-def chart_longevity_by_category(streaks: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Streak statistics per region and the category of each video's latest enriched row."""
-    cats = latest_rows(enriched, ["categoryid"]).select("region", "video_id", "categoryid")
-    joined = streaks.join(cats, ["region", "video_id"])
-    return joined.groupBy("region", "categoryid").agg(
+def chart_longevity_by_category(left_enriched: DataFrame) -> DataFrame:
+    """Streak statistics per region and the category of each video's latest enriched row.
+
+    ``left_enriched`` holds every cleansed row with ``category_matched``. One scan:
+    per (region, video_id, day) the day's latest matched row; a window over the
+    pair's days picks the latest matched row overall (its category) and numbers
+    the days for the streaks; pairs that never matched a category are left out.
+    """
+    rows = left_enriched.where(F.col("region").isNotNull() & F.col("video_id").isNotNull())
+    per_day = rows.groupBy("region", "video_id", "trending_date").agg(
+        F.max(F.when(F.col("category_matched"), F.struct("file_modified_at", "views", "categoryid"))).alias("_m"))
+    pair = Window.partitionBy("region", "video_id")
+    latest = F.max(F.when(F.col("_m").isNotNull(), F.struct("trending_date", "_m"))).over(pair)
+    per_day = per_day.withColumn("_cat", latest.getField("_m").getField("categoryid"))
+    charted_days = per_day.where(F.col("trending_date").isNotNull() & F.col("_cat").isNotNull())
+    order = Window.partitionBy("region", "video_id").orderBy("trending_date")
+    islands = charted_days.withColumn(
+        "_island", F.date_sub("trending_date", F.row_number().over(order).cast("int")))
+    streaks = islands.groupBy("region", "video_id", "_cat", "_island").agg(F.count(F.lit(1)).alias("days"))
+    return streaks.groupBy("region", F.col("_cat").alias("categoryid")).agg(
         F.count_distinct("video_id").alias("videos"), F.count(F.lit(1)).alias("streaks"),
         F.avg("days").alias("avg_days"), F.max("days").cast("int").alias("max_days"))
 

@@ -211,8 +211,9 @@ def region_category_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chart_longevity_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streak lengths per region and category."""
-    streaks = V.trending_streaks(inputs.cleansed(spark, base_dir))
-    return V.chart_longevity_by_category(streaks, inputs.enriched(spark, base_dir))
+    left = E.enrich_videos(inputs.cleansed(spark, base_dir), inputs.categories(spark, base_dir), "left",
+                           match_flag=True)
+    return V.chart_longevity_by_category(left)
 
 
 def category_pivot_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
