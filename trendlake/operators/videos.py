@@ -411,8 +411,8 @@ def heavy_channels(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     rows = raw.where(F.col("channelTitle").isNotNull())
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("channelTitle").agg(F.count(F.lit(1)).cast("double").alias("rows_est"))
-    return counts.where(F.col("rows_est") >= total * min_share).select(
-        "channelTitle", "rows_est", (F.col("rows_est") / total).alias("share_est"))
+    shares = counts.select("channelTitle", "rows_est", (F.col("rows_est") / total).alias("share_est"))
+    return shares.where(F.col("share_est") >= min_share)
 
 
 def approx_distinct_videos(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
