@@ -15,6 +15,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def raw(video_id, region, date, views="1", path_suffix="f.csv", when=T0):
+    """A made-up raw chart row for the test."""
     row = {c: "" for c in RAW_ROW_SCHEMA.names}
     row.update(video_id=video_id, trending_date=date, views=views, categoryId="10",
                file_path=f"raw/statistics/region={region}/{path_suffix}", file_modified_at=when)

@@ -29,6 +29,7 @@ CASES = {
     "cross_region_videos": (queries.cross_region_videos, R.CROSS_REGION_VIDEOS_SQL),
     "first_region_to_trend": (queries.first_region_to_trend, R.FIRST_REGION_TO_TREND_SQL),
     "region_overlap": (queries.region_overlap, R.REGION_OVERLAP_SQL),
+    "rising_tags": (queries.rising_tags, R.RISING_TAGS_SQL),
     "view_velocity": (queries.view_velocity, R.VIEW_VELOCITY_SQL),
     "enrich_videos": (queries.enrich_videos, R.ENRICH_VIDEOS_SQL),
     "join_categories": (queries.join_categories, R.JOIN_CATEGORIES_SQL),

@@ -610,3 +610,23 @@ def channel_category_mix(enriched: DataFrame) -> DataFrame:
     return rows.select("region", "channelTitle", "categoryid", "rows",
                        (F.col("rows") / F.sum("rows").over(channel)).alias("share"),
                        F.count(F.lit(1)).over(channel).alias("categories"))
+
+
+def rising_tags(cleansed: DataFrame, k: int = 5) -> DataFrame:
+    """Per region and week, the k tags whose count of charted videos grew most since the previous week.
+
+    ``videos`` counts distinct videos charted that week with the tag; ``prev_videos``
+    the same for the calendar week before (0 when the tag had none). Ranked by
+    growth, then videos, then tag. The lag runs over one row per (region, tag, week).
+    """
+    tagged = charted(cleansed).select(
+        "region", week_start("trending_date").alias("week_start"), "video_id",
+        F.explode(tag_list("tags")).alias("tag")).distinct()
+    weekly = tagged.groupBy("region", "week_start", "tag").agg(F.count(F.lit(1)).alias("videos"))
+    order = Window.partitionBy("region", "tag").orderBy("week_start")
+    prev = F.when(F.lag("week_start").over(order) == F.date_sub("week_start", 7), F.lag("videos").over(order))
+    weekly = weekly.withColumn("prev_videos", F.coalesce(prev, F.lit(0)).cast("bigint"))
+    weekly = weekly.withColumn("growth", F.col("videos") - F.col("prev_videos"))
+    ranked = top_k(weekly, ["region", "week_start"],
+                   [F.col("growth").desc(), F.col("videos").desc(), F.col("tag").asc()], k)
+    return ranked.select("region", "week_start", F.col("rank").cast("int"), "tag", "videos", "prev_videos", "growth")

@@ -300,3 +300,8 @@ def decode_object_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each channel's chart rows split by category, per region."""
     return V.channel_category_mix(inputs.enriched(spark, base_dir))
+
+
+def rising_tags(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Tags gaining the most charted videos week over week, per region."""
+    return V.rising_tags(inputs.cleansed(spark, base_dir), k)

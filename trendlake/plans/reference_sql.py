@@ -751,3 +751,14 @@ CHANNEL_CATEGORY_MIX_SQL = WITH_ENRICHED + """
 SELECT *, rows / SUM(rows) OVER (PARTITION BY region, channelTitle) AS share,
        COUNT(*) OVER (PARTITION BY region, channelTitle) AS categories
 FROM c"""
+
+RISING_TAGS_SQL = WITH_CLEANSED + f"""
+, vt AS (SELECT DISTINCT region, CAST(date_trunc('week', trending_date) AS DATE) AS week_start, video_id,
+                         unnest({_TAGS}) AS tag
+         FROM cleansed WHERE region IS NOT NULL AND video_id IS NOT NULL AND trending_date IS NOT NULL),
+  w AS (SELECT region, week_start, tag, COUNT(*) AS videos FROM vt GROUP BY ALL),
+  g AS (SELECT w.*, COALESCE(p.videos, 0) AS prev_videos, w.videos - COALESCE(p.videos, 0) AS growth
+        FROM w LEFT JOIN w p ON p.region = w.region AND p.tag = w.tag AND p.week_start = w.week_start - 7),
+  r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, week_start
+                                          ORDER BY growth DESC, videos DESC, tag ASC) AS INTEGER) AS rank FROM g)
+SELECT region, week_start, rank, tag, videos, prev_videos, growth FROM r WHERE rank <= 5"""
