@@ -241,7 +241,7 @@ def ingest_pages_job(pages: DataFrame, out_dir: str, quarantine_dir: str, stagin
     W.write_partitioned_parquet(P.staged_items(pages, regions), staging_dir, mode="overwrite")
     staged = pages.sparkSession.read.parquet(staging_dir)
     rows = P.ingested_from_staged(staged, keep=("path", "landed_at"))
-    W.write_raw_videos(rows.drop("page_id", "position", "path", "landed_at"), out_dir)
+    W.write_raw_videos(rows.drop("page_id", "position", "path", "landed_at").hint("rebalance", "region"), out_dir)
     W.write_partitioned_parquet(P.rejected_pages_from_staged(staged), f"{quarantine_dir}/pages", mode="overwrite")
     W.write_partitioned_parquet(P.rejected_items_from_staged(staged), f"{quarantine_dir}/items", mode="overwrite")
     return rows
@@ -298,7 +298,8 @@ def publish_job(spark: SparkSession, cleansed_table: str, categories_table: str,
     cats = read_categories(spark, categories_table)
     published = E.enrich_videos(videos, cats)
     table = lake.table("analytics")
-    W.write_catalog_table(published, table, lake.path("analytics"), mode="overwrite_partitions", partition_by=["region"])
+    W.write_catalog_table(published.hint("rebalance", "region"), table, lake.path("analytics"),
+                          mode="overwrite_partitions", partition_by=["region"])
     unmatched = videos.join(E.checked_broadcast(C.category_dimension(cats).select("region", "categoryid")),
                             ["region", "categoryid"], "left_anti").count()
     return PublishResult(table, unmatched)
