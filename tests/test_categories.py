@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.operators import categories as C
@@ -83,3 +84,28 @@ def test_history_versions(spark):
     hist = sorted((r["categoryid"], r["title"], r["valid_from"].day, r["valid_to"].day if r["valid_to"] else None,
                    r["is_current"]) for r in C.category_history(C.flatten_categories(docs)).collect())
     assert hist == [(1, "A", 1, 4, False), (1, "A2", 4, None, True), (2, "B", 1, 2, False), (2, "B", 4, None, True)]
+
+
+def test_history_merged_in_batches_equals_rebuild(spark, tmp_path):
+    from trendlake.plans import jobs
+
+    v = [{"items": [{"id": "1", "snippet": {"title": "A"}}, {"id": "2", "snippet": {"title": "B"}}]},
+         {"items": [{"id": "1", "snippet": {"title": "A"}}]},
+         {"items": [{"id": "1", "snippet": {"title": "A2"}}, {"id": "2", "snippet": {"title": "B"}}]},
+         {"items": [{"id": "1", "snippet": {"title": "A2"}}, {"id": "3", "snippet": {"title": "C"}}]}]
+    docs = docs_df(spark, [("US", json.dumps(d)) for d in v] + [("CA", json.dumps(v[0]))])
+    cats = C.flatten_categories(docs)
+    store = jobs.CategoryHistoryStore(spark, jobs.Lake(str(tmp_path), database="tl_hist"))
+    for days in ((1,), (2, 3), (4, 5)):
+        store.merge(cats.where(F.dayofmonth("landed_at").isin(*days)))
+    merged = sorted(tuple(r) for r in store.read().collect())
+    rebuilt = sorted(tuple(r) for r in C.category_history(cats).collect())
+    assert merged == rebuilt
+    early = C.flatten_categories(spark.createDataFrame(
+        [(99, "landing/categories/US_category_details.json", dt.datetime(2023, 12, 1), json.dumps(v[0]))],
+        "doc_id long, path string, landed_at timestamp, body string"))
+    with pytest.raises(ValueError):
+        store.merge(early)
+    store.merge(early, cats.unionByName(early))
+    assert sorted(tuple(r) for r in store.read().collect()) == sorted(
+        tuple(r) for r in C.category_history(cats.unionByName(early)).collect())

@@ -123,33 +123,65 @@ def category_dimension(categories: DataFrame) -> DataFrame:
                     F.col("snippet_assignable").alias("category_assignable")))
 
 
-def category_history(categories: DataFrame) -> DataFrame:
-    """Dated versions of each region's category titles, one per unchanged stretch.
-
-    Documents of a region are ordered by (landed_at, doc_id); a version of an id is
-    a maximal run of consecutive documents holding the id with the same title.
-    Works on the small flattened category table.
-    """
+def first_titles(categories: DataFrame) -> DataFrame:
+    """Per document and category id, the title of its first item; documents without ids drop out."""
     rows = categories.where(F.col("categoryid").isNotNull())
-    first_title = (rows.groupBy("region", "doc_id", "landed_at", "categoryid")
-                   .agg(F.min_by("snippet_title", "item_index").alias("title")))
-    docs = first_title.select("region", "doc_id", "landed_at").distinct()
+    return (rows.groupBy("region", "doc_id", "landed_at", "categoryid")
+            .agg(F.min_by("snippet_title", "item_index").alias("title")))
+
+
+def _versions(titles: DataFrame) -> DataFrame:
+    """Versions from per-document titles; ``carried_from`` (if set) is a run's original start."""
+    docs = titles.select("region", "doc_id", "landed_at").distinct()
     doc_order = Window.partitionBy("region").orderBy("landed_at", "doc_id")
     docs = (docs.withColumn("doc_seq", F.row_number().over(doc_order))
             .withColumn("next_landed_at", F.lead("landed_at").over(doc_order)))
-    seq = first_title.join(docs, ["region", "doc_id", "landed_at"])
+    seq = titles.join(docs, ["region", "doc_id", "landed_at"])
     id_order = Window.partitionBy("region", "categoryid").orderBy("doc_seq")
-    prev = seq.withColumn("_prev_seq", F.lag("doc_seq").over(id_order)) \
-              .withColumn("_prev_title", F.lag("title").over(id_order))
-    starts = prev.withColumn(
-        "_new", F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("doc_seq") - 1)
-        | ~F.col("_prev_title").eqNullSafe(F.col("title")))
+    starts = seq.withColumn(
+        "_new", F.lag("doc_seq").over(id_order).isNull() | (F.lag("doc_seq").over(id_order) != F.col("doc_seq") - 1)
+        | ~F.lag("title").over(id_order).eqNullSafe(F.col("title")))
     runs = starts.withColumn("_run", F.sum(F.col("_new").cast("int")).over(
         id_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     versions = runs.groupBy("region", "categoryid", "_run").agg(
         F.min_by("title", "doc_seq").alias("title"),
-        F.min("landed_at").alias("valid_from"),
+        F.min_by(F.coalesce("carried_from", "landed_at"), "doc_seq").alias("valid_from"),
         F.max_by("next_landed_at", "doc_seq").alias("valid_to"),
     )
     return versions.select("region", "categoryid", "title", "valid_from", "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
+
+
+def category_history(categories: DataFrame) -> DataFrame:
+    """Dated versions of each region's category titles, one per unchanged stretch.
+
+    Documents of a region are ordered by (landed_at, doc_id); a version of an id is
+    a maximal run of consecutive documents holding the id with the same title.
+    Works on the small flattened category table.
+    """
+    return _versions(first_titles(categories).withColumn("carried_from", F.lit(None).cast("timestamp")))
+
+
+def merge_category_history(history: DataFrame, history_docs: DataFrame, new_categories: DataFrame) -> DataFrame:
+    """Merge newly landed category documents into an existing history.
+
+    ``history_docs`` lists the documents (region, doc_id, landed_at) the history
+    was built from; new documents must land after them. Each region's current
+    versions stand in for its last document, so a title that is unchanged in the
+    next document continues its version (keeping its start), and one that changes
+    or disappears is closed at that document's landing. Closed versions are kept.
+    """
+    last_doc = history_docs.groupBy("region").agg(F.max(F.struct("landed_at", "doc_id")).alias("_last"))
+    carried = (history.where("is_current").join(last_doc, "region")
+               .select("region", F.col("_last.doc_id").alias("doc_id"), F.col("_last.landed_at").alias("landed_at"),
+                       "categoryid", "title", F.col("valid_from").alias("carried_from")))
+    fresh = first_titles(new_categories).withColumn("carried_from", F.lit(None).cast("timestamp"))
+    merged = _versions(fresh.unionByName(carried))
+    return history.where(~F.col("is_current")).unionByName(merged)
+
+
+def out_of_order_documents(history_docs: DataFrame, new_categories: DataFrame) -> DataFrame:
+    """New documents that land before a region's last merged document (these need a rebuild)."""
+    last_doc = history_docs.groupBy("region").agg(F.max(F.struct("landed_at", "doc_id")).alias("_last"))
+    new_docs = first_titles(new_categories).select("region", "doc_id", "landed_at").distinct()
+    return new_docs.join(last_doc, "region").where(F.struct("landed_at", "doc_id") <= F.col("_last"))

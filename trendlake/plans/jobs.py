@@ -8,8 +8,10 @@ same tables and a failed run can simply be started again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -212,17 +214,66 @@ def ingest_category_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_category_documents_job(inputs.category_docs(spark, base_dir), lake.path("raw/categories"))
 
 
-def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dated versions of each region's category titles, written to the history table.
+class CategoryHistoryStore:
+    """The category title history as a catalog table, merged document batch by batch.
 
-    The history is rebuilt from every category row and replaces the table, so a new
-    document closes the previous current version (its valid_to is set).
+    Every merge writes a new snapshot folder (the previous one is read, never
+    overwritten in place) and re-points the table at it, together with the list of
+    documents merged so far. Documents that land before ones already merged make
+    the store rebuild from the category rows it is given.
     """
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark = spark
+        self.lake = lake
+        self.table = lake.table("category_history")
+        self.docs_table = lake.table("category_history_docs")
+
+    def _replace(self, table: str, df: DataFrame, name: str) -> None:
+        path = self.lake.path(f"{name}/v={uuid.uuid4().hex[:12]}")
+        W.write_partitioned_parquet(df, path, mode="overwrite")
+        W.ensure_database(self.spark, table, path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, path=path, source="parquet")
+
+    def merge(self, new_categories: DataFrame, all_categories: DataFrame | None = None) -> None:
+        new_docs = C.first_titles(new_categories).select("region", "doc_id", "landed_at").distinct()
+        if not self.spark.catalog.tableExists(self.table):
+            history, docs = C.category_history(new_categories), new_docs
+        else:
+            old = self.spark.table(self.table)
+            old_docs = self.spark.table(self.docs_table)
+            late = C.out_of_order_documents(old_docs, new_categories).limit(1).count() > 0
+            if late and all_categories is None:
+                raise ValueError("documents land before merged ones; pass all category rows to rebuild")
+            if late:
+                history = C.category_history(all_categories)
+                docs = C.first_titles(all_categories).select("region", "doc_id", "landed_at").distinct()
+            else:
+                history = C.merge_category_history(old, old_docs, new_categories)
+                docs = old_docs.unionByName(new_docs)
+        self._replace(self.table, history, "category_history")
+        self._replace(self.docs_table, docs, "category_history_docs")
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.table).select("region", "categoryid", "title", "valid_from", "valid_to",
+                                                   "is_current")
+
+
+def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated versions of each region's category titles, merged into the history table in two batches:
+    the documents landed up to the middle of the landing period, then the rest."""
     lake = scratch_lake(spark, "category-history")
-    history = C.category_history(inputs.categories(spark, base_dir))
-    table = lake.table("category_history")
-    W.write_catalog_table(history, table, lake.path("category_history"), mode="overwrite")
-    return spark.table(table).select("region", "categoryid", "title", "valid_from", "valid_to", "is_current")
+    cats = inputs.categories(spark, base_dir)
+    bounds = cats.select(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    store = CategoryHistoryStore(spark, lake)
+    if bounds["lo"] is None:
+        store.merge(cats)
+        return store.read()
+    middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    store.merge(cats.where(F.col("landed_at") <= F.lit(middle)), cats)
+    store.merge(cats.where(F.col("landed_at") > F.lit(middle)), cats)
+    return store.read()
 
 
 # ---------------------------------------------------------------- chart pages
@@ -390,7 +441,7 @@ class VideoStateStore:
     def _versions(self) -> list[int]:
         try:
             df = self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
+        except AnalysisException:
             return []
         return sorted(r[0] for r in df.select("version").distinct().collect())
 
@@ -403,7 +454,7 @@ class VideoStateStore:
     def merged_files(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/log").select("file_path")
-        except Exception:
+        except AnalysisException:
             return None
 
     def merge(self, cleansed_batch: DataFrame) -> int:
