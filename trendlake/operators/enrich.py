@@ -4,21 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from trendlake.operators.broadcast import BROADCAST_MAX_ROWS, checked_broadcast
 from trendlake.operators.categories import category_dimension
 from trendlake.schemas import CLEANSED_COLUMNS
 
-# Largest category dimension that is shipped to every executor. It is bounded by
-# regions x category ids (a few thousand rows at most); beyond the bound the join
-# falls back to a shuffle on (region, categoryid), split by adaptive skew handling.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only after counting that it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def enrich_videos(videos: DataFrame, categories: DataFrame, how: str = "inner",
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS, match_flag: bool = False) -> DataFrame:
     """Chart rows joined to the category of their own region, at most one category per row.

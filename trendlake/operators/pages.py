@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendlake.functions import json as J
+from trendlake.operators.broadcast import checked_broadcast
 from trendlake.functions import region_from_path, sanitize_text, stamp_snapshot_date, utc_date
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 
@@ -157,22 +158,37 @@ def project_video_fields(pages: DataFrame) -> DataFrame:
     return valid.select("page_id", F.col("position").cast("int").alias("position"), *project_items(valid))
 
 
-def latest_landing_per_path(pages: DataFrame) -> DataFrame:
-    """Of pages sharing a path, only the latest landing (ties: larger page_id).
+def superseded_landings(pages: DataFrame, keep: str = "latest") -> DataFrame:
+    """Page ids of landings that another landing of the same path supersedes.
+
+    ``keep='latest'`` keeps the latest landing of a path (ties: larger page_id),
+    ``keep='first'`` the earliest (ties: smaller page_id). Only path, landing time
+    and id are shuffled, never page bodies.
+    """
+    meta = pages.select("path", "landed_at", "page_id")
+    order = F.struct("landed_at", "page_id")
+    pick = F.max(order) if keep == "latest" else F.min(order)
+    kept = meta.groupBy("path").agg(pick.alias("_kept"))
+    return meta.join(kept, "path").where(order != F.col("_kept")).select("page_id")
+
 
-    A group-by with ``max_by`` instead of a window, so a path landed very often is
-    reduced on the map side.
+def _drop_superseded(pages: DataFrame, keep: str) -> DataFrame:
+    """Pages without superseded landings: an anti-join on page id.
+
+    Re-landings are rare, so the superseded ids are broadcast after a size check
+    and the pages (with their bodies) stay where they are.
     """
-    cols = [c for c in pages.columns]
-    best = F.max_by(F.struct(*cols), F.struct("landed_at", "page_id")).alias("p")
-    return pages.groupBy("path").agg(best).select("p.*")
+    return pages.join(checked_broadcast(superseded_landings(pages, keep)), "page_id", "left_anti")
+
+
+def latest_landing_per_path(pages: DataFrame) -> DataFrame:
+    """Of pages sharing a path, only the latest landing (ties: larger page_id)."""
+    return _drop_superseded(pages, "latest")
 
 
 def first_landing_per_path(pages: DataFrame) -> DataFrame:
     """Of pages sharing a path, only the earliest landing (ties: smaller page_id)."""
-    cols = [c for c in pages.columns]
-    best = F.min_by(F.struct(*cols), F.struct("landed_at", "page_id")).alias("p")
-    return pages.groupBy("path").agg(best).select("p.*")
+    return _drop_superseded(pages, "first")
 
 
 def page_rejection(doc) -> Column:
@@ -292,9 +308,8 @@ def page_quality_report(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataF
     Item counts are computed inside each page's items array with higher-order
     functions, so items are never exploded and regrouped.
     """
-    first = (pages.groupBy("path")
-             .agg(F.min_by("page_id", F.struct("landed_at", "page_id")).alias("_first_page")))
-    parsed = parse_pages(pages).join(first, "path", "left")
+    relanded = superseded_landings(pages, "first").withColumn("_relanded", F.lit(1))
+    parsed = parse_pages(pages).join(checked_broadcast(relanded), "page_id", "left")
     failing = F.size(F.filter("items", lambda it: failing_reason(it).isNotNull()))
     valid = F.col("items").isNotNull()
     per_page = parsed.select(
@@ -305,7 +320,7 @@ def page_quality_report(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataF
         F.when(valid, F.col("n_items")).otherwise(0).alias("items"),
         F.when(valid, F.greatest(F.col("n_items") - chart_size, F.lit(0))).otherwise(0).alias("over_limit"),
         F.when(valid, failing).otherwise(0).alias("missing_required"),
-        (F.col("page_id") != F.col("_first_page")).cast("int").alias("relanded"),
+        F.coalesce(F.col("_relanded"), F.lit(0)).alias("relanded"),
     )
     counters = ["invalid_json", "error_pages", "empty_pages", "items", "over_limit",
                 "missing_required", "relanded"]

@@ -17,10 +17,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendlake.operators.enrich import checked_broadcast
 from trendlake.functions import (
     iso_weekday, month_start, normalize_title, tag_list, title_terms, utc_date, utc_hour, week_start,
 )
+from trendlake.operators.broadcast import checked_broadcast
 
 LATEST_ORDER = ["trending_date", "file_modified_at", "views"]
 

@@ -351,8 +351,7 @@ def publish_job(spark: SparkSession, cleansed_table: str, categories_table: str,
     table = lake.table("analytics")
     W.write_catalog_table(published.hint("rebalance", "region"), table, lake.path("analytics"),
                           mode="overwrite_partitions", partition_by=["region"])
-    unmatched = videos.join(E.checked_broadcast(C.category_dimension(cats).select("region", "categoryid")),
-                            ["region", "categoryid"], "left_anti").count()
+    unmatched = E.unmatched_rows(videos, cats).count()
     return PublishResult(table, unmatched)
 
 
