@@ -411,14 +411,17 @@ def daily_charts(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
 
     The chart is the valid, non-empty page fetched last that day (ties: larger
     page_id); a video's rank is 1 + its smallest position below ``chart_size``.
+    Items are exploded to a few small columns first, and the winning page is picked
+    by a window over one region-day, so item arrays are never shuffled.
     """
-    parsed = parse_pages(pages).where(F.col("region").isNotNull() & (F.col("n_items") > 0))
-    winners = (parsed.groupBy("region", utc_date("fetched_at").alias("chart_date"))
-               .agg(F.max_by("items", F.struct("fetched_at", "page_id")).alias("items")))
-    items = winners.select("region", "chart_date", F.posexplode("items").alias("position", "item"))
-    return (items.where(F.col("position") < chart_size)
-            .select("region", "chart_date", video_id_of("item").alias("video_id"), "position")
-            .where(F.col("video_id").isNotNull())
+    parsed = parse_pages(pages).where(F.col("region").isNotNull())
+    items = explode_items(parsed, "region", "fetched_at").select(
+        "region", utc_date("fetched_at").alias("chart_date"), "page_id", "fetched_at", "position",
+        video_id_of("item").alias("video_id"))
+    page = F.struct("fetched_at", "page_id")
+    winner = F.max(page).over(Window.partitionBy("region", "chart_date"))
+    items = items.withColumn("_winner", winner).where(page == F.col("_winner"))
+    return (items.where((F.col("position") < chart_size) & F.col("video_id").isNotNull())
             .groupBy("region", "chart_date", "video_id")
             .agg((F.min("position") + 1).cast("int").alias("rank")))
 
