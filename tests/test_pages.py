@@ -108,3 +108,13 @@ def test_late_arrivals_brute_force(spark):
         if landed - f > 1:
             expected[i] = sum(1 for (f2, l2) in spans if f2 > f and l2 < landed)
     assert got == expected
+
+
+def test_quality_report_classifies_pages(spark):
+    bodies = ['{"error": {"code": 403}}', '{"items": []}', '{"kind": "x"}', '{"items": "x"}', "cut {",
+              json.dumps({"items": [{"id": str(i)} for i in range(52)]})]
+    report = P.page_quality_report(pages_df(spark, bodies)).collect()
+    assert len(report) == 1
+    r = report[0]
+    assert (r["pages"], r["invalid_json"], r["error_pages"], r["empty_pages"]) == (6, 1, 1, 2)
+    assert (r["items"], r["over_limit"], r["missing_required"], r["relanded"]) == (52, 2, 52, 0)

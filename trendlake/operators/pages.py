@@ -316,7 +316,9 @@ def page_quality_report(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataF
         "region", utc_date("fetched_at").alias("fetch_date"),
         (~F.col("is_object")).cast("int").alias("invalid_json"),
         (F.col("is_object") & F.col("is_error")).cast("int").alias("error_pages"),
-        (F.col("is_object") & ~F.col("is_error") & (F.col("n_items") == 0)).cast("int").alias("empty_pages"),
+        (F.col("is_object") & ~F.col("is_error")
+         & (~J.has_key("doc", "$.items") | (F.col("items").isNotNull() & (F.col("n_items") == 0))))
+        .cast("int").alias("empty_pages"),
         F.when(valid, F.col("n_items")).otherwise(0).alias("items"),
         F.when(valid, F.greatest(F.col("n_items") - chart_size, F.lit(0))).otherwise(0).alias("over_limit"),
         F.when(valid, failing).otherwise(0).alias("missing_required"),

@@ -567,8 +567,8 @@ PAGE_QUALITY_REPORT_SQL = _with(PAGE_ITEMS_CTE) + f"""
     SELECT p.page_id, {_region('p.path')} AS region, CAST(timezone('UTC', p.fetched_at) AS DATE) AS fetch_date,
            CAST(p.doc IS NULL AS INTEGER) AS invalid_json,
            CAST(p.doc IS NOT NULL AND json_exists(p.doc, '$.error') AS INTEGER) AS error_pages,
-           CAST(p.doc IS NOT NULL AND NOT json_exists(p.doc, '$.error') AND COALESCE(len(p.lst), 0) = 0 AS INTEGER)
-             AS empty_pages,
+           CAST(p.doc IS NOT NULL AND NOT json_exists(p.doc, '$.error')
+                AND (NOT json_exists(p.doc, '$.items') OR len(p.lst) = 0) AS INTEGER) AS empty_pages,
            COALESCE(len(p.lst), 0) AS items,
            greatest(COALESCE(len(p.lst), 0) - 50, 0) AS over_limit,
            CAST(p.page_id <> f.first_page AS INTEGER) AS relanded
