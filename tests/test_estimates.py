@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from support import data_dir, duckdb_rows
@@ -9,8 +11,9 @@ from trendlake.plans import jobs, queries
 from trendlake.plans import reference_sql as R
 
 
-def test_distinct_estimates_within_five_percent(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_estimates_within_five_percent(spark, sf):
+    base = data_dir(sf)
     got = {(r["region"], r["month"]): r for r in queries.approx_distinct_videos(spark, base).collect()}
     cols, exact = duckdb_rows(base, R.APPROX_DISTINCT_VIDEOS_SQL)
     assert len(got) == len(exact)

@@ -415,12 +415,28 @@ def heavy_channels(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     return shares.where(F.col("share_est") >= min_share)
 
 
-def approx_distinct_videos(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct videos and channels per region and month."""
+def daily_distinct_sketches(cleansed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per region and day, HyperLogLog sketches of the videos and channels charted.
+
+    Sketches merge, so a daily table of them can be kept and unioned into any
+    longer period without going back to the rows.
+    """
     rows = cleansed.where(F.col("region").isNotNull() & F.col("trending_date").isNotNull())
-    return rows.groupBy("region", month_start("trending_date").alias("month")).agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("videos_est"),
-        F.approx_count_distinct("channelTitle", rsd).cast("double").alias("channels_est"))
+    return rows.groupBy("region", "trending_date").agg(
+        F.hll_sketch_agg("video_id", lg_k).alias("videos_sketch"),
+        F.hll_sketch_agg("channelTitle", lg_k).alias("channels_sketch"))
+
+
+def approx_distinct_videos(cleansed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct videos and channels per region and month, from unioned daily sketches.
+
+    With ``lg_k`` 16 the relative standard error is about 0.4%.
+    """
+    daily = daily_distinct_sketches(cleansed, lg_k)
+    monthly = daily.groupBy("region", month_start("trending_date").alias("month")).agg(
+        F.hll_union_agg("videos_sketch").alias("v"), F.hll_union_agg("channels_sketch").alias("c"))
+    return monthly.select("region", "month", F.hll_sketch_estimate("v").cast("double").alias("videos_est"),
+                          F.hll_sketch_estimate("c").cast("double").alias("channels_est"))
 
 
 # ---------------------------------------------------------------- presence on the chart
