@@ -3,6 +3,7 @@
     python -m trendlake list
     python -m trendlake run popular_categories --tables /data/landing --show 20
     python -m trendlake run tag_frequency --tables /data/landing --out /data/reports/tags --param k=50
+    python -m trendlake explain popular_categories --tables /data/landing
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--param", action="append", default=[], help="key=value parameter of the query")
     run.add_argument("--master", default=None)
+    explain = sub.add_parser("explain", help="print the physical plan of a query")
+    explain.add_argument("name")
+    explain.add_argument("--tables", required=True)
+    explain.add_argument("--param", action="append", default=[])
+    explain.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     known = registry()
@@ -55,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(args.master)
     df = known[args.name](spark, args.tables, **dict(_param(p) for p in args.param))
+    if args.command == "explain":
+        df.explain("formatted")
+        return
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
