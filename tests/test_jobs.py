@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from trendlake.operators.cleanse import cleanse_rows
 from trendlake.plans import jobs
