@@ -24,7 +24,9 @@ def json_type(v) -> Column:
 
 
 def is_object(v) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. Casting to a struct succeeds only for objects, and unlike
+    ``schema_of_variant`` it does not walk the whole nested value."""
+    return F.try_variant_get(as_col(v), "$", "struct<_probe:variant>").isNotNull()
 
 
 def is_string(v) -> Column:
