@@ -28,6 +28,7 @@ from trendlake.session import run_dir
 from trendlake.sinks import writers as W
 from trendlake.sources import tables
 from trendlake.sources.files import read_category_documents, read_raw_videos, read_video_responses
+from trendlake.streaming.state import MergeTable, add, greater, lesser
 
 # Physical layout of the cleansed fact table: one folder per region and chart day,
 # so a backfill replaces exactly one day of one region.
@@ -410,71 +411,51 @@ def state_contribution(cleansed: DataFrame) -> DataFrame:
         F.count_distinct("file_path").alias("files"))
 
 
-def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch summary into the state: earlier first sighting, newer latest row wins."""
-    if state is None:
-        return batch
-    s = state.alias("s")
-    b = batch.alias("b")
-    merged = s.join(b, ["region", "video_id"], "full_outer")
-    first = F.least(F.col("s.first_seen"), F.col("b.first_seen"))
-    last = F.when(F.col("s.last").isNull(), F.col("b.last")).when(F.col("b.last").isNull(), F.col("s.last")) \
-        .otherwise(F.greatest(F.col("s.last"), F.col("b.last")))
-    files = F.coalesce(F.col("s.files"), F.lit(0)) + F.coalesce(F.col("b.files"), F.lit(0))
-    return merged.select("region", "video_id", first.alias("first_seen"), last.alias("last"),
-                         files.cast("bigint").alias("files"))
-
-
 class VideoStateStore:
-    """Current state of every video per region, kept as versioned Parquet snapshots.
-
-    Each merge writes a new snapshot folder and records the raw files it merged,
-    so a file merged again is skipped and never counted twice. The previous
-    snapshot is read, never overwritten in place.
+    """Current state of every video per region, merged file batch by file batch.
+
+    The state is a :class:`MergeTable` keyed by (region, video_id) and bucketed by
+    region (raw files belong to one region, so a batch rewrites only its regions'
+    buckets): earlier first sightings and newer latest rows win, file counts add.
+    A log records which raw files each version merged; it is written before the
+    state, and the version number comes from the state's commits, so a rerun after
+    a failure merges the same files into the same version and a file merged again
+    is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.state = MergeTable(spark, f"{self.root}/state", ["region", "video_id"],
+                                {"first_seen": lesser, "last": greater, "files": add},
+                                bucket=lambda: F.col("region"))
 
-    def _versions(self) -> list[int]:
+    def merged_files(self, before: int) -> DataFrame | None:
         try:
-            df = self.spark.read.parquet(f"{self.root}/log")
+            log = self.spark.read.parquet(f"{self.root}/files")
         except AnalysisException:
-            return []
-        return sorted(r[0] for r in df.select("version").distinct().collect())
-
-    def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/v={versions[-1]:08d}")
-
-    def merged_files(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log").select("file_path")
-        except AnalysisException:
-            return None
-
-    def merge(self, cleansed_batch: DataFrame) -> int:
-        """Merge cleansed rows of whole raw files; returns the new version number."""
-        done = self.merged_files()
+        return log.where(F.col("version") < before).select("file_path")
+
+    def merge(self, cleansed_batch: DataFrame, version: int | None = None) -> int:
+        """Merge cleansed rows of whole raw files; returns the version written."""
+        if version is None:
+            versions = self.state.versions()
+            version = (versions[-1] + 1) if versions else 1
+        done = self.merged_files(version)
         if done is not None:
             cleansed_batch = cleansed_batch.join(done, "file_path", "left_anti")
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        new_state = merge_state(self.current(), state_contribution(cleansed_batch))
-        new_state.write.mode("overwrite").parquet(f"{self.root}/state/v={version:08d}")
-        (cleansed_batch.select("file_path").distinct().withColumn("version", F.lit(version))
-         .write.mode("append").parquet(f"{self.root}/log"))
+        (cleansed_batch.select("file_path").distinct().withColumn("version", F.lit(version).cast("long"))
+         .write.mode("append").parquet(f"{self.root}/files"))
+        self.state.merge(state_contribution(cleansed_batch), version)
         return version
 
     def table(self) -> DataFrame:
-        state = self.current()
+        state = self.state.snapshot()
         if state is None:
             raise RuntimeError("no state merged yet")
         return state.select("region", "video_id", "first_seen", F.col("last.trending_date").alias("last_seen"),
-                            F.col("last.views").alias("last_views"), "files")
+                            F.col("last.views").alias("last_views"), F.col("files").cast("bigint").alias("files"))
 
 
 def current_video_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
