@@ -440,8 +440,8 @@ class VideoStateStore:
     def merge(self, cleansed_batch: DataFrame, version: int | None = None) -> int:
         """Merge cleansed rows of whole raw files; returns the version written."""
         if version is None:
-            versions = self.state.versions()
-            version = (versions[-1] + 1) if versions else 1
+            last = self.state.last_version()
+            version = 1 if last is None else last + 1
         done = self.merged_files(version)
         if done is not None:
             cleansed_batch = cleansed_batch.join(done, "file_path", "left_anti")
