@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trendlake.functions import form_decode
 from trendlake.functions import json as J
@@ -40,7 +40,8 @@ def broken_notifications(events: DataFrame) -> DataFrame:
                                                   F.lit("invalid_notification").alias("reason"))
 
 
-def route_target(key) -> F.Column:
+def route_target(key: Column) -> Column:
+    """The job a landed file goes to, by the prefix of its key."""
     target = F.lit("other")
     for prefix, name in reversed(ROUTES):
         target = F.when(key.startswith(prefix), F.lit(name)).otherwise(target)
