@@ -109,3 +109,23 @@ def test_history_merged_in_batches_equals_rebuild(spark, tmp_path):
     store.merge(early, cats.unionByName(early))
     assert sorted(tuple(r) for r in store.read().collect()) == sorted(
         tuple(r) for r in C.category_history(cats.unionByName(early)).collect())
+
+
+def test_enrich_never_adds_rows(spark):
+    from hypothesis import given, settings, strategies as st
+
+    ids = st.sampled_from(["1", "2", "3", "x", ""])
+    titles = st.one_of(st.none(), st.sampled_from(["A", "B", "a"]))
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["US", "CA"]), ids, titles), min_size=1, max_size=8),
+           st.lists(st.tuples(st.sampled_from(["US", "CA", "GB"]), ids), min_size=1, max_size=8))
+    def check(cat_rows, video_rows):
+        docs = docs_df(spark, [(cc, json.dumps({"items": [{"id": i, "snippet": {"title": t}}]}))
+                               for cc, i, t in cat_rows])
+        videos = cleanse_rows(spark.createDataFrame(
+            [raw_video(f"v{n}", cc, cat) for n, (cc, cat) in enumerate(video_rows)], RAW_ROW_SCHEMA))
+        left = E.enrich_videos(videos, C.flatten_categories(docs), how="left").collect()
+        assert sorted(r["video_id"] for r in left) == sorted(f"v{n}" for n in range(len(video_rows)))
+
+    check()
