@@ -79,3 +79,18 @@ def test_matches_reference(spark, name, sf):
     base = data_dir(sf)
     ok, msg = compare(fn(spark, base), base, sql)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", ["publish_hour_profile", "project_video_fields", "page_quality_report",
+                                  "rank_movement", "days_to_trend"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    fn, sql = CASES[name]
+    base = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = fn(spark, base)
+        df = df.select(*[c for c, t in df.dtypes if t != "timestamp"])
+        ok, msg = compare(df, base, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ok, msg
