@@ -324,7 +324,8 @@ def tag_pairs(cleansed: DataFrame, k: int = 100, prune: bool = True) -> DataFram
 
 def title_term_frequency(cleansed: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent title words per region, each video counted once."""
-    rows = charted(cleansed, "title").select("region", "video_id", F.explode(title_terms("title")).alias("term"))
+    present = F.col("region").isNotNull() & F.col("video_id").isNotNull() & F.col("title").isNotNull()
+    rows = cleansed.where(present).select("region", "video_id", F.explode(title_terms("title")).alias("term"))
     per = rows.distinct().groupBy("region", "term").agg(F.count(F.lit(1)).alias("videos"))
     ranked = top_k(per, ["region"], [F.col("videos").desc(), F.col("term").asc()], k)
     return ranked.select("region", F.col("rank").cast("int"), "term", "videos")

@@ -214,7 +214,7 @@ SELECT rank, tag_a, tag_b, videos FROM r WHERE rank <= 100"""
 TITLE_TERMS_SQL = WITH_CLEANSED + """
 , vt AS (SELECT DISTINCT region, video_id, lower(unnest(regexp_extract_all(title, '[\\p{L}\\p{Nd}]+'))) AS term
          FROM cleansed
-         WHERE region IS NOT NULL AND video_id IS NOT NULL AND trending_date IS NOT NULL AND title IS NOT NULL),
+         WHERE region IS NOT NULL AND video_id IS NOT NULL AND title IS NOT NULL),
   c AS (SELECT region, term, COUNT(*) AS videos FROM vt WHERE length(term) >= 2 GROUP BY ALL),
   r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY videos DESC, term ASC) AS INTEGER) AS rank
         FROM c)
