@@ -118,3 +118,51 @@ def test_quality_report_classifies_pages(spark):
     r = report[0]
     assert (r["pages"], r["invalid_json"], r["error_pages"], r["empty_pages"]) == (6, 1, 1, 2)
     assert (r["items"], r["over_limit"], r["missing_required"], r["relanded"]) == (52, 2, 52, 0)
+
+
+def test_position_volatility_brute_force(spark):
+    import statistics
+    day = [dt.datetime(2024, 3, d, 12) for d in range(1, 6)]
+
+    def page(ids):
+        return json.dumps({"items": [{"id": i} for i in ids]})
+
+    # Made-up landings: a repeated id, a non-string id, and a later invalid or empty page
+    # on a day that must not replace that day's chart; day 5 has no valid chart at all.
+    landed = [("US", day[0], page(["a", "b", "c"])), ("US", day[1], page(["b", "a", "a", None])),
+              ("US", day[1] + dt.timedelta(hours=1), '{"error": 1}'),
+              ("US", day[2], json.dumps({"items": [{"id": 7}, {"id": "c"}]})),
+              ("US", day[2] + dt.timedelta(hours=2), '{"items": []}'),
+              ("US", day[3], page(["a", "c", "b"])), ("US", day[4], "not json"),
+              ("CA", day[0], page(["a"]))]
+    rows = [(n, f"landing/videos/region={r}/page-1.json", t, t, b) for n, (r, t, b) in enumerate(landed)]
+    df = spark.createDataFrame(rows, "page_id long, path string, fetched_at timestamp, landed_at timestamp, body string")
+    charts = {("US", 1): ["a", "b", "c"], ("US", 2): ["b", "a"], ("US", 3): [None, "c"],
+              ("US", 4): ["a", "c", "b"], ("CA", 1): ["a"]}
+    days = {r: sorted(d for (rr, d) in charts if rr == r) for r in ("US", "CA")}
+    expected = {}
+    for region in days:
+        for vid in {v for (r, _), ids in charts.items() if r == region for v in ids if v}:
+            ranks, moves = [], []
+            for i, d in enumerate(days[region]):
+                ids = charts[(region, d)]
+                if vid not in ids:
+                    continue
+                rank = ids.index(vid) + 1
+                ranks.append(rank)
+                prev = charts[(region, days[region][i - 1])] if i else []
+                if vid in prev:
+                    moves.append(abs(prev.index(vid) + 1 - rank))
+            expected[(region, vid)] = (len(ranks), min(ranks), max(ranks), sum(ranks) / len(ranks),
+                                       statistics.pstdev(ranks), len(moves),
+                                       sum(moves) / len(moves) if moves else None)
+    got = {(r["region"], r["video_id"]): (r["days_on_chart"], r["best_rank"], r["worst_rank"], r["mean_rank"],
+                                          r["rank_stddev"], r["moves"], r["mean_abs_movement"])
+           for r in P.chart_position_volatility(df).collect()}
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        assert got[key][:3] == want[:3] and got[key][5] == want[5], key
+        assert abs(got[key][3] - want[3]) < 1e-12 and abs(got[key][4] - want[4]) < 1e-12, key
+        assert (got[key][6] is None) == (want[6] is None), key
+        if want[6] is not None:
+            assert abs(got[key][6] - want[6]) < 1e-12, key

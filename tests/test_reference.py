@@ -54,6 +54,7 @@ CASES = {
     "late_arrival_report": (queries.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
     "counter_regressions": (queries.counter_regressions, R.COUNTER_REGRESSIONS_SQL),
     "rank_movement": (queries.rank_movement, R.RANK_MOVEMENT_SQL),
+    "chart_position_volatility": (queries.chart_position_volatility, R.CHART_POSITION_VOLATILITY_SQL),
     "chart_entries_and_exits": (queries.chart_entries_and_exits, R.CHART_ENTRIES_AND_EXITS_SQL),
     "decode_object_events": (queries.decode_object_events, R.DECODE_OBJECT_EVENTS_SQL),
     "cleanse_videos": (jobs.cleanse_videos, R.CLEANSE_VIDEOS_SQL),

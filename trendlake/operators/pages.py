@@ -459,6 +459,37 @@ def rank_movement(pages: DataFrame) -> DataFrame:
                          (prev_rank - F.col("rank")).cast("int").alias("movement"))
 
 
+def chart_position_volatility(pages: DataFrame) -> DataFrame:
+    """How much a video's chart position moves while it is on a region's chart.
+
+    Per (region, video_id) over its daily chart ranks: days on the chart, best,
+    worst and mean rank, the population standard deviation of the rank, and the
+    mean absolute movement between consecutive region charts it was on. The
+    deviation comes from integer moments (count, sum, sum of squares), which are
+    exact and combine across partial aggregates.
+    """
+    moves = rank_movement(pages)
+    agg = moves.groupBy("region", "video_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("rank").alias("best_rank"),
+        F.max("rank").alias("worst_rank"),
+        F.sum(F.col("rank").cast("bigint")).alias("s1"),
+        F.sum(F.col("rank").cast("bigint") * F.col("rank")).alias("s2"),
+        F.count("movement").alias("moves"),
+        F.sum(F.abs(F.col("movement")).cast("bigint")).alias("abs_sum"),
+    )
+    n = F.col("n").cast("double")
+    spread = (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+    return agg.select(
+        "region", "video_id", F.col("n").cast("int").alias("days_on_chart"), "best_rank", "worst_rank",
+        (F.col("s1").cast("double") / n).alias("mean_rank"),
+        F.sqrt(spread / (n * n)).alias("rank_stddev"),
+        F.col("moves").cast("int").alias("moves"),
+        F.when(F.col("moves") > 0, F.col("abs_sum").cast("double") / F.col("moves").cast("double"))
+        .alias("mean_abs_movement"),
+    )
+
+
 def chart_entries_and_exits(pages: DataFrame) -> DataFrame:
     """Per region and chart day: videos entered, retained and exited versus the previous chart."""
     charts = _sequenced_charts(pages)

@@ -284,6 +284,11 @@ def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.rank_movement(inputs.pages(spark, base_dir))
 
 
+def chart_position_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread of each video's daily chart rank per region."""
+    return P.chart_position_volatility(inputs.pages(spark, base_dir))
+
+
 def chart_entries_and_exits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart churn per region and day."""
     return P.chart_entries_and_exits(inputs.pages(spark, base_dir))

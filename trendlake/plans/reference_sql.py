@@ -617,6 +617,23 @@ SELECT c.region, c.chart_date, c.video_id, c.rank, d.prev_date, p.rank AS prev_r
 FROM charts c JOIN dates d USING (region, chart_date)
 LEFT JOIN charts p ON p.region = c.region AND p.chart_date = d.prev_date AND p.video_id = c.video_id"""
 
+CHART_POSITION_VOLATILITY_SQL = _CHARTS + """
+, moves AS (
+    SELECT c.region, c.video_id, c.rank, p.rank - c.rank AS movement
+    FROM charts c JOIN dates d USING (region, chart_date)
+    LEFT JOIN charts p ON p.region = c.region AND p.chart_date = d.prev_date AND p.video_id = c.video_id),
+  m AS (
+    SELECT region, video_id, COUNT(*) AS n, MIN(rank) AS best_rank, MAX(rank) AS worst_rank,
+           SUM(CAST(rank AS BIGINT)) AS s1, SUM(CAST(rank AS BIGINT) * rank) AS s2,
+           COUNT(movement) AS moves, SUM(abs(movement)) AS abs_sum
+    FROM moves GROUP BY ALL)
+SELECT region, video_id, CAST(n AS INTEGER) AS days_on_chart, best_rank, worst_rank,
+       CAST(s1 AS DOUBLE) / CAST(n AS DOUBLE) AS mean_rank,
+       sqrt(CAST(n * s2 - s1 * s1 AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE))) AS rank_stddev,
+       CAST(moves AS INTEGER) AS moves,
+       CASE WHEN moves > 0 THEN CAST(abs_sum AS DOUBLE) / CAST(moves AS DOUBLE) END AS mean_abs_movement
+FROM m"""
+
 CHART_ENTRIES_AND_EXITS_SQL = _CHARTS + """
 , sizes AS (SELECT region, chart_date, COUNT(*) AS size FROM charts GROUP BY ALL),
   kept AS (SELECT c.region, c.chart_date, COUNT(p.video_id) AS retained
