@@ -166,3 +166,19 @@ def test_position_volatility_brute_force(spark):
         assert (got[key][6] is None) == (want[6] is None), key
         if want[6] is not None:
             assert abs(got[key][6] - want[6]) < 1e-12, key
+
+
+def test_counter_regressions_treat_oversized_counters_as_observations(spark):
+    # Made-up counters: v1 drops after an observation too large for 64 bits, v2 drops
+    # plainly, v3 carries a non-integer counter that is no observation at all.
+    def page(stats):
+        return json.dumps({"items": [{"id": v, "statistics": {"viewCount": c}} for v, c in stats]})
+
+    bodies = [page([("v1", "100"), ("v2", "100"), ("v3", "100")]),
+              page([("v1", "99999999999999999999"), ("v2", "70"), ("v3", "1e3")]),
+              page([("v1", "50"), ("v2", "90"), ("v3", "40")])]
+    rows = [(i + 1, "landing/videos/region=US/page-1.json", FETCHED + dt.timedelta(hours=i),
+             FETCHED + dt.timedelta(hours=i), b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "page_id long, path string, fetched_at timestamp, landed_at timestamp, body string")
+    got = sorted((r["video_id"], r["page_id"], r["prev_views"], r["views"]) for r in P.counter_regressions(df).collect())
+    assert got == [("v2", 2, 100, 70), ("v3", 3, 100, 40)]

@@ -372,14 +372,18 @@ def late_arrivals(pages: DataFrame, threshold_seconds: int = 3600, bucket_second
 
 
 def view_observations(pages: DataFrame) -> DataFrame:
-    """Every string-id item of every valid page with an integer view counter text."""
+    """Every string-id item of every valid page with an integer view counter text.
+
+    A counter text too large for 64 bits is still an observation, with NULL views:
+    it is neither a regression nor a baseline for the next observation.
+    """
     items = explode_items(parse_pages(pages), "fetched_at")
     views_text = J.text_at("item", "$.statistics.viewCount")
-    return items.select(
+    return items.where(views_text.rlike(_STRICT_INTEGER)).select(
         video_id_of("item").alias("video_id"), "page_id",
         F.col("position").cast("int").alias("position"), "fetched_at",
-        F.when(views_text.rlike(_STRICT_INTEGER), views_text.try_cast("bigint")).alias("views"),
-    ).where(F.col("video_id").isNotNull() & F.col("views").isNotNull())
+        views_text.try_cast("bigint").alias("views"),
+    ).where(F.col("video_id").isNotNull())
 
 
 def counter_regressions(pages: DataFrame) -> DataFrame:
