@@ -117,3 +117,17 @@ def test_utc_parts_ignore_session_time_zone(spark):
         assert row[0] == dt.date(2024, 3, 10) and row[1] == 23
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_text_with_a_final_line_break_is_not_a_value(spark):
+    # A regular expression's end anchor can match before a final line break; the parsers
+    # must treat such text as dirty, like any other surrounding character but spaces.
+    assert one_col(spark, ["12\n", "12\r\n", "\n12", "12\t", " 12 "], parse_long) == [None, None, None, None, 12]
+    dates = ["2024-09-22\n", "22.09.24\n", "22.09.24\r\n", "22.09.24"]
+    assert one_col(spark, dates, parse_trending_date) == [None, None, None, dt.date(2024, 9, 22)]
+    assert one_col(spark, dates, parse_legacy_date) == [None, None, None, dt.date(2024, 9, 22)]
+    instants = ["2024-01-23T10:48:03Z\n", "2024-01-23T10:48:03Z"]
+    got = one_col(spark, instants, lambda c: F.date_format(parse_utc_instant(c), "HH:mm:ss"))
+    assert got == [None, "10:48:03"]
+    paths = ["landing/categories/US_category_details.json\n", "landing/categories/US_category_details.json"]
+    assert one_col(spark, paths, region_from_category_path) == [None, "US"]

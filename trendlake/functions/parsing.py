@@ -11,12 +11,12 @@ from pyspark.sql import Column, functions as F
 from trendlake.functions.text import as_col
 
 # An optionally signed run of ASCII decimal digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Date layouts: ISO (yyyy-MM-dd) and the legacy day.month.two-digit-year form.
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_LEGACY_DATE_TEXT = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_LEGACY_DATE_TEXT = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 # UTC instants: yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 6 digits, then Z.
-_UTC_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+_UTC_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -74,8 +74,8 @@ def region_from_path(col) -> Column:
 
 def region_from_category_path(col) -> Column:
     """Country code of a category document: the file name's text before '_category_details.json'."""
-    code = F.regexp_extract(as_col(col), r"([^/]*)_category_details\.json$", 1)
-    return F.when(as_col(col).rlike(r"_category_details\.json$"), code)
+    code = F.regexp_extract(as_col(col), r"([^/]*)_category_details\.json\z", 1)
+    return F.when(as_col(col).rlike(r"_category_details\.json\z"), code)
 
 
 def utc_date(ts) -> Column:

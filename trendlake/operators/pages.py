@@ -14,7 +14,7 @@ from trendlake.functions import region_from_path, sanitize_text, stamp_snapshot_
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 
 CHART_SIZE = 50
-_STRICT_INTEGER = r"^[+-]?[0-9]+$"
+_STRICT_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
