@@ -182,3 +182,10 @@ def test_counter_regressions_treat_oversized_counters_as_observations(spark):
     df = spark.createDataFrame(rows, "page_id long, path string, fetched_at timestamp, landed_at timestamp, body string")
     got = sorted((r["video_id"], r["page_id"], r["prev_views"], r["views"]) for r in P.counter_regressions(df).collect())
     assert got == [("v2", 2, 100, 70), ("v3", 3, 100, 40)]
+
+
+def test_repeated_keys_take_the_last_value(spark):
+    # A made-up response whose item repeats its id key and whose envelope repeats items.
+    body = '{"items": [{"id": "old"}], "items": [{"id": "a", "id": "b"}, {"id": "c"}]}'
+    got = [(r["position"], r["video_id"]) for r in P.unnest_video_items(pages_df(spark, [body])).collect()]
+    assert sorted(got) == [(0, "b"), (1, "c")]

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every trendlake job wants: adaptive execution (coalescing small shuffles,
 # splitting skewed partitions, switching to broadcast joins at run time), UTC
-# session time so dates of instants do not depend on the machine.
+# session time so dates of instants do not depend on the machine, and JSON
+# documents whose objects repeat a key read with the last value, as common JSON
+# parsers do, instead of being rejected as unparsable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
