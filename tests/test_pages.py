@@ -189,3 +189,12 @@ def test_repeated_keys_take_the_last_value(spark):
     body = '{"items": [{"id": "old"}], "items": [{"id": "a", "id": "b"}, {"id": "c"}]}'
     got = [(r["position"], r["video_id"]) for r in P.unnest_video_items(pages_df(spark, [body])).collect()]
     assert sorted(got) == [(0, "b"), (1, "c")]
+
+
+def test_text_after_the_document_makes_the_page_invalid(spark):
+    # Made-up bodies: two responses written back to back, stray text after one, a page
+    # that closes an array of its own, and a whole response padded with white space.
+    one = json.dumps({"items": [{"id": "a"}]})
+    bodies = [one + json.dumps({"items": [{"id": "b"}]}), one + " x", one + ",0]", "\n " + one + " \n"]
+    got = [(r["page_id"], r["video_id"]) for r in P.unnest_video_items(pages_df(spark, bodies)).collect()]
+    assert got == [(4, "a")]

@@ -13,9 +13,25 @@ from pyspark.sql import Column, functions as F
 from trendlake.functions.text import as_col
 
 
+# The second element of the array a document is wrapped in for the whole-text check:
+# a string of two control characters, written escaped, that no document ends with
+# by accident.
+_END_MARK_TEXT = '"\\u0000\\u0001"'
+_END_MARK_VALUE = "\u0000\u0001"
+
+
 def parse_document(col) -> Column:
-    """Parse JSON text into a variant; invalid or cut-off text gives NULL."""
-    return F.try_parse_json(as_col(col))
+    """Parse JSON text into a variant; invalid or cut-off text gives NULL.
+
+    The parser stops after the first complete value, so text that goes on after
+    it (a second document written behind the first, stray characters) would pass.
+    The text is therefore also read as the first element of ``[text, mark]``: only
+    when the element after it is the mark did the document end where the text ends.
+    """
+    text = as_col(col)
+    wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARK_TEXT + "]"))
+    whole = F.get_json_object(wrapped, "$[1]") == F.lit(_END_MARK_VALUE)
+    return F.when(whole, F.try_parse_json(text))
 
 
 def json_type(v) -> Column:
