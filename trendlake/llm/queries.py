@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlake.llm import decontamination, mixing, token_counts, warc
+from trendlake.llm import decontamination, mixing, quality_rules, rule_ensemble, token_counts, toxicity, warc
 from trendlake.session import run_dir
 
 
@@ -44,3 +44,44 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("response.fields")["X-Page-Id"].cast(id_type).alias("page_id"),
                         "response.payload_bytes", "response.payload_digest", "response.record_type",
                         F.col("response.refers_to").cast(id_type).alias("refers_to"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id; never without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def _examples(spark: SparkSession, folder: str, label: str, parts: int, part: int) -> DataFrame:
+    """Labelled documents outside the held-out part. Of repeated labels the larger counts."""
+    labels = (_table(spark, folder, "labels").where(~_held_out(parts, part)).groupBy("doc_id").agg(F.max(label).alias(label)))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return docs.join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    model = toxicity.fit(_examples(spark, folder, "toxic", 4, 2))
+    docs = _table(spark, folder, "documents")
+    return (docs.select("doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity_score(model)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def quality_model(spark: SparkSession, folder: str) -> rule_ensemble.RuleEnsemble:
+    """The quality rules learnt from the labelled documents that are not held out."""
+    return rule_ensemble.fit(_examples(spark, folder, "quality", 5, 0))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document."""
+    model = quality_model(spark, folder)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (rule_ensemble.with_statistics(docs)
+            .select("doc.doc_id", model.score(F.col("stats")).alias("score"))
+            .select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    found = quality_rules.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return found.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept")
