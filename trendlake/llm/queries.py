@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlake.llm import decontamination, mixing, quality_rules, rule_ensemble, token_counts, toxicity, warc
+from trendlake.llm import (decontamination, licenses, mixing, quality_rules, rule_ensemble, secrets, token_counts,
+                           toxicity, warc)
 from trendlake.session import run_dir
 
 
@@ -85,3 +86,31 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_rules.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return found.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document; those that look live are listed once more as ``live``.
+
+    A source owns its documents, and its documents of one language make up a repository.
+    """
+    found = secrets.scanned(_table(spark, folder, "documents"), F.struct("source", "lang"), F.col("source"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    alive = F.transform("live", lambda s: s.withField("kind", F.lit(secrets.LIVE)).withField("rank", F.lit(9)))
+    return (found.withColumn("all", F.array_sort(F.concat("spans", alive)))
+            .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+                    F.sha2(listed("spans"), 256).alias("base_sha256"), listed("all").alias("spans")))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences found in every document."""
+    found = licenses.licensed(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+                        F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+                        "score")
