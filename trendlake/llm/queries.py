@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlake.llm import (decontamination, licenses, mixing, quality_rules, rule_ensemble, secrets, token_counts,
+from trendlake.llm import (decontamination, jaccard_join, licenses, mixing, quality_rules, rule_ensemble, secrets, token_counts,
                            toxicity, warc)
 from trendlake.session import run_dir
 
@@ -114,3 +114,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                         F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
                         "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by near-equal texts."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
