@@ -27,13 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         return found.where("a != b").distinct()
 
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def state(pairs: DataFrame) -> tuple:
+        return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     pairs = stored(links.where("a != b").select("a", "b").distinct(), "components")
-    state = None
-    while True:
-        pairs = stored(tied(tied(pairs, True), False), "components")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    before = None
+    while before != (now := state(pairs)):
+        before, pairs = now, stored(tied(tied(pairs, True), False), "components")
     return (nodes.join(pairs.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -37,7 +37,7 @@ _powers_of: dict[int, np.ndarray] = {}
 
 def _powers(base: int) -> np.ndarray:
     if base not in _powers_of:
-        factors = np.full(SLICE + 1, base, np.uint64)
+        factors = np.full(SLICE + 2, base, np.uint64)
         factors[0] = 1
         _powers_of[base] = np.multiply.accumulate(factors)
     return _powers_of[base]
@@ -46,7 +46,7 @@ def _powers(base: int) -> np.ndarray:
 def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash of every word of ``data``, whose words are separated by spaces.
 
-    With sums of byte * BASE**position up to every position, a word is the difference
+    With sums of byte * BASE**position up to every position, a word's hash is the difference
     of two sums divided by BASE to the power of its start. Texts are hashed in slices
     that end between words, so memory does not grow with the text; a single word longer
     than a slice gets a slice of parts, combined in order.
@@ -69,13 +69,12 @@ def word_hashes(data: bytes) -> np.ndarray:
 
 
 def _slice_hashes(data: bytes) -> np.ndarray:
-    codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(codes != 32, prepend=False, append=False))
+    codes = np.frombuffer(b" " + data + b" ", np.uint8)
+    inside = codes != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes + np.uint64(1)) * _powers(BASE)[:len(codes)], out=sums[1:])
-    inverse = _powers(pow(BASE, -1, 2 ** 64))
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    sums = np.cumsum((codes + np.uint8(1)) * _powers(BASE)[:len(codes)])
+    return mixed((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 2 ** 64))[starts])
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from trendlake.llm.components import connected_components
 from trendlake.llm.hashing import SPACED, plain, sequence_hashes, word_hashes
@@ -37,7 +37,8 @@ def shingles(text: str | None) -> np.ndarray:
     words = word_hashes(plain(text, SPACED))
     if not len(words):
         return words
-    return np.unique(sequence_hashes(words, min(SHINGLE, len(words))))
+    found = np.sort(sequence_hashes(words, min(SHINGLE, len(words))))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def required(size: int) -> int:
@@ -128,7 +129,9 @@ def list_centres(table: pa.Table) -> pa.Table:
 
 
 def search_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join the given sets into their components.
+    """Ties every set that has a partner to the smallest id of its component among the given sets.
+
+    ``ids`` are in ascending order.
 
     DivideSkip: a partner shares at least T shingles with a set, so T - 1 of the set's longest
     inverted lists can be left out of the merge; whoever is missing from all the others is no
@@ -142,7 +145,6 @@ def search_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
     keys, starts, lengths = np.unique(shingle[order], return_index=True, return_counts=True)
     members = owner[order]
     root = np.arange(len(sets))
-    links = []
 
     def linked(a: int, b: int) -> bool:
         small, large = (sets[a], sets[b]) if sizes[a] <= sizes[b] else (sets[b], sets[a])
@@ -151,7 +153,6 @@ def search_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         return 100 * both >= 75 * (int(sizes[a]) + int(sizes[b]) - both)
 
     def join(a: int, b: int) -> None:
-        links.append((int(ids[a]), int(ids[b])))
         root[root == max(root[a], root[b])] = min(root[a], root[b])
 
     for query in range(1, len(sets)):
@@ -173,7 +174,7 @@ def search_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
         for other in np.unique(met).tolist():
             if root[other] != root[query] and linked(query, other):
                 join(query, other)
-    return links
+    return [(int(ids[at]), int(ids[root[at]])) for at in np.flatnonzero(root != np.arange(len(sets)))]
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -184,12 +185,11 @@ def _search(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, part_postings: int = 1_000_000, group_shingles: int = 2_000_000) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles: int = 2_000_000) -> DataFrame:
+    """doc_id, text_key, n_shingles and class of every row of ``docs`` (doc_id, text).
 
-    component_id is the smallest doc_id that can be reached over links. NULL and blank texts
-    have no shingles and link with nothing; repeated rows and equal texts share a component;
-    rows without an id count towards no component_id. Words are split at ASCII white space, A-Z
+    Rows reachable over links are in one class, as are repeated rows and equal texts. NULL and
+    blank texts have no shingles and no class. Words are split at ASCII white space, A-Z
     lower-cased.
 
     Groups around a centre with more than ``group_shingles`` shingles are split into
@@ -204,8 +204,15 @@ def near_duplicates(docs: DataFrame, part_postings: int = 1_000_000, group_shing
     wanted = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"))
     possible = stored(centres.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(wanted, "set_id")
-                      .where("shared >= least").select("set_id", "text_key", "n_shingles"), "possible")
-    met = centres.select("set_id", "centre").distinct().join(possible.select("set_id", "n_shingles"), "set_id")
+                      .where("shared >= least").select("set_id", "text_key", "n_shingles", "least"), "possible")
+    # Partners have at least ``least`` lists in common. Each of the two leaves out the centres
+    # with the fewest of its lists, less than half of that number together, so one is left.
+    fewest = Window.partitionBy("set_id").orderBy("shared", "centre")
+    met = (centres.groupBy("set_id", "centre").agg(F.sum("shared").alias("shared"))
+           .join(possible.select("set_id", "n_shingles", "least"), "set_id")
+           .withColumn("left_out", F.sum("shared").over(fewest))
+           .where("2 * left_out >= least").select("set_id", "centre", "n_shingles"))
+    met = stored(met, "met")
     sizes = (met.groupBy("centre").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
              .select("centre", F.ceil(F.col("total") / group_shingles).cast("int").alias("pieces")))
     # A set of piece i is needed by every pair (i, j).
@@ -236,8 +243,33 @@ def near_duplicates(docs: DataFrame, part_postings: int = 1_000_000, group_shing
     links = stored(groups.join(sets, "set_id").groupBy("centre", "pair")
                    .applyInArrow(_search, "a long, b long"), "links")
     joined = connected_components(links).withColumnRenamed("node", "set_id")
-    classed = (rows.join(joined, "set_id", "left")
-               .withColumn("class", F.coalesce("component", "set_id")))
-    smallest = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return (classed.join(smallest, "class", "left")
+    return rows.join(joined, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("class"))
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+
+    component_id is the smallest doc_id of the row's class. Rows without an id count towards no
+    component_id; rows without a class have their own id.
+    """
+    rows = classified(docs, **options)
+    smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    return (rows.join(smallest, "class", "left")
             .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one row of each class, that with the smallest doc_id; rows without a class stay."""
+    rows = stored(classified(docs, **options), "classes").where("class is not null")
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    counted = (rows.groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("n")).join(first, "class")
+               .withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                           & (F.col("text_key") == F.col("first.text_key"))))
+    other = checked_broadcast(counted.where("not stays").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
+    again = checked_broadcast(counted.where("stays and n > 1").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    left = docs.join(other, same, "left_anti")
+    # Rows that repeat both id and text are few; of each, one is taken.
+    once = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(again, same, "left_anti").unionByName(once)
