@@ -168,36 +168,37 @@ def passage_hits(docs: DataFrame, items: list[tuple[str, str]], width: int) -> D
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10,
                    block_words: int = 2_000_000) -> DataFrame:
-    """Every occurrence of a benchmark window in ``docs`` (doc_id, text).
+    """Every occurrence of a benchmark window in ``docs`` (text and any other columns).
 
     ``benchmark`` (item_id, text) is searched in blocks of about ``block_words`` words, so
     the windows shipped to executors stay bounded; every block meets every document.
     Words are runs of ASCII letters and digits and non-ASCII characters, A-Z lower-cased.
 
-    Returns per input row doc_id, n_words and hits, an array of (item_id, start, length)
-    in words. NULL and empty texts have no words and no hits, on either side; repeated
-    rows each get their own result; other columns are ignored.
+    Returns the other columns of every input row with n_words and hits, an array of (item_id,
+    start, length) in words. NULL and empty texts have no words and no hits, on either side;
+    repeated rows each get their own result.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
     blocks = -(-total // block_words) or 1
     if blocks == 1:
-        return passage_hits(docs.select("doc_id", "text"), [tuple(row) for row in items.collect()], width)
-    keyed = docs.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
+        return passage_hits(docs, [tuple(row) for row in items.collect()], width)
+    keys = [name for name in docs.columns if name != "text"]
+    keyed = docs.select(F.struct(*keys, F.sha2("text", 256).alias("digest")).alias("key"), "text")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        hits = stored(passage_hits(keyed, [(row.item_id, row.text) for row in part.collect()], width), "passages")
+        hits = stored(passage_hits(keyed, [tuple(row) for row in part.collect()], width), "passages")
         found = hits if found is None else found.unionAll(hits)
-    merged = found.groupBy("doc_id", "digest").agg(
-        F.max("n_words").alias("n_words"), F.count("*").alias("rows"),
-        F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
-    return merged.select("doc_id", "n_words", "hits",
-                         F.explode(F.expr(f"array_repeat(0, cast(rows / {blocks} as int))"))).drop("col")
+    merged = found.groupBy("key").agg(F.max("n_words").alias("n_words"), F.count("*").alias("rows"),
+                                      F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
+    copies = F.explode(F.expr(f"array_repeat(0, cast(rows / {blocks} as int))"))
+    return merged.select("key", "n_words", "hits", copies).select(*[F.col("key")[name].alias(name) for name in keys],
+                                                                   "n_words", "hits")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, n_hit, items (sorted ids) and contaminated.
+    """``docs`` without its text, with n_words, n_hit, items (sorted ids) and contaminated.
 
     n_hit counts the words inside any occurrence of a window, each once. Items whose id is
     NULL count towards n_hit but are not listed.
@@ -209,5 +210,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
                   (a, h) -> struct(greatest(a.upto, h.stop) as upto,
                                    a.n + greatest(0L, h.stop - greatest(a.upto, h.start)) as n)).n""")
     items = F.expr("array_sort(array_distinct(filter(hits.item_id, i -> i is not null)))")
-    return (hits.select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items"))
+    keys = [name for name in docs.columns if name != "text"]
+    return (hits.select(*keys, "n_words", covered.alias("n_hit"), items.alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of an item, with all their columns."""
+    found = contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, **options)
+    return found.where("not contaminated").select("doc.*")

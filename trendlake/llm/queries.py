@@ -30,7 +30,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
-    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontamination.contamination(_table(spark, folder, "documents").select("doc_id", "text"),
+                                           _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 

@@ -109,8 +109,8 @@ def lasso_logistic(matrix: np.ndarray, labels: np.ndarray, penalty: float, steps
     return weights[:-1], float(weights[-1])
 
 
-def fit_rules(values: np.ndarray, labels: np.ndarray, names: tuple[str, ...] = STATISTICS, trees: int = 24,
-              depth: int = 3, penalty: float = 5e-4, seed: int = 7) -> RuleEnsemble:
+def fit_rules(values: np.ndarray, labels: np.ndarray, names: tuple[str, ...] = STATISTICS, trees: int = 16,
+              depth: int = 3, penalty: float = 2e-3, seed: int = 7) -> RuleEnsemble:
     """Fit a rule ensemble to statistics (a row per text) and 0/1 labels.
 
     With fewer than two classes there is nothing to tell apart: every text scores the class
