@@ -73,9 +73,10 @@ def region_from_path(col) -> Column:
 
 
 def region_from_category_path(col) -> Column:
-    """Country code of a category document: the file name's text before '_category_details.json'."""
+    """Country code of a category document: the file name's text before '_category_details.json',
+    else the ``region=`` folder it lies in."""
     code = F.regexp_extract(as_col(col), r"([^/]*)_category_details\.json\z", 1)
-    return F.when(as_col(col).rlike(r"_category_details\.json\z"), code)
+    return F.when(as_col(col).rlike(r"_category_details\.json\z"), code).otherwise(region_from_path(col))
 
 
 def utc_date(ts) -> Column:

@@ -583,7 +583,10 @@ def region_overlap(cleansed: DataFrame) -> DataFrame:
 
 
 def view_velocity(cleansed: DataFrame) -> DataFrame:
-    """Daily view growth of each video per region from successive observed days."""
+    """Daily view growth of each video per region from successive observed days.
+
+    A gain beyond 64 bits is NULL.
+    """
     per_day = charted(cleansed).groupBy("region", "video_id", "trending_date").agg(
         F.max(F.struct("file_modified_at", "views")).alias("_r"))
     order = Window.partitionBy("region", "video_id").orderBy("trending_date")
@@ -591,7 +594,7 @@ def view_velocity(cleansed: DataFrame) -> DataFrame:
                           F.lag("trending_date").over(order).alias("prev_date"),
                           F.lag("_r.views").over(order).alias("_prev_views"))
     days = F.datediff("trending_date", "prev_date").cast("int")
-    gain = (F.col("views") - F.col("_prev_views")).cast("bigint")
+    gain = F.try_subtract("views", "_prev_views")
     return prev.where(F.col("prev_date").isNotNull()).select(
         "region", "video_id", "trending_date", "prev_date", days.alias("days"), gain.alias("gain"),
         (gain / days).cast("double").alias("per_day"))

@@ -105,12 +105,14 @@ def raw_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_job(spark: SparkSession, raw: DataFrame, lake: Lake, region: str, day: str) -> DataFrame:
     """Rebuild one region and day of the cleansed table from raw rows.
 
-    Only that (region, trending_date) partition is replaced; every other partition
-    is left untouched. The raw scan is narrowed by the region folder in the path.
+    Only that (region, trending_date) partition is replaced, by nothing if the raw rows hold
+    none for it; every other partition is left untouched. The raw scan is narrowed by the region folder in the path.
     """
     rows = CL.cleanse_rows(raw.where(F.col("file_path").contains(f"region={region}")))
     rows = rows.where((F.col("region") == region) & (F.col("trending_date") == F.to_date(F.lit(day))))
     table = write_cleansed(rows, lake, mode="overwrite_partitions")
+    if rows.isEmpty():
+        _clear_partitions(spark, table, ["region", "trending_date"], [(region, day)])
     return read_cleansed(spark, table).where(
         (F.col("region") == region) & (F.col("trending_date") == F.to_date(F.lit(day))))
 
@@ -139,14 +141,15 @@ def load_categories_job(spark: SparkSession, docs: DataFrame, lake: Lake, mode:
     Documents count in (landed_at, doc_id) order. ``append`` keeps every
     document's rows; ``overwrite`` keeps only the last document's rows;
     ``overwrite_partitions`` replaces each region with its last document, which
-    empties a region whose last document held nothing. Invalid documents go to
-    the quarantine.
+    empties a region whose last document held nothing. ``reload`` replaces the table and
+    the quarantine by every document's rows. Invalid documents go to the quarantine.
     """
-    if mode not in W.WRITE_MODES:
-        raise ValueError(f"mode must be one of {W.WRITE_MODES}")
+    if mode not in (*W.WRITE_MODES, "reload"):
+        raise ValueError(f"mode must be one of {(*W.WRITE_MODES, 'reload')}")
     table = lake.table("categories")
     path = lake.path("categories")
-    W.write_partitioned_parquet(C.invalid_category_documents(docs), lake.path("quarantine/category_docs"), mode="append")
+    W.write_partitioned_parquet(C.invalid_category_documents(docs), lake.path("quarantine/category_docs"),
+                                mode="overwrite" if mode == "reload" else "append")
     parsed = C.parse_category_documents(docs)
     if mode == "overwrite":
         last = parsed.agg(F.max_by("doc_id", F.struct("landed_at", "doc_id")).alias("doc_id"))
@@ -157,7 +160,7 @@ def load_categories_job(spark: SparkSession, docs: DataFrame, lake: Lake, mode:
     else:
         batch = docs
     rows = C.flatten_categories(batch)
-    W.write_catalog_table(rows, table, path, mode=mode, partition_by=["region"])
+    W.write_catalog_table(rows, table, path, mode="overwrite" if mode == "reload" else mode, partition_by=["region"])
     if mode == "overwrite_partitions":
         _empty_regions_without_rows(spark, table, parsed.join(last, "doc_id", "left_semi"), rows)
     return table
@@ -170,14 +173,17 @@ def _empty_regions_without_rows(spark: SparkSession, table: str, last_docs: Data
     """
     empty = (last_docs.where(F.col("region").isNotNull()).select("region")
              .join(rows.select("region").distinct(), "region", "left_anti").collect())
-    if not empty:
-        return
-    data_cols = [f for f in spark.table(table).schema.fields if f.name != "region"]
+    _clear_partitions(spark, table, ["region"], [(row["region"],) for row in empty])
+
+
+def _clear_partitions(spark: SparkSession, table: str, keys: list[str], values: list[tuple[str, ...]]) -> None:
+    """Replace the given partitions of a catalog table by nothing."""
+    data_cols = [f for f in spark.table(table).schema.fields if f.name not in keys]
     view = f"_empty_{table.replace('.', '_')}"
     spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(view)
-    for row in empty:
-        code = row["region"].replace("'", "''")
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (region = '{code}') SELECT * FROM {view}")
+    for row in values:
+        part = ", ".join("{} = '{}'".format(key, value.replace("'", "''")) for key, value in zip(keys, row))
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({part}) SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
 
 
@@ -342,8 +348,8 @@ class PublishResult:
 def publish_job(spark: SparkSession, cleansed_table: str, categories_table: str, lake: Lake) -> PublishResult:
     """Join the catalog's cleansed rows to categories and publish the analytics table.
 
-    Region partitions present in the result are replaced, so a rerun over
-    unchanged input leaves the table unchanged. New columns are added to the
+    Region partitions present in the result are replaced and those of regions that left the
+    input are emptied, so the table equals the join of the whole input. New columns are added to the
     table schema; changed types are rejected. Reports rows left without a category.
     """
     videos = read_cleansed(spark, cleansed_table)
@@ -352,6 +358,7 @@ def publish_job(spark: SparkSession, cleansed_table: str, categories_table: str,
     table = lake.table("analytics")
     W.write_catalog_table(published.hint("rebalance", "region"), table, lake.path("analytics"),
                           mode="overwrite_partitions", partition_by=["region"])
+    _empty_regions_without_rows(spark, table, spark.table(table).select("region").distinct(), videos)
     unmatched = E.unmatched_rows(videos, cats).count()
     return PublishResult(table, unmatched)
 
@@ -445,8 +452,11 @@ class VideoStateStore:
         done = self.merged_files(version)
         if done is not None:
             cleansed_batch = cleansed_batch.join(done, "file_path", "left_anti")
+        # One folder per version: if the state is not committed, the next merge takes the same
+        # version and replaces this entry, so the files count as not merged.
         (cleansed_batch.select("file_path").distinct().withColumn("version", F.lit(version).cast("long"))
-         .write.mode("append").parquet(f"{self.root}/files"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(f"{self.root}/files"))
         self.state.merge(state_contribution(cleansed_batch), version)
         return version
 
@@ -488,7 +498,7 @@ def refresh(spark: SparkSession, pages: DataFrame, raw_rows: DataFrame, category
     raw = raw_rows.select(*RAW_ROW_COLUMNS).unionByName(from_pages)
     cleansed_table = write_cleansed(CL.cleanse_rows(raw), lake)
     quarantine_raw_rows(raw, lake)
-    categories_table = load_categories_job(spark, category_docs, lake, "append")
+    categories_table = load_categories_job(spark, category_docs, lake, "reload")
     result = publish_job(spark, cleansed_table, categories_table, lake)
     return V.daily_summary(read_analytics(spark, result.table))
 

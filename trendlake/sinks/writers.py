@@ -134,7 +134,9 @@ def write_catalog_table(df: DataFrame, table: str, path: str, mode: str = "appen
         return
     write_partitioned_parquet(df, path, partition_by, "overwrite_partitions")
     if not register_table(spark, table, path, partition_by):
-        raise RuntimeError(f"could not register {table} at {path}")
+        # Nothing was written and nothing was there: create the table without rows.
+        writer = df.limit(0).write.format("parquet").option("path", path).mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
     if partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
