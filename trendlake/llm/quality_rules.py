@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendlake.llm.text import words
+from trendlake.llm.text import stored, words
 from trendlake.operators.broadcast import checked_broadcast
 
 # Cutoffs tried for each rate, from lenient to strict.
@@ -113,6 +113,7 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
     cutoffs = (certified_cutoffs(good.withColumn("stratum", F.col(f"doc.{stratum}")), **options)
                .groupBy("stratum").pivot("statistic", list(CUTOFFS)).agg(F.first("cutoff"))
                .select("stratum", F.struct(*CUTOFFS).alias("cutoffs")))
+    cutoffs = stored(cutoffs, "cutoffs")
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = rates(measured(docs)).withColumn("base_failed", base)
     joined = counts.join(checked_broadcast(cutoffs), F.col(f"doc.{stratum}").eqNullSafe(F.col("stratum")), "left")
