@@ -101,22 +101,24 @@ def certified_cutoffs(good: DataFrame, limit: float = 0.02, risk: float = 0.05)
 
 def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words: int = 50,
            **options) -> DataFrame:
-    """``docs`` as the struct ``doc`` with its counts, base_failed and kept.
+    """``docs`` as the struct ``doc``, without the text, with its counts, base_failed and kept.
 
     ``labels`` (doc_id, quality) marks good texts with 1; repeated labels count once, by their
     smallest value. base_failed: fewer than ``min_words`` words, or more than half of them in
-    repeated windows. Texts that pass are kept unless a certified cutoff of their stratum rejects
-    them. Texts without a stratum form their own.
+    repeated windows. Texts that pass are kept unless a certified cutoff of of their stratum rejects
+    them. Texts without a stratum form their own. Texts are measured once, where they lie; only
+    the stored counts meet the labels.
+ Texts without a stratum form their own.
     """
     holdout = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    good = rates(measured(docs.join(holdout, "doc_id", "left_semi")))
+    counts = stored(rates(measured(docs)).withColumn("doc", F.col("doc").dropFields("text")), "counts")
+    good = counts.join(holdout, F.col("doc.doc_id") == holdout["doc_id"], "left_semi")
     cutoffs = (certified_cutoffs(good.withColumn("stratum", F.col(f"doc.{stratum}")), **options)
                .groupBy("stratum").pivot("statistic", list(CUTOFFS)).agg(F.first("cutoff"))
                .select("stratum", F.struct(*CUTOFFS).alias("cutoffs")))
     cutoffs = stored(cutoffs, "cutoffs")
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counts = rates(measured(docs)).withColumn("base_failed", base)
-    joined = counts.join(checked_broadcast(cutoffs), F.col(f"doc.{stratum}").eqNullSafe(F.col("stratum")), "left")
+    joined = counts.withColumn("base_failed", base).join(checked_broadcast(cutoffs), F.col(f"doc.{stratum}").eqNullSafe(F.col("stratum")), "left")
     rejected = F.lit(False)
     for name in CUTOFFS:
         rejected = rejected | F.coalesce(F.col(name) > F.col(f"cutoffs.{name}"), F.lit(False))
