@@ -53,11 +53,18 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def _examples(spark: SparkSession, folder: str, label: str, parts: int, part: int) -> DataFrame:
-    """Labelled documents outside the held-out part. Of repeated labels the larger counts."""
+def _examples(spark: SparkSession, folder: str, label: str, parts: int, part: int,
+              max_labels: int = 40_000) -> DataFrame:
+    """Labelled documents outside the held-out part. Of repeated labels the larger counts.
+
+    About ``max_labels`` labels, taken by a hash of the document id, are used. That bounds the
+    table sent to every task, so texts stay where they are.
+    """
     labels = (_table(spark, folder, "labels").where(~_held_out(parts, part)).groupBy("doc_id").agg(F.max(label).alias(label)))
+    share = max_labels / max(1, labels.count())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return docs.join(labels, "doc_id")
+    return docs.join(F.broadcast(labels.where(draw < share)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
