@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from trendlake.operators import pages as P
+from trendlake.sources.tables import chart_pages
 
 # A made-up chart response: one full item, one nearly empty, one with odd values.
 PAGE = {"items": [
@@ -191,6 +192,30 @@ def test_repeated_keys_take_the_last_value(spark):
     assert sorted(got) == [(0, "b"), (1, "c")]
 
 
+def test_repeated_keys_in_a_session_with_default_settings(spark, tmp_path):
+    # The same made-up response, read as a landing table by a session that rejects repeated keys.
+    body = '{"items": [{"id": "a", "id": "b"}]}'
+    pages_df(spark, [body]).write.parquet(str(tmp_path / "chart_pages.parquet"))
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    items = P.unnest_video_items(chart_pages(plain, str(tmp_path))).collect()
+    assert [r["video_id"] for r in items] == ["b"]
+
+
+def test_a_chart_without_usable_ids_still_counts(spark):
+    # Made-up charts of three days; the second names no video.
+    days = [dt.datetime(2024, 3, d, 12) for d in (1, 2, 3)]
+    rows = [(n, "landing/videos/region=US/page-1.json", day, day, json.dumps({"items": [{"id": video}]}))
+            for n, (day, video) in enumerate(zip(days, ["a", 7, "a"]))]
+    df = spark.createDataFrame(rows, "page_id long, path string, fetched_at timestamp, landed_at timestamp, body string")
+    churn = {r["chart_date"].day: (r["size"], r["entered"], r["retained"], r["exited"], r["jaccard"])
+             for r in P.chart_entries_and_exits(df).collect()}
+    assert churn == {1: (1, 1, 0, 0, None), 2: (0, 0, 0, 1, 0.0), 3: (1, 1, 0, 0, 0.0)}
+    moves = {r["chart_date"].day: (r["prev_date"] and r["prev_date"].day, r["prev_rank"])
+             for r in P.rank_movement(df).collect()}
+    assert moves == {1: (None, None), 3: (2, None)}
+
+
 def test_text_after_the_document_makes_the_page_invalid(spark):
     # Made-up bodies: two responses written back to back, stray text after one, a page
     # that closes an array of its own, and a whole response padded with white space.

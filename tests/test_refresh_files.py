@@ -3,6 +3,7 @@
 import json
 import os
 
+from trendlake.__main__ import main
 from trendlake.plans import jobs
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 from trendlake.sinks.writers import write_raw_videos
@@ -37,3 +38,9 @@ def test_refresh_from_files(spark, tmp_path):
     assert len(summary) == 2
     assert sum(r["rows"] for r in summary) == 2 and sum(r["total_views"] for r in summary) == 105
     assert {r["region"] for r in summary} == {"US"}
+    kept = []
+    for _ in range(2):
+        main(["refresh", "--landing", str(root), "--lake", str(tmp_path / "named"), "--database", "tl_test_named"])
+        kept.append([sorted(map(str, spark.table(f"tl_test_named.{name}").collect()))
+                     for name in ("cleansed_videos", "categories", "analytics")])
+    assert kept[0] == kept[1] and all(kept[0])

@@ -1,9 +1,10 @@
-"""Command line: run one query or job over a folder of landing tables.
+"""Command line: run one query or job over a folder of landing tables, or the daily refresh.
 
     python -m trendlake list
     python -m trendlake run popular_categories --tables /data/landing --show 20
     python -m trendlake run tag_frequency --tables /data/landing --out /data/reports/tags --param k=50
     python -m trendlake explain popular_categories --tables /data/landing
+    python -m trendlake refresh --landing /data/files --lake /data/lake
 """
 
 from __future__ import annotations
@@ -52,8 +53,18 @@ def main(argv: list[str] | None = None) -> None:
     explain.add_argument("--tables", required=True)
     explain.add_argument("--param", action="append", default=[])
     explain.add_argument("--master", default=None)
+    refresh = sub.add_parser("refresh", help="run the daily refresh over landed files into a lasting lake")
+    refresh.add_argument("--landing", required=True, help="folder holding videos/, raw/ and categories/")
+    refresh.add_argument("--lake", required=True, help="folder that keeps the tables; a rerun replaces them")
+    refresh.add_argument("--database", default="trendlake", help="catalog database of the tables")
+    refresh.add_argument("--show", type=int, default=20)
+    refresh.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "refresh":
+        lake = jobs.Lake(args.lake, args.database)
+        jobs.refresh_from_files(build_session(args.master), args.landing, lake).show(args.show, truncate=60)
+        return
     known = registry()
     if args.command == "list":
         for name, fn in sorted(known.items()):

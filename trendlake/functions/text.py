@@ -42,9 +42,13 @@ def title_terms(title) -> Column:
 
 
 def normalize_title(col) -> Column:
-    """Trim outer white space, collapse inner runs to one space, then lower-case."""
-    trimmed = F.regexp_replace(as_col(col), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    """Trim outer white space, collapse inner runs to one space, then lower-case.
+
+    White space is Unicode's: no-break and wide spaces count as well.
+    """
+    space = r"[\s\x0B\x{85}\p{Z}]+"
+    trimmed = F.regexp_replace(as_col(col), rf"^{space}|{space}\z", "")
+    return F.lower(F.regexp_replace(trimmed, space, " "))
 
 
 def csv_line(*cols) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendlake.functions import json as J
-from trendlake.operators.broadcast import checked_broadcast
+from trendlake.operators.broadcast import BROADCAST_MAX_IDS, checked_broadcast
 from trendlake.functions import region_from_path, sanitize_text, stamp_snapshot_date, utc_date
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 
@@ -178,7 +178,7 @@ def _drop_superseded(pages: DataFrame, keep: str) -> DataFrame:
     Re-landings are rare, so the superseded ids are broadcast after a size check
     and the pages (with their bodies) stay where they are.
     """
-    return pages.join(checked_broadcast(superseded_landings(pages, keep)), "page_id", "left_anti")
+    return pages.join(checked_broadcast(superseded_landings(pages, keep), BROADCAST_MAX_IDS), "page_id", "left_anti")
 
 
 def latest_landing_per_path(pages: DataFrame) -> DataFrame:
@@ -309,7 +309,7 @@ def page_quality_report(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataF
     functions, so items are never exploded and regrouped.
     """
     relanded = superseded_landings(pages, "first").withColumn("_relanded", F.lit(1))
-    parsed = parse_pages(pages).join(checked_broadcast(relanded), "page_id", "left")
+    parsed = parse_pages(pages).join(checked_broadcast(relanded, BROADCAST_MAX_IDS), "page_id", "left")
     failing = F.size(F.filter("items", lambda it: failing_reason(it).isNotNull()))
     valid = F.col("items").isNotNull()
     per_page = parsed.select(
@@ -392,7 +392,7 @@ def counter_regressions(pages: DataFrame) -> DataFrame:
     Observations are ordered by (fetched_at, page_id, position). They are grouped
     per video and UTC fetch day into a sorted array (a day holds at most the
     day's charts), the previous day's last observation is found with a window
-    over one row per video-day, and the arrays are walked with their positions.
+    over one row per video-day, and each observation is paired with the one before it.
     The pages are parsed once, and no task ever holds all observations of a
     video that is on every chart.
     """
@@ -401,11 +401,11 @@ def counter_regressions(pages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("fetched_at", "page_id", "position", "views"))).alias("_obs"))
     by_day = Window.partitionBy("video_id").orderBy("_day")
     days = days.withColumn("_prev_day_last", F.lag(F.element_at("_obs", -1)).over(by_day))
-    walked = days.select("video_id", "_prev_day_last", "_obs", F.posexplode("_obs").alias("_i", "o"))
-    prev = F.when(F.col("_i") == 0, F.col("_prev_day_last")).otherwise(F.element_at("_obs", F.col("_i")))
-    out = walked.select("video_id", F.col("o.page_id").alias("page_id"), F.col("o.position").alias("position"),
-                        F.col("o.fetched_at").alias("fetched_at"), F.col("o.views").alias("views"),
-                        prev.alias("_prev"))
+    # Each observation beside the one before it; the last one is left without a partner and drops out.
+    pairs = F.arrays_zip(F.col("_obs").alias("o"), F.concat(F.array("_prev_day_last"), "_obs").alias("prev"))
+    walked = days.select("video_id", F.explode(pairs).alias("pair"))
+    out = walked.select("video_id", "pair.o.page_id", "pair.o.position", "pair.o.fetched_at", "pair.o.views",
+                        F.col("pair.prev").alias("_prev"))
     return out.where(F.col("views") < F.col("_prev.views")).select(
         "video_id", "page_id", "position", "fetched_at", "views",
         F.col("_prev.fetched_at").alias("prev_fetched_at"), F.col("_prev.views").alias("prev_views"),
@@ -416,20 +416,21 @@ def daily_charts(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """Each region's chart per UTC date, as (region, chart_date, video_id, rank).
 
     The chart is the valid, non-empty page fetched last that day (ties: larger
-    page_id); a video's rank is 1 + its smallest position below ``chart_size``.
-    Items are exploded to a few small columns first, and the winning page is picked
-    by a window over one region-day, so item arrays are never shuffled.
+    page_id); a video's rank is 1 + its smallest position below ``chart_size``. A
+    chart without any usable id gives one row with a NULL video_id, so that it still
+    counts as the day's chart. Each page is reduced to its first ids and the day's
+    page is chosen by a partial aggregation, so one row per task and region-day is
+    shuffled.
     """
-    parsed = parse_pages(pages).where(F.col("region").isNotNull())
-    items = explode_items(parsed, "region", "fetched_at").select(
-        "region", utc_date("fetched_at").alias("chart_date"), "page_id", "fetched_at", "position",
-        video_id_of("item").alias("video_id"))
-    page = F.struct("fetched_at", "page_id")
-    winner = F.max(page).over(Window.partitionBy("region", "chart_date"))
-    items = items.withColumn("_winner", winner).where(page == F.col("_winner"))
-    return (items.where((F.col("position") < chart_size) & F.col("video_id").isNotNull())
-            .groupBy("region", "chart_date", "video_id")
-            .agg((F.min("position") + 1).cast("int").alias("rank")))
+    parsed = parse_pages(pages).where(F.col("region").isNotNull() & (F.col("n_items") > 0))
+    ids = F.transform(F.slice("items", 1, chart_size), video_id_of)
+    latest = (parsed.select("region", utc_date("fetched_at").alias("chart_date"), "fetched_at", "page_id", ids.alias("ids"))
+              .groupBy("region", "chart_date")
+              .agg(F.max_by("ids", F.struct("fetched_at", "page_id")).alias("ids")))
+    ranked = F.transform("ids", lambda video, i: F.struct(video.alias("video_id"), (i + 1).alias("rank")))
+    first = F.filter(ranked, lambda entry: F.array_position("ids", entry["video_id"]) == entry["rank"])
+    return (latest.select("region", "chart_date", F.explode_outer(first).alias("entry"))
+            .select("region", "chart_date", "entry.video_id", "entry.rank"))
 
 
 def _sequenced_charts(pages: DataFrame) -> DataFrame:
@@ -458,9 +459,10 @@ def rank_movement(pages: DataFrame) -> DataFrame:
     before = Window.partitionBy("region").orderBy("_seq").rangeBetween(Window.unboundedPreceding, -1)
     in_prev = F.col("_prev_seq") == F.col("_seq") - 1
     prev_rank = F.when(in_prev, F.col("_prev_rank")).cast("int")
-    return charts.select("region", "chart_date", "video_id", "rank",
-                         F.max("chart_date").over(before).alias("prev_date"), prev_rank.alias("prev_rank"),
-                         (prev_rank - F.col("rank")).cast("int").alias("movement"))
+    moves = charts.select("region", "chart_date", "video_id", "rank",
+                          F.max("chart_date").over(before).alias("prev_date"), prev_rank.alias("prev_rank"),
+                          (prev_rank - F.col("rank")).cast("int").alias("movement"))
+    return moves.where(F.col("video_id").isNotNull())
 
 
 def chart_position_volatility(pages: DataFrame) -> DataFrame:
@@ -498,8 +500,8 @@ def chart_entries_and_exits(pages: DataFrame) -> DataFrame:
     """Per region and chart day: videos entered, retained and exited versus the previous chart."""
     charts = _sequenced_charts(pages)
     per_day = charts.groupBy("region", "chart_date").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.count_if(F.col("_prev_seq") == F.col("_seq") - 1).alias("_kept"))
+        F.count("video_id").alias("size"),
+        F.count_if(F.col("video_id").isNotNull() & (F.col("_prev_seq") == F.col("_seq") - 1)).alias("_kept"))
     order = Window.partitionBy("region").orderBy("chart_date")
     per_day = per_day.select("*", F.lag("chart_date").over(order).alias("prev_date"),
                              F.lag("size").over(order).alias("_prev_size"))
@@ -510,5 +512,5 @@ def chart_entries_and_exits(pages: DataFrame) -> DataFrame:
         "region", "chart_date", F.col("size").cast("int").alias("size"), "prev_date",
         (F.col("size") - kept).cast("int").alias("entered"), kept.cast("int").alias("retained"),
         (prev_size - kept).cast("int").alias("exited"),
-        F.when(has_prev, kept / (F.col("size") + prev_size - kept)).cast("double").alias("jaccard"),
+        F.when(has_prev, F.try_divide(kept, F.col("size") + prev_size - kept)).cast("double").alias("jaccard"),
     )

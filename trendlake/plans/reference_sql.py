@@ -171,7 +171,7 @@ SELECT video_id, file_path, reasons, description IS NULL AS truncated FROM check
 CHANNEL_TITLE_VARIANTS_SQL = """
 WITH t AS (
   SELECT channelTitle, COUNT(*) AS rows,
-         lower(regexp_replace(regexp_replace(channelTitle, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS norm
+         lower(trim(regexp_replace(channelTitle, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g'))) AS norm
   FROM trending_rows WHERE channelTitle IS NOT NULL AND channelTitle <> '' GROUP BY channelTitle)
 SELECT norm, list_sort(list(channelTitle)) AS variants, SUM(rows) AS rows
 FROM t GROUP BY norm HAVING COUNT(*) >= 2"""
@@ -608,7 +608,7 @@ _CHARTS = _with(PAGE_ITEMS_CTE) + f"""
     FROM winners w JOIN checked_items i ON i.page_id = w.page_id
     WHERE i.position < 50 AND i.video_id IS NOT NULL GROUP BY ALL),
   dates AS (SELECT region, chart_date, lag(chart_date) OVER (PARTITION BY region ORDER BY chart_date) AS prev_date
-            FROM (SELECT DISTINCT region, chart_date FROM charts))
+            FROM winners)
 """
 
 RANK_MOVEMENT_SQL = _CHARTS + """
@@ -635,16 +635,17 @@ SELECT region, video_id, CAST(n AS INTEGER) AS days_on_chart, best_rank, worst_r
 FROM m"""
 
 CHART_ENTRIES_AND_EXITS_SQL = _CHARTS + """
-, sizes AS (SELECT region, chart_date, COUNT(*) AS size FROM charts GROUP BY ALL),
-  kept AS (SELECT c.region, c.chart_date, COUNT(p.video_id) AS retained
-           FROM charts c JOIN dates d USING (region, chart_date)
-           LEFT JOIN charts p ON p.region = c.region AND p.chart_date = d.prev_date AND p.video_id = c.video_id
+, sizes AS (SELECT d.region, d.chart_date, COUNT(c.video_id) AS size
+            FROM dates d LEFT JOIN charts c ON c.region = d.region AND c.chart_date = d.chart_date GROUP BY ALL),
+  kept AS (SELECT d.region, d.chart_date, COUNT(p.video_id) AS retained
+           FROM dates d LEFT JOIN charts c ON c.region = d.region AND c.chart_date = d.chart_date
+           LEFT JOIN charts p ON p.region = d.region AND p.chart_date = d.prev_date AND p.video_id = c.video_id
            GROUP BY ALL)
 SELECT d.region, d.chart_date, CAST(s.size AS INTEGER) AS size, d.prev_date,
        CAST(s.size - CASE WHEN d.prev_date IS NULL THEN 0 ELSE k.retained END AS INTEGER) AS entered,
        CAST(CASE WHEN d.prev_date IS NULL THEN 0 ELSE k.retained END AS INTEGER) AS retained,
        CAST(CASE WHEN d.prev_date IS NULL THEN 0 ELSE ps.size - k.retained END AS INTEGER) AS exited,
-       CASE WHEN d.prev_date IS NOT NULL THEN k.retained / (s.size + ps.size - k.retained) END AS jaccard
+       CASE WHEN d.prev_date IS NOT NULL THEN k.retained / nullif(s.size + ps.size - k.retained, 0) END AS jaccard
 FROM dates d JOIN sizes s USING (region, chart_date) JOIN kept k USING (region, chart_date)
 LEFT JOIN sizes ps ON ps.region = d.region AND ps.chart_date = d.prev_date"""
 

@@ -40,6 +40,14 @@ def build_session(master: str | None = None, app_name: str = "trendlake",
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session read JSON objects that repeat a key by its last value.
+
+    Readers of landed JSON call it, so results do not depend on how the session was made.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlake.schemas import RAW_CSV_SCHEMA
+from trendlake.session import accept_repeated_keys
 
 # CSV options matching the raw chart writer: header row, '"' quoting and escaping,
 # records split only at '\n' (a '\r' inside a value survives), spaces kept. The
@@ -37,6 +38,7 @@ def read_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     The body is kept as text and parsed by the operators, so a cut-off file is
     quarantined instead of failing the read.
     """
+    accept_repeated_keys(spark)
     df = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     file_path = F.col("_metadata.file_path")
     landed = F.col("_metadata.file_modification_time")

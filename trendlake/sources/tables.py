@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.schemas import RAW_ROW_COLUMNS
+from trendlake.session import accept_repeated_keys
 
 CHART_PAGE_COLUMNS = ["page_id", "path", "fetched_at", "landed_at", "body"]
 CATEGORY_DOC_COLUMNS = ["doc_id", "path", "landed_at", "body"]
@@ -21,6 +22,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    accept_repeated_keys(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
 
