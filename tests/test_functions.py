@@ -102,7 +102,7 @@ def test_title_terms(spark):
 def test_normalize_title(spark):
     got = one_col(spark, ["  Lumen  Ferry Live ", "lumen ferry live", "LUMEN\tFERRY LIVE",
                           "　Lumen Ferry  Live "], normalize_title)
-    assert got == ["lumen ferry live"] * 3
+    assert got == ["lumen ferry live"] * 4
 
 
 def test_csv_line(spark):
