@@ -129,3 +129,14 @@ def test_enrich_never_adds_rows(spark):
         assert sorted(r["video_id"] for r in left) == sorted(f"v{n}" for n in range(len(video_rows)))
 
     check()
+
+
+def test_title_drift_compares_consecutive_documents(spark):
+    def listing(**titles):
+        return json.dumps({"items": [{"id": key[1:], "snippet": {"title": title}} for key, title in titles.items()]})
+
+    docs = docs_df(spark, [("US", listing(c10="Music", c20="Games")), ("US", "{}"), ("CA", listing(c10="Musik")),
+                           ("US", listing(c10="music")), ("US", listing(c10="music", c20="Play"))])
+    rows = C.category_title_drift(C.flatten_categories(docs)).collect()
+    assert [tuple(r) for r in rows] == [
+        ("US", 10, 4, T0 + dt.timedelta(days=3), T0, "Music", "music")]

@@ -45,3 +45,16 @@ def test_documents_round_trip(spark, tmp_path):
     write_category_documents(spark.createDataFrame([("US", pretty), ("GB", "{}")], "region string, body string"), path)
     docs = {r["path"].split("region=")[1].split("/")[0]: r["body"] for r in read_landed_documents(spark, path).collect()}
     assert {k: v.rstrip("\n") for k, v in docs.items()} == {"US": pretty, "GB": "{}"}
+
+
+def test_compact_documents_are_indented_and_broken_ones_kept(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    # Made-up documents: Unicode, a null, half a character, and a cut-off text.
+    bodies = {"US": '{"items":[{"id":"1","snippet":{"title":"Músicas ☂","x":null}}]}', "CA": '{"a":"\\ud83d"}',
+              "GB": '{"items": ['}
+    write_category_documents(spark.createDataFrame(list(bodies.items()), "region string, body string"), path)
+    docs = {r["path"].split("region=")[1].split("/")[0]: r["body"].rstrip("\n")
+            for r in read_landed_documents(spark, path).collect()}
+    assert docs["US"] == json.dumps(json.loads(bodies["US"]), indent=2, ensure_ascii=False)
+    assert json.loads(docs["CA"]) == json.loads(bodies["CA"])
+    assert docs["GB"] == bodies["GB"]

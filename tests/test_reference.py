@@ -29,6 +29,9 @@ CASES = {
     "cross_region_videos": (queries.cross_region_videos, R.CROSS_REGION_VIDEOS_SQL),
     "first_region_to_trend": (queries.first_region_to_trend, R.FIRST_REGION_TO_TREND_SQL),
     "region_overlap": (queries.region_overlap, R.REGION_OVERLAP_SQL),
+    "regional_lag_matrix": (queries.regional_lag_matrix, R.REGIONAL_LAG_MATRIX_SQL),
+    "category_title_drift": (queries.category_title_drift, R.CATEGORY_TITLE_DRIFT_SQL),
+    "rebuild_categories_from_files": (jobs.rebuild_categories_from_files, R.REBUILT_CATEGORIES_SQL),
     "rising_tags": (queries.rising_tags, R.RISING_TAGS_SQL),
     "view_velocity": (queries.view_velocity, R.VIEW_VELOCITY_SQL),
     "enrich_videos": (queries.enrich_videos, R.ENRICH_VIDEOS_SQL),

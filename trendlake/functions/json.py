@@ -8,6 +8,8 @@ JSON type of a value can be tested.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, functions as F
 
 from trendlake.functions.text import as_col
@@ -34,6 +36,27 @@ def parse_document(col) -> Column:
     return F.when(whole, F.try_parse_json(text))
 
 
+def _indent(body: str | None) -> str | None:
+    try:
+        value = json.loads(body or "")
+        text = json.dumps(value, indent=2, ensure_ascii=False)
+        text.encode()
+        return text
+    except UnicodeEncodeError:  # half a character, written as an escape
+        return json.dumps(value, indent=2)
+    except (ValueError, RecursionError):
+        return body
+
+
+def indented(col) -> Column:
+    """JSON text laid out with two spaces a level; text that is not valid JSON stays as it is.
+
+    Spark's own pretty printing keeps variants on one line, so this runs in Python. It is
+    meant for the few category documents, not for chart pages.
+    """
+    return F.udf(_indent, "string", useArrow=False)(as_col(col))
+
+
 def json_type(v) -> Column:
     """Upper-case JSON type name of a variant ('OBJECT<...>', 'STRING', 'VOID' for null)."""
     return F.schema_of_variant(as_col(v))

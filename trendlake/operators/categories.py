@@ -130,6 +130,23 @@ def first_titles(categories: DataFrame) -> DataFrame:
             .agg(F.min_by("snippet_title", "item_index").alias("title")))
 
 
+def category_title_drift(categories: DataFrame) -> DataFrame:
+    """Titles that differ from those in the region's previous document, with both landing times.
+
+    Documents without category ids are skipped. An id missing from either document gives no
+    row, and documents whose region is unknown form a group of their own.
+    """
+    by_document = Window.partitionBy("region").orderBy("landed_at", "doc_id")
+    numbered = first_titles(categories).withColumn("seq", F.dense_rank().over(by_document))
+    by_id = Window.partitionBy("region", "categoryid").orderBy("seq")
+    before = F.lag(F.struct("seq", "landed_at", "title")).over(by_id)
+    return (numbered.withColumn("before", before)
+            .where((F.col("before.seq") == F.col("seq") - 1) & ~F.col("before.title").eqNullSafe(F.col("title")))
+            .select("region", "categoryid", "doc_id", F.col("landed_at").alias("changed_at"),
+                    F.col("before.landed_at").alias("previous_landed_at"),
+                    F.col("before.title").alias("old_title"), F.col("title").alias("new_title")))
+
+
 def _versions(titles: DataFrame) -> DataFrame:
     """Versions from per-document titles; ``carried_from`` (if set) is a run's original start."""
     docs = titles.select("region", "doc_id", "landed_at").distinct()

@@ -555,6 +555,27 @@ def first_region_to_trend(cross: DataFrame) -> DataFrame:
                       ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median_lead_days"), "max_lead_days")
 
 
+def regional_lag_matrix(cleansed: DataFrame) -> DataFrame:
+    """Median days between the first chart dates of shared videos, for every ordered region pair.
+
+    A video makes one pair per two regions that charted it, so pairs are bounded by the number
+    of regions. The median keeps a count per lag, which is combined before the shuffle.
+    """
+    first = presence(cleansed).groupBy("region", "video_id").agg(F.min("trending_date").alias("d"))
+    seen = first.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("region", "d"))).alias("rs"))
+    pairs = seen.where(F.size("rs") > 1).select(F.explode(F.expr(
+        "flatten(transform(sequence(1, size(rs) - 1), "
+        "i -> transform(slice(rs, i + 1, size(rs) - i), b -> named_struct('a', rs[i - 1], 'b', b))))"
+    )).alias("p"))
+    lags = pairs.groupBy(F.col("p.a.region").alias("a"), F.col("p.b.region").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.median(F.datediff("p.b.d", "p.a.d")).alias("lag"))
+    both = F.array(
+        F.struct(F.col("a").alias("from_region"), F.col("b").alias("to_region"), "shared", F.col("lag").alias("median_lag_days")),
+        F.struct(F.col("b").alias("from_region"), F.col("a").alias("to_region"), "shared",
+                 (F.lit(0.0) - F.col("lag")).alias("median_lag_days")))
+    return lags.select(F.inline(both))
+
+
 def region_overlap(cleansed: DataFrame) -> DataFrame:
     """Shared videos and Jaccard overlap for every pair of regions that share one.
 

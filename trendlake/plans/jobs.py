@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from trendlake.functions import tag_list
+from trendlake.functions import region_from_category_path, tag_list
 from trendlake.operators import categories as C
 from trendlake.operators import cleanse as CL
 from trendlake.operators import enrich as E
@@ -206,8 +206,8 @@ def load_category_table(spark: SparkSession, base_dir: str, mode: str = "overwri
 def ingest_category_documents_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """Write each region's current category document as one JSON file per region folder.
 
-    The document is written as received, a failed fetch ('{}') included; only the
-    regions present are replaced.
+    Valid documents are indented, others are written as received, a failed fetch ('{}')
+    included; only the regions present are replaced.
     """
     current = C.current_documents(docs)
     bodies = docs.join(current.select("doc_id", "region"), "doc_id").select("region", "body")
@@ -221,6 +221,21 @@ def ingest_category_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_category_documents_job(inputs.category_docs(spark, base_dir), lake.path("raw/categories"))
 
 
+def rebuild_categories_job(spark: SparkSession, docs: DataFrame, lake: Lake) -> str:
+    """Store each region's current category document, then rebuild the category table from the
+    stored files alone. Documents whose path names no region are left out. Returns the table's name."""
+    stored = lake.path("raw/categories")
+    ingest_category_documents_job(docs.where(region_from_category_path("path") != ""), stored)
+    return load_categories_job(spark, read_category_documents(spark, stored), lake, "reload")
+
+
+def rebuild_categories_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category table as the stored category files give it."""
+    lake = scratch_lake(spark, "category-files")
+    table = rebuild_categories_job(spark, inputs.category_docs(spark, base_dir), lake)
+    return read_categories(spark, table).drop("doc_id", "landed_at")
+
+
 class CategoryHistoryStore:
     """The category title history as a catalog table, merged document batch by batch.
 

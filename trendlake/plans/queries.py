@@ -134,6 +134,16 @@ def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.region_overlap(inputs.cleansed(spark, base_dir))
 
 
+def regional_lag_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days later each region charts the videos it shares with another, as a median."""
+    return V.regional_lag_matrix(inputs.cleansed(spark, base_dir))
+
+
+def category_title_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category titles that changed between a region's consecutive category documents."""
+    return C.category_title_drift(inputs.categories(spark, base_dir))
+
+
 def view_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily view growth of each video per region."""
     return V.view_velocity(inputs.cleansed(spark, base_dir))

@@ -308,6 +308,11 @@ SELECT region_a, region_b, shared, CAST(sa.n + sb.n - shared AS BIGINT) AS union
        shared / (sa.n + sb.n - shared) AS jaccard
 FROM sh JOIN sz sa ON sa.region = region_a JOIN sz sb ON sb.region = region_b"""
 
+REGIONAL_LAG_MATRIX_SQL = WITH_PRESENCE + """
+, f AS (SELECT region, video_id, MIN(trending_date) AS d FROM presence GROUP BY region, video_id)
+SELECT a.region AS from_region, b.region AS to_region, COUNT(*) AS shared, median(b.d - a.d) AS median_lag_days
+FROM f a JOIN f b ON a.video_id = b.video_id AND a.region <> b.region GROUP BY a.region, b.region"""
+
 VIEW_VELOCITY_SQL = WITH_CLEANSED + """
 , d AS (SELECT region, video_id, trending_date, views FROM (
           SELECT *, row_number() OVER (PARTITION BY region, video_id, trending_date
@@ -427,6 +432,21 @@ SELECT s.region, l.categoryid, COUNT(DISTINCT s.video_id) AS videos, COUNT(*) AS
        AVG(s.days) AS avg_days, CAST(MAX(s.days) AS INTEGER) AS max_days
 FROM s JOIN latest l ON l.region = s.region AND l.video_id = s.video_id GROUP BY s.region, l.categoryid"""
 
+CATEGORY_TITLE_DRIFT_SQL = _with(CATEGORIES_CTE) + """
+, ft AS (SELECT region, doc_id, landed_at, categoryid, arg_min_null(snippet_title, item_index) AS title
+         FROM categories WHERE categoryid IS NOT NULL GROUP BY ALL),
+  docs AS (SELECT region, doc_id, landed_at, lag(doc_id) OVER w AS before_id
+           FROM (SELECT DISTINCT region, doc_id, landed_at FROM ft)
+           WINDOW w AS (PARTITION BY region ORDER BY landed_at, doc_id))
+SELECT n.region, n.categoryid, n.doc_id, n.landed_at AS changed_at, o.landed_at AS previous_landed_at,
+       o.title AS old_title, n.title AS new_title
+FROM ft n JOIN docs USING (doc_id) JOIN ft o ON o.doc_id = docs.before_id AND o.categoryid = n.categoryid
+WHERE o.title IS DISTINCT FROM n.title"""
+
+REBUILT_CATEGORIES_SQL = _with(CATEGORIES_CTE) + """
+, kept AS (SELECT arg_max(doc_id, (landed_at, doc_id)) AS doc_id FROM cat_docs WHERE region <> '' GROUP BY region)
+SELECT categories.* FROM categories JOIN kept USING (doc_id)"""
+
 CATEGORY_HISTORY_SQL = _with(CATEGORIES_CTE) + """
 , ft AS (SELECT region, doc_id, landed_at, categoryid, arg_min_null(snippet_title, item_index) AS title
          FROM categories WHERE categoryid IS NOT NULL GROUP BY ALL),

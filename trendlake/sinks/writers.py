@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from trendlake.functions.json import indented
+
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
 
@@ -29,11 +31,11 @@ def write_raw_videos(df: DataFrame, path: str, partition_by: str = "region") ->
 
 
 def write_category_documents(df: DataFrame, path: str, text_col: str = "body", partition_by: str = "region") -> None:
-    """One JSON document per region folder, written as received, replacing only the regions present.
+    """One indented JSON document per region folder, replacing only the regions present.
 
-    ``df`` holds one row per region; a failed fetch ('{}') is written as it is.
+    ``df`` holds one row per region; a failed fetch ('{}') and broken JSON are written as received.
     """
-    (df.select(text_col, partition_by).repartition(partition_by)
+    (df.select(indented(text_col).alias(text_col), partition_by).repartition(partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).text(path))
 
