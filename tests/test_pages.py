@@ -111,6 +111,21 @@ def test_late_arrivals_brute_force(spark):
     assert got == expected
 
 
+def test_late_arrivals_in_a_burst(spark):
+    # A made-up outage: pages fetched over a day land together, among prompt, tied and inverted ones.
+    import random
+    draw = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    minutes = [(draw.randrange(1440), 1500 + draw.randrange(5)) for _ in range(150)]
+    minutes += [(m, m + draw.randrange(-90, 120)) for m in (draw.randrange(3000) for _ in range(150))]
+    rows = [(i, f"landing/videos/region=US/p{i}", base + dt.timedelta(minutes=f), base + dt.timedelta(minutes=landed))
+            for i, (f, landed) in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "page_id long, path string, fetched_at timestamp, landed_at timestamp")
+    got = {r["page_id"]: r["newer_before"] for r in P.late_arrivals(df, 3600).collect()}
+    assert got == {i: sum(f2 > f and l2 < landed for f2, l2 in minutes)
+                   for i, (f, landed) in enumerate(minutes) if landed - f > 60}
+
+
 def test_quality_report_classifies_pages(spark):
     bodies = ['{"error": {"code": 403}}', '{"items": []}', '{"kind": "x"}', '{"items": "x"}', "cut {",
               json.dumps({"items": [{"id": str(i)} for i in range(52)]})]

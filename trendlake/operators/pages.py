@@ -330,45 +330,57 @@ def page_quality_report(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataF
         F.count(F.lit(1)).alias("pages"), *[F.sum(c).cast("bigint").alias(c) for c in counters])
 
 
+# Above every time Spark can hold, in microseconds, counted from an origin before them all.
+_TIME_BITS, _TIME_ORIGIN = 59, 1 << 56
+
+
 def late_arrivals(pages: DataFrame, threshold_seconds: int = 3600, bucket_seconds: int = 3600) -> DataFrame:
     """Pages that landed more than ``threshold_seconds`` after their fetch.
 
-    ``newer_before`` counts pages fetched later that landed earlier. That is a
-    range join, done as equi-joins on time buckets instead of pairing every page
-    with every other. A counted page either was fetched inside the late page's own
-    fetch-to-landing window (joined on the buckets of that window), or it landed
-    before it was fetched and its inverted interval spans the late page's landing
-    (joined on the bucket of that landing). The exact condition is applied after
-    each join and the two candidate sets are disjoint.
+    ``newer_before`` counts pages fetched later that landed earlier, without pairing pages. It is
+    the number of pages that landed earlier, less those fetched no later, plus those fetched no
+    later that landed no earlier. The last group took at least as long to land, so it holds late
+    pages only. To count it, time is halved again and again: each late page is listed under the
+    stretches that hold its fetch, and asks those that together make up the time until then.
     """
-    micros = F.unix_micros
-    bucket_us = bucket_seconds * 1_000_000
-
-    def bucket(c):
-        return F.floor(micros(c) / bucket_us)
-
-    delay = F.floor((micros("landed_at") - micros("fetched_at")) / 1_000_000).cast("bigint")
-    late = pages.select("page_id", "path", "fetched_at", "landed_at", delay.alias("delay_seconds")) \
-        .where((micros("landed_at") - micros("fetched_at")) > threshold_seconds * 1_000_000)
-    others = pages.select(F.col("page_id").alias("_o_page"), F.col("fetched_at").alias("_o_fetched"),
-                          F.col("landed_at").alias("_o_landed"))
-    newer = (F.col("_o_fetched") > F.col("fetched_at")) & (F.col("_o_landed") < F.col("landed_at"))
-
-    late_window = late.select("page_id", "fetched_at", "landed_at",
-                              F.explode(F.sequence(bucket("fetched_at"), bucket("landed_at"))).alias("_bucket"))
-    in_window = late_window.join(others.withColumn("_bucket", bucket("_o_fetched")), "_bucket") \
-        .where(newer & (F.col("_o_fetched") <= F.col("landed_at")))
-
-    inverted = others.where(F.col("_o_landed") < F.col("_o_fetched")).select(
-        "*", F.explode(F.sequence(bucket("_o_landed"), bucket("_o_fetched"))).alias("_bucket"))
-    spanning = late.select("page_id", "fetched_at", "landed_at", bucket("landed_at").alias("_bucket")) \
-        .join(inverted, "_bucket").where(newer & (F.col("_o_fetched") > F.col("landed_at")))
-
-    pairs = in_window.select("page_id", "_o_page").unionByName(spanning.select("page_id", "_o_page"))
-    counts = pairs.groupBy("page_id").agg(F.count(F.lit(1)).alias("newer_before"))
-    return (late.join(counts, "page_id", "left")
+    fetched, landed = F.unix_micros("fetched_at"), F.unix_micros("landed_at")
+    rows = pages.select("page_id", "path", "fetched_at", "landed_at", fetched.alias("f"), landed.alias("l"),
+                        F.floor((landed - fetched) / 1_000_000).cast("bigint").alias("delay_seconds"),
+                        (landed - fetched > threshold_seconds * 1_000_000).alias("late"))
+
+    def point(level: str, stretch: str, at: str, counted: int, sign: int) -> str:
+        return (f"named_struct('level', int({level}), 'stretch', bigint({stretch}), 'at', {at}, "
+                f"'counted', {counted}, 'sign', {sign})")
+
+    def levels(time: str, bit: int) -> str:
+        return f"filter(sequence(0, {_TIME_BITS - 1}), k -> (shiftright({time}, k) & 1) = {bit})"
+
+    since, until = f"(f + {_TIME_ORIGIN})", f"(f + {_TIME_ORIGIN + 1})"
+    every = f"array({point('-1', '0', 'l', 1, 0)}, {point('-2', '0', 'f', 1, 0)})"
+    of_late = (f"concat(array({point('-1', '0', 'l - 1', 0, 1)}, {point('-2', '0', 'f', 0, -1)}), "
+               f"transform({levels(since, 0)}, k -> {point('k', f'shiftright({since}, k)', '-l', 1, 0)}), "
+               f"transform({levels(until, 1)}, k -> {point('k', f'shiftright({until}, k) - 1', '-l', 0, 1)}))")
+    points = rows.select("page_id", F.expr(f"inline(if(late, concat({every}, {of_late}), {every}))"))
+    counts = (_counted_up_to(points, ["level", "stretch"], bucket_seconds * 1_000_000)
+              .groupBy("page_id").agg(F.sum(F.col("sign") * F.col("n")).alias("newer_before")))
+    return (rows.where("late").join(counts, "page_id")
             .select("page_id", region_from_path("path").alias("region"), "fetched_at", "landed_at",
-                    "delay_seconds", F.coalesce("newer_before", F.lit(0)).cast("bigint").alias("newer_before")))
+                    "delay_seconds", "newer_before"))
+
+
+def _counted_up_to(points: DataFrame, keys: list[str], bucket: int) -> DataFrame:
+    """Points with a ``sign``, each with ``n``: the counted points of its keys at or before its ``at``.
+
+    Whole buckets before a point's own are summed from one row per bucket, so no task sorts
+    more than the points of one bucket.
+    """
+    points = points.withColumn("bucket", F.expr(f"at div {bucket}"))
+    inside = Window.partitionBy(*keys, "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (points.groupBy(*keys, "bucket").agg(F.sum("counted").alias("total"))
+              .select(*keys, "bucket", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("earlier")))
+    return (points.withColumn("inside", F.sum("counted").over(inside)).where("sign <> 0")
+            .join(totals, [*keys, "bucket"]).withColumn("n", F.col("inside") + F.col("earlier")))
 
 
 def view_observations(pages: DataFrame) -> DataFrame:
