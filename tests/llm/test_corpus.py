@@ -12,7 +12,7 @@ import re
 import numpy as np
 import pytest
 
-from trendlake.llm import (decontamination, jaccard_join, licenses, mixing, quality_rules, rule_ensemble, secrets,
+from trendlake.llm import (decontamination, jaccard_join, licenses, mixing, quality_rules, queries, rule_ensemble, secrets,
                            token_counts, toxicity, warc)
 from trendlake.session import run_dir
 from pyspark.sql import functions as F
@@ -200,6 +200,13 @@ def test_archive_round_trip(spark):
         assert found[page_id].request.record_id and found[page_id].metadata.record_id
 
 
+def test_archived_pages_name_request_and_metadata(spark, tmp_path):
+    rows = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).select("page_id", "requested_uri", "described_page_id")
+    assert by_row(found) == [(1, "http://a/", 1), (2, "http://b/", 2), (3, None, 3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(f"{prose(40)} {'vile' if i % 5 == 0 else 'mild'}word {prose(20)}", int(i % 5 == 0)) for i in range(600)]
     table = spark.createDataFrame(rows + [(None, None)], "text string, toxic int")

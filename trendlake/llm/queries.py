@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlake.llm import (decontamination, jaccard_join, licenses, mixing, quality_rules, rule_ensemble, secrets, token_counts,
                            toxicity, warc)
+from trendlake.llm.text import stored
 from trendlake.session import run_dir
 
 
@@ -37,15 +38,22 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC, read the archive back and describe each capture."""
+    """Archive all pages as WARC, read the archive back and describe each capture.
+
+    Of the request and metadata records beside a page, the result names the address asked for
+    and the page described, so a missing or misplaced one shows.
+    """
     pages = _table(spark, folder, "pages")
     path = run_dir(spark, "warc")
     warc.write_archive(pages, path)
-    found = warc.captures(warc.read_records(spark, path, with_payload=False))
+    # Captures are joined from two reads of the records; the archive is parsed only once.
+    found = warc.captures(stored(warc.read_records(spark, path, with_payload=False), "records"))
     id_type = pages.schema["page_id"].dataType
     return found.select(F.col("response.fields")["X-Page-Id"].cast(id_type).alias("page_id"),
                         "response.payload_bytes", "response.payload_digest", "response.record_type",
-                        F.col("response.refers_to").cast(id_type).alias("refers_to"))
+                        F.col("response.refers_to").cast(id_type).alias("refers_to"),
+                        F.col("request.target_uri").alias("requested_uri"),
+                        F.col("metadata.fields")["X-Page-Id"].cast(id_type).alias("described_page_id"))
 
 
 def _held_out(parts: int, part: int) -> Column:
