@@ -67,16 +67,19 @@ def test_near_duplicates_match_all_pairs(docs):
         words = split(text.translate(LOWER))
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     group = list(range(len(rows)))
+    n_links = [0] * len(rows)
     for a in range(len(rows)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
                 group = [group[b] if g == group[a] else g for g in group]
+                n_links[a] += 1
+                n_links[b] += 1
     smallest = {}
     for (doc_id, _), g in zip(rows, group):
         if doc_id is not None:
             smallest[g] = min(doc_id, smallest.get(g, doc_id))
-    expected = [(doc_id, len(s), smallest.get(g)) for (doc_id, _), s, g in zip(rows, sets, group)]
+    expected = [(doc_id, len(s), smallest.get(g), n) for (doc_id, _), s, g, n in zip(rows, sets, group, n_links)]
     assert by_row(jaccard_join.near_duplicates(docs)) == sorted(expected, key=str)
     # Groups too large for one task are searched piece by piece, with the same result.
     assert by_row(jaccard_join.near_duplicates(docs, part_postings=500, group_shingles=100)) == sorted(expected, key=str)

@@ -9,14 +9,14 @@ allows most documents to be left out before any are compared:
    that a partner cannot miss altogether) into inverted lists. The smallest set of a list is
    its centre. Sets with too few shingles in lists of two or more cannot have a partner.
 3. Any two partners are in a common list, so they meet at its centre. Around each centre a
-   T-occurrence search (DivideSkip) finds them: short inverted lists are merged and
-   counted, long ones are only probed for the sets still possible.
+   T-occurrence search finds them: inverted lists are merged and counted. Every pair is
+   compared at one of its common centres, which also counts the links of each document.
 4. The links found are joined into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,69 +128,105 @@ def list_centres(table: pa.Table) -> pa.Table:
                      "shared": np.diff(np.append(first, len(pairs)))})
 
 
-def search_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Ties every set that has a partner to the smallest id of its component among the given sets.
+def inverted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inverted lists of ``sets``: the list of every member, set by set, where each list starts, and all lists.
+
+    A list holds the positions of its sets in ascending order.
+    """
+    members = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    order = np.argsort(members, kind="stable")
+    ranked = members[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
+    place = np.empty(len(members), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return place, np.flatnonzero(new), owner[order]
 
-    ``ids`` are in ascending order.
 
-    DivideSkip: a partner shares at least T shingles with a set, so T - 1 of the set's longest
-    inverted lists can be left out of the merge; whoever is missing from all the others is no
-    partner. The sets counted there are probed for the rest by binary search. Sets already
-    joined to the one searched for need no further look.
+def partners(sets: list[np.ndarray], skipped: Callable[[int], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Every set that has partners among those before it, with their positions.
+
+    ``skipped`` gives the positions that are not compared with a set.
     """
     sizes = np.array([len(found) for found in sets])
-    shingle = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(shingle, kind="stable")
-    keys, starts, lengths = np.unique(shingle[order], return_index=True, return_counts=True)
-    members = owner[order]
-    root = np.arange(len(sets))
-
-    def linked(a: int, b: int) -> bool:
-        small, large = (sets[a], sets[b]) if sizes[a] <= sizes[b] else (sets[b], sets[a])
-        place = np.minimum(np.searchsorted(large, small), len(large) - 1)
-        both = int((large[place] == small).sum())
-        return 100 * both >= 75 * (int(sizes[a]) + int(sizes[b]) - both)
-
-    def join(a: int, b: int) -> None:
-        root[root == max(root[a], root[b])] = min(root[a], root[b])
-
-    for query in range(1, len(sets)):
-        lists = np.searchsorted(keys, sets[query])
-        by_length = lists[np.argsort(lengths[lists], kind="stable")]
-        need = required(int(sizes[query]))
-        short = by_length[:len(by_length) - need + 1]
-        short = short[lengths[short] > 1]
-        if not len(short):
+    ends = np.cumsum(sizes)
+    place, starts, owners = inverted(sets)
+    filled = np.zeros(len(starts), np.int64)
+
+    def merged(lists: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+        if not len(lists):
+            return np.zeros(size, np.int64)
+        return np.bincount(np.concatenate([owners[at:at + n] for at, n in zip(starts[lists].tolist(), lengths.tolist())]),
+                           minlength=size)
+
+    for query, size in enumerate(sizes.tolist()):
+        lists = place[ends[query] - size:ends[query]]
+        lengths = filled[lists]
+        filled[lists] += 1
+        lists, lengths = lists[lengths > 0], lengths[lengths > 0]
+        need = required(size)
+        if len(lists) < need:
             continue
-        # The component of the longest list's first set is tried first: among many near copies
-        # it settles most of them at once.
-        head = int(members[starts[by_length[-1]]])
-        if head < query and linked(query, head):
-            join(query, head)
-        met = np.concatenate([members[starts[at]:starts[at] + lengths[at]] for at in short])
-        met = met[(met < query) & (root[met] != root[query])]
-        met = met[(4 * sizes[met] >= 3 * sizes[query]) & (4 * sizes[query] >= 3 * sizes[met])]
-        for other in np.unique(met).tolist():
-            if root[other] != root[query] and linked(query, other):
-                join(query, other)
-    return [(int(ids[at]), int(ids[root[at]])) for at in np.flatnonzero(root != np.arange(len(sets)))]
+        both = merged(lists, lengths, query)
+        both[(skip := skipped(query))[skip < query]] = 0
+        possible = np.flatnonzero(both >= need)
+        both = both[possible]
+        found = possible[100 * both >= 75 * (size + sizes[possible] - both)]
+        if len(found):
+            yield query, found
+
+
+def search_links(ids: np.ndarray, sets: list[np.ndarray], copies: np.ndarray,
+                 skipped: Callable[[int], np.ndarray]) -> list[tuple[int, int, int]]:
+    """Every set that has a partner, the smallest id of its component and the number of its links.
+
+    ``ids`` are in ascending order. A partner counts as often as documents have its set.
+    """
+    root = np.arange(len(sets))
+    n_links = np.zeros(len(sets), np.int64)
+    for query, found in partners(sets, skipped):
+        n_links[query] += copies[found].sum()
+        n_links[found] += copies[query]
+        roots = np.unique(root[found])
+        root[query] = roots[0]
+        if len(roots) > 1:
+            root[np.isin(root, roots)] = roots[0]
+    return [(int(ids[at]), int(ids[root[at]]), int(n_links[at])) for at in np.flatnonzero(n_links)]
 
 
 def _search(table: pa.Table) -> pa.Table:
+    """Links of the sets around one centre, or between two pieces of them.
+
+    Two sets that share several centres are compared at the smallest one only, and two of one
+    piece only where both are ``inner``, so every link is counted once.
+    """
     ids = table["set_id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     sets = [np.frombuffer(table["shingles"][int(at)].as_py(), np.uint64) for at in order]
-    links = search_links(ids[order], sets)
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    copies, piece, inner = (table[name].to_numpy()[order] for name in ("copies", "piece", "inner"))
+    centre = table["centre"][0].as_py()
+    earlier = [np.array([c for c in table["centres"][int(at)].as_py() if c < centre], np.int64) for at in order]
+    ends = np.cumsum([len(found) for found in earlier])
+    place, starts, owners = inverted(earlier)
+    stops = np.append(starts[1:], len(owners))
+
+    def skipped(query: int) -> np.ndarray:
+        lists = place[ends[query] - len(earlier[query]):ends[query]]
+        found = [owners[starts[at]:stops[at]] for at in lists]
+        if not inner[query]:
+            found.append(np.flatnonzero(piece == piece[query]))
+        return np.concatenate(found) if found else np.empty(0, np.int64)
+
+    links = search_links(ids[order], sets, copies, skipped)
+    return pa.table({name: pa.array([link[at] for link in links], pa.int64()) for at, name in enumerate(("a", "b", "n"))})
 
 
 def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles: int = 2_000_000) -> DataFrame:
-    """doc_id, text_key, n_shingles and class of every row of ``docs`` (doc_id, text).
+    """doc_id, text_key, n_shingles, class and n_links of every row of ``docs`` (doc_id, text).
 
     Rows reachable over links are in one class, as are repeated rows and equal texts. NULL and
     blank texts have no shingles and no class. Words are split at ASCII white space, A-Z
-    lower-cased.
+    lower-cased. n_links is the number of other rows that link to the row.
 
     Groups around a centre with more than ``group_shingles`` shingles are split into
     pieces, and every pair of pieces is searched by a task of its own.
@@ -202,26 +238,29 @@ def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles:
     centres = stored(posting_blocks(docs, parts).groupBy("part").applyInArrow(list_centres, CENTRES), "centres")
 
     wanted = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"))
+        F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"),
+        F.count("*").alias("copies"))
     possible = stored(centres.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(wanted, "set_id")
-                      .where("shared >= least").select("set_id", "text_key", "n_shingles", "least"), "possible")
+                      .where("shared >= least").select("set_id", "text_key", "n_shingles", "least", "copies"), "possible")
     # Partners have at least ``least`` lists in common. Each of the two leaves out the centres
     # with the fewest of its lists, less than half of that number together, so one is left.
     fewest = Window.partitionBy("set_id").orderBy("shared", "centre")
     met = (centres.groupBy("set_id", "centre").agg(F.sum("shared").alias("shared"))
-           .join(possible.select("set_id", "n_shingles", "least"), "set_id")
+           .join(possible.select("set_id", "n_shingles", "least", "copies"), "set_id")
            .withColumn("left_out", F.sum("shared").over(fewest))
-           .where("2 * left_out >= least").select("set_id", "centre", "n_shingles"))
+           .where("2 * left_out >= least").select("set_id", "centre", "n_shingles", "copies"))
     met = stored(met, "met")
     sizes = (met.groupBy("centre").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
              .select("centre", F.ceil(F.col("total") / group_shingles).cast("int").alias("pieces")))
-    # A set of piece i is needed by every pair (i, j).
+    # A set of piece i is needed by every pair (i, j). Sets of one piece are compared in its pair
+    # with the next piece.
     piece = F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int")
     groups = (met.join(sizes, "centre").withColumn("piece", piece)
-              .select("set_id", "centre", F.explode(F.expr("""
+              .select("set_id", "centre", "copies", "piece", "pieces", F.explode(F.expr("""
                   if(pieces = 1, array(struct(0 as i, 0 as j)),
                      transform(filter(sequence(0, pieces - 1), p -> p != piece),
-                               p -> struct(least(p, piece) as i, greatest(p, piece) as j)))""")).alias("pair")))
+                               p -> struct(least(p, piece) as i, greatest(p, piece) as j)))""")).alias("pair"))
+              .withColumn("inner", F.expr("pair.i + pair.j - piece = (piece + 1) % pieces")).drop("pieces"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -239,24 +278,31 @@ def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles:
     texts = docs.where("text is not null").withColumn("text_key", F.xxhash64("text"))
     sets = stored(texts.join(checked_broadcast(possible.select("text_key")), "text_key", "left_semi").select("text")
                   .mapInArrow(members, "set_id long, shingles binary")
-                  .groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
+                  .groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+                  .join(met.groupBy("set_id").agg(F.collect_list("centre").alias("centres")), "set_id"), "shingles")
     links = stored(groups.join(sets, "set_id").groupBy("centre", "pair")
-                   .applyInArrow(_search, "a long, b long"), "links")
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
-    return rows.join(joined, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("class"))
+                   .applyInArrow(_search, "a long, b long, n long"), "links")
+    joined = (connected_components(links).withColumnRenamed("node", "set_id")
+              .join(links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n")), "set_id"))
+    linked = (wanted.select("set_id", "copies").join(joined, "set_id", "left")
+              .where("copies > 1 or component is not null")
+              .select("set_id", "component", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")))
+    return rows.join(linked, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("class"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, component_id and n_links of every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id of the row's class. Rows without an id count towards no
-    component_id; rows without a class have their own id.
+    component_id; rows without a class have their own id. n_links is the number of other rows
+    that link to the row, those with an equal text included.
     """
     rows = classified(docs, **options)
     smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return (rows.join(smallest, "class", "left")
-            .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "n_links"))
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
