@@ -89,6 +89,17 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len(classes) + sum(not s for s in sets)
 
 
+@pytest.mark.parametrize("probe", [0, 10 ** 9])
+def test_probed_and_merged_lists_find_all_partners(monkeypatch, probe):
+    monkeypatch.setattr(jaccard_join, "PROBE", probe)
+    draw = np.random.default_rng(3)
+    sets = [np.unique(np.append(np.arange(40 - i % 9), draw.integers(100, 400, i % 17))).astype(np.uint64) for i in range(60)]
+    found = {(a, int(b)) for a, others in jaccard_join.partners(sets, lambda query: np.empty(0, int)) for b in others}
+    plain = [set(s.tolist()) for s in sets]
+    assert found == {(a, b) for a in range(60) for b in range(a) if 4 * len(plain[a] & plain[b]) >= 3 * len(plain[a] | plain[b])}
+    assert 0 < len(found) < 60 * 59 // 2
+
+
 def test_passages_match_window_search(spark, docs, texts):
     items = [(1, texts[10]), (2, "one two"), (3, None), (4, ""), (None, "line line"), (1, texts[10])]
     windows = {}

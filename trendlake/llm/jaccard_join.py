@@ -9,8 +9,9 @@ allows most documents to be left out before any are compared:
    that a partner cannot miss altogether) into inverted lists. The smallest set of a list is
    its centre. Sets with too few shingles in lists of two or more cannot have a partner.
 3. Any two partners are in a common list, so they meet at its centre. Around each centre a
-   T-occurrence search finds them: inverted lists are merged and counted. Every pair is
-   compared at one of its common centres, which also counts the links of each document.
+   T-occurrence search (DivideSkip) finds them: short inverted lists are merged and
+   counted, long ones are only probed for the sets still possible. Every pair is compared
+   at one of its common centres, which also counts the links of each document.
 4. The links found are joined into components.
 """
 
@@ -29,6 +30,8 @@ from trendlake.operators.broadcast import checked_broadcast
 
 SHINGLE = 5
 LISTED = np.uint64(int(0.4 * 2 ** 64))
+# How many entries of a list are merged in the time of one probe.
+PROBE = 64
 CENTRES = "set_id long, centre long, shared long"
 
 
@@ -147,10 +150,16 @@ def partners(sets: list[np.ndarray], skipped: Callable[[int], np.ndarray]) -> It
     """Every set that has partners among those before it, with their positions.
 
     ``skipped`` gives the positions that are not compared with a set.
+
+    DivideSkip: a partner shares at least T shingles with a set. The L longest of the set's
+    inverted lists are left out of the merge; whoever is in fewer than T - L of the others is
+    no partner. For the sets still possible the long lists are probed by binary search, or
+    merged too where so many sets are possible that this takes less time.
     """
     sizes = np.array([len(found) for found in sets])
     ends = np.cumsum(sizes)
     place, starts, owners = inverted(sets)
+    entries = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(owners)))) * len(sets) + owners
     filled = np.zeros(len(starts), np.int64)
 
     def merged(lists: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
@@ -167,9 +176,21 @@ def partners(sets: list[np.ndarray], skipped: Callable[[int], np.ndarray]) -> It
         need = required(size)
         if len(lists) < need:
             continue
-        both = merged(lists, lengths, query)
+        by_length = np.argsort(lengths, kind="stable")
+        n_long = min(need - 1, int(need / (0.01 * np.log2(lengths.max()) + 1)))
+        short, long = np.split(by_length, [len(lists) - n_long])
+        both = merged(lists[short], lengths[short], query)
         both[(skip := skipped(query))[skip < query]] = 0
-        possible = np.flatnonzero(both >= need)
+        possible = np.flatnonzero(both >= need - n_long)
+        possible = possible[(4 * sizes[possible] >= 3 * size) & (4 * size >= 3 * sizes[possible])]
+        if not len(possible):
+            continue
+        if PROBE * len(possible) * n_long < lengths[long].sum():
+            probes = lists[long][:, None] * len(sets) + possible
+            at = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
+            both[possible] += (entries[at] == probes).sum(axis=0)
+        else:
+            both += merged(lists[long], lengths[long], query)
         both = both[possible]
         found = possible[100 * both >= 75 * (size + sizes[possible] - both)]
         if len(found):
