@@ -166,6 +166,16 @@ def test_secrets_and_owners(spark):
     assert clean[1] == f"é token = '{shared}' [secret]" and clean[5] == "[secret]" and clean[4] is None
 
 
+def test_copied_texts_and_widespread_values(spark):
+    # Made-up credentials: one in copies of a single text, one all over the repositories of one owner.
+    copied, spread = "token=copied0001", "token=spread0001"
+    rows = [(1, copied, "a", "en"), (2, copied, "b", "en"), (3, copied, "c", "de")]
+    rows += [(4 + i, f"{spread} {i}", "a", lang) for i, lang in enumerate(("en", "de", "fr"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = secrets.scanned(docs, F.struct("source", "lang"), F.col("source")).where(F.size("live") > 0)
+    assert sorted(row.doc_id for row in found.collect()) == [1, 2, 3]
+
+
 def test_licences(spark):
     rows = [(1, "Released under the MIT License. under the mit license"), (2, None), (3, "CC BY-NC"), (4, "summit license"),
             (5, "This work is licensed under the GNU General Public License, version 3.")]

@@ -1,8 +1,9 @@
 """Find credentials in texts and tell examples from live ones by who owns them.
 
-A credential pasted from documentation turns up with many owners; one that only a single
-owner's repositories hold looks live. Candidates are counted across the whole corpus by a
-hash of their value.
+A credential pasted from documentation turns up with many owners, or all over one owner's
+repositories; one that few repositories of a single owner hold looks live. Candidates are
+counted across the whole corpus by a hash of their value. Copies of one text count once, since
+they say nothing about who else uses a value.
 """
 
 from __future__ import annotations
@@ -50,46 +51,50 @@ def spans(text: Column, kind: str) -> Column:
 
 
 def candidates(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """doc_id, repository, owner and spans of every row of ``docs`` (text). NULL texts have no spans."""
+    """doc_id, repository, owner, text_key and spans of every row of ``docs`` (text). NULL texts have no spans."""
     text = F.coalesce(F.col("text"), F.lit(""))
     every = F.array_sort(F.concat(*[spans(text, kind) for kind in KINDS]))
-    return docs.select("doc_id", repository.alias("repository"), owner.alias("owner"), every.alias("spans"))
+    return docs.select("doc_id", repository.alias("repository"), owner.alias("owner"), F.xxhash64("text").alias("text_key"),
+                       every.alias("spans"))
 
 
 def ownership(found: DataFrame) -> DataFrame:
     """How many repositories and owners hold each candidate value: value_hash, n_repositories, n_owners.
 
-    ``found`` has value_hash, repository and owner. Repeats are removed before the counting,
-    first within each task, so a value copied everywhere adds one row per task and repository.
-    An unknown repository or owner counts as one of its own.
+    ``found`` has value_hash, text_key, repository and owner. Equal texts count once, for the
+    first of their owners and repositories. Repeats are removed before the counting, first
+    within each task. An unknown repository or owner counts as one of its own.
     """
-    return (found.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
+    return (found.groupBy("value_hash", "text_key").agg(F.min(F.struct("owner", "repository")).alias("first"))
+            .groupBy("value_hash", "first.owner", "first.repository").agg(F.lit(1).alias("one"))
             .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value_hash").agg(F.sum("repositories").alias("n_repositories"), F.count("*").alias("n_owners")))
 
 
-def scanned(docs: DataFrame, repository: Column, owner: Column, max_owners: int = 1) -> DataFrame:
+def scanned(docs: DataFrame, repository: Column, owner: Column, max_owners: int = 1,
+            max_repositories: int = 2) -> DataFrame:
     """Secrets of every row of ``docs`` (doc_id, text) with the verdict on their values.
 
-    Returns doc_id, spans (SPAN) and live: the spans whose value at most ``max_owners`` owners hold.
-    Rows without secrets have empty arrays; repeated rows are judged each on its own, and their
-    copies of a value count once per repository.
+    Returns doc_id, spans (SPAN) and live: the spans whose value at most ``max_owners`` owners
+    hold in at most ``max_repositories`` repositories. Rows without secrets have empty arrays;
+    repeated rows are judged each on its own, and their copies of a value count once.
     """
     rows = stored(candidates(docs, repository, owner).withColumn("row", F.monotonically_increasing_id()), "secrets")
     values = (rows.where(F.size("spans") > 0)
-              .select("row", "repository", "owner", F.explode("spans").alias("span"))
+              .select("row", "repository", "owner", "text_key", F.explode("spans").alias("span"))
               .withColumn("value_hash", F.sha2("span.value", 256)))
-    live = (values.join(ownership(values).where(F.col("n_owners") <= max_owners).select("value_hash"), "value_hash")
+    few = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
+    live = (values.join(ownership(values).where(few).select("value_hash"), "value_hash")
             .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live")))
     return (rows.join(live, "row", "left")
             .select("doc_id", "spans", F.coalesce("live", F.array().cast(f"array<{SPAN}>")).alias("live")))
 
 
-def redacted(docs: DataFrame, repository: Column, owner: Column, max_owners: int = 1,
+def redacted(docs: DataFrame, repository: Column, owner: Column, max_owners: int = 1, max_repositories: int = 2,
              mark: str = "[secret]") -> DataFrame:
     """``docs`` with every live-looking value replaced by ``mark``; all rows and columns stay.
 
-    Values many owners share are examples and stay. n_chars, if there, follows the new text.
+    Values that many owners or repositories share are examples and stay. n_chars, if there, follows the new text.
     Only texts with candidates meet the verdicts; the others are passed through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -97,7 +102,8 @@ def redacted(docs: DataFrame, repository: Column, owner: Column, max_owners: int
     for pattern, _, _ in KINDS.values():
         suspect = suspect | text.rlike(pattern)
     held = docs.where(suspect).select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("digest"))
-    judged = scanned(docs.where(suspect).withColumn("doc_id", F.sha2("text", 256)), repository, owner, max_owners)
+    judged = scanned(docs.where(suspect).withColumn("doc_id", F.sha2("text", 256)), repository, owner, max_owners,
+                     max_repositories)
     verdicts = (judged.where(F.size("live") > 0).groupBy(F.col("doc_id").alias("digest"))
                 .agg(F.first("live").alias("live")))
     # Values are replaced longest first, so that one inside another cannot break it up.
