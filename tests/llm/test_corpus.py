@@ -123,6 +123,16 @@ def test_passages_match_window_search(spark, docs, texts):
     assert decontamination.without_passages(docs, benchmark).count() == sum(not row[4] for row in expected)
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", "\t", "--"])
+def test_benchmark_blocks_are_bounded_in_words(spark, monkeypatch, gap):
+    items = spark.createDataFrame([(i, gap.join(f"w{i}x{j}" for j in range(20))) for i in range(30)], "item_id long, text string")
+    search, blocks = decontamination.passage_hits, []
+    monkeypatch.setattr(decontamination, "passage_hits", lambda docs, block, width: blocks.append(block) or search(docs, block, width))
+    docs = items.where("item_id = 7").select(F.col("item_id").alias("doc_id"), "text")
+    found = decontamination.contamination(docs, items, block_words=300).collect()
+    assert len(blocks) == 2 and [(row.n_words, row.n_hit, row["items"]) for row in found] == [(20, 20, ["7"])]
+
+
 def test_quality_counts(docs):
     expected = []
     for doc_id, text in plain_rows(docs):

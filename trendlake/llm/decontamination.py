@@ -21,6 +21,8 @@ from trendlake.llm.hashing import ALPHANUMERIC, plain, sequence_hashes, word_has
 from trendlake.llm.text import stored
 
 SHINGLE = 3
+# The words of a text: runs of ASCII letters and digits and non-ASCII characters.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 HITS = "array<struct<item_id:string,start:long,length:long>>"
 
 
@@ -179,7 +181,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     repeated rows each get their own result.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    total = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
+    total = items.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
     blocks = -(-total // block_words) or 1
     if blocks == 1:
         return passage_hits(docs, [tuple(row) for row in items.collect()], width)
