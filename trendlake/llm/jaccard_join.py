@@ -333,10 +333,13 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     counted = (rows.groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("n")).join(first, "class")
                .withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                            & (F.col("text_key") == F.col("first.text_key"))))
-    other = checked_broadcast(counted.where("not stays").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
-    again = checked_broadcast(counted.where("stays and n > 1").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    left = docs.join(other, same, "left_anti")
+    keys = [F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")]
+    other = checked_broadcast(counted.where("not stays").select(*keys))
+    again = checked_broadcast(counted.where("stays and n > 1").select(*keys))
+    # The rows travel as one struct, so their other columns may have any name.
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    left = packed.join(other, same, "left_anti")
     # Rows that repeat both id and text are few; of each, one is taken.
-    once = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(again, same, "left_anti").unionByName(once)
+    once = left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return left.join(again, same, "left_anti").unionByName(once).select("doc.*")

@@ -58,6 +58,16 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
+def accepted(docs: DataFrame, model: RuleEnsemble, bound: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``bound``, with all their columns.
+
+    The statistics pass through an ``explode`` of one element. Without it Spark moves the filter
+    below them and computes them again in every condition of every rule.
+    """
+    measured = with_statistics(docs, text).select("doc", F.explode(F.array("stats")).alias("stats"))
+    return measured.where(model.score(F.col("stats")) >= bound).select("doc.*")
+
+
 def tree_rules(values: np.ndarray, labels: np.ndarray, names: tuple[str, ...], depth: int,
                path: Rule = ()) -> list[Rule]:
     """The paths of one tree grown greedily by Gini impurity, inner nodes included."""
