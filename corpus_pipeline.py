@@ -16,8 +16,7 @@ from trendlake.llm.text import stored
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, learnt from the labelled ones, do not reject."""
-    model = queries.quality_model(spark, folder)
-    return rule_ensemble.with_statistics(docs).where(model.score(F.col("stats")) >= 0.3).select("doc.*")
+    return rule_ensemble.accepted(docs, queries.quality_model(spark, folder), 0.3)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
