@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlake.llm import (decontamination, jaccard_join, licenses, mixing, quality_rules, rule_ensemble, secrets, token_counts,
-                           toxicity, warc)
+from trendlake.llm import (collocations, decontamination, jaccard_join, licenses, mixing, nearest_codes, quality_rules, rule_ensemble,
+                           secrets, token_counts, toxicity, warc)
 from trendlake.llm.text import stored
 from trendlake.session import run_dir
 
@@ -135,3 +135,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by near-equal texts."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_codes.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
