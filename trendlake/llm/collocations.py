@@ -4,8 +4,8 @@ Each task indexes the words of its documents, shard by shard, with a bidirection
 over word numbers. A phrase is an interval of the index; one step extends all intervals by every
 word that occurs to their left or right, with counts. Counts are summed across shards.
 
-Most phrases of a corpus occur once or twice. A first pass therefore counts words and pairs by
-their hash and marks the frequent ones in a filter of fixed size. The second pass extends marked phrases
+Most phrases of a corpus occur once or twice. A first pass therefore counts phrases by a short
+hash and marks the frequent ones in a filter of fixed size. The second pass extends marked phrases
 only. The filter may mark too many, never too few, and the final counts are those of the words themselves.
 """
 
@@ -129,42 +129,50 @@ def shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tupl
 
 
 def phrase_keys(lang: str, hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each phrase of one or two words, given the hashes of all words."""
+    """A 64-bit hash of each phrase, given the hashes of all words."""
     salt = word_hashes(b"lang-" + lang.encode("utf-8", "surrogatepass").replace(b" ", b"_"))[0]
     total = hashes[words[:, 0]] ^ salt
-    if words.shape[1] == 2:
-        total = total * SECOND + hashes[words[:, 1]] * THIRD
+    for column in words.T[1:]:
+        total = total * SECOND + hashes[column] * THIRD
     return mixed(total)
 
 
 def frequent_filter(docs: DataFrame, min_count: int, shard_words: int) -> np.ndarray:
-    """A bit set with the keys of all words and pairs that occur ``min_count`` times or more."""
+    """A bit set with the keys of all phrases of one to three words that occur ``min_count`` times or more.
+
+    Keys are dealt to tasks by their first bits and counted by the 32 bits behind them. No count above
+    ``min_count`` matters, so counts are cut there and take a byte.
+    """
+    if not 0 < min_count < 256:
+        raise ValueError("min_count must be between 1 and 255")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = size // (16 << 20) + 1
-    width = min(2 ** 64 - 1, 2 ** 64 // n_parts + 1)
+    part_bits = max(1, (size >> 24).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, words in shards(batches, shard_words):
             index = PhraseIndex(words, len(numbers))
             hashes = word_hashes(b" ".join(numbers))
             pairs = index.right(index.single)
-            keys = np.concatenate([phrase_keys(lang, hashes, found.words) for found in (index.single, pairs)])
+            phrases = index.single, pairs, index.left(pairs)
+            keys = np.concatenate([phrase_keys(lang, hashes, found.words) for found in phrases])
             order = np.argsort(keys)
-            keys, n = keys[order], np.concatenate([index.single.n, pairs.n])[order].astype(np.uint32)
-            part = (keys // np.uint64(width)).astype(np.int64)
+            n = np.minimum(np.concatenate([found.n for found in phrases])[order], min_count).astype(np.uint8)
+            keys = keys[order] >> np.uint64(32 - part_bits)
+            part, keys = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
             cuts = np.flatnonzero(np.append(np.append(True, part[1:] != part[:-1])[:len(part)], True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part[cuts[:-1]]), pa.array([keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                  pa.array([n[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["part", "keys", "n"])
 
     def marked(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        n = np.frombuffer(b"".join(table["n"].to_pylist()), np.uint32)
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
+        n = np.frombuffer(b"".join(table["n"].to_pylist()), np.uint8)
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         often = keys[first][np.add.reduceat(n[order].astype(np.int64), first) >= min_count] if len(first) else keys
-        bits = often >> np.uint64(64 - FILTER_BITS)
+        often = often.astype(np.uint64) | np.uint64(table["part"][0].as_py() << 32)
+        bits = often >> np.uint64(32 + part_bits - FILTER_BITS)
         return pa.table({"slot": (bits >> np.uint64(6)).astype(np.int64),
                          "bits": (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)})
 
@@ -195,7 +203,7 @@ def phrase_counts(docs: DataFrame, min_count: int, shard_words: int) -> DataFram
             pairs = index.right(single)
             pairs = pairs.where(frequent(pairs.words))
             triples = index.left(pairs)
-            triples = triples.where(frequent(triples.words[:, :2]))
+            triples = triples.where(frequent(triples.words))
             yield pa.RecordBatch.from_pydict({"lang": [lang], "size": [0], "phrase": [""], "n": [int((words > 0).sum())]})
             for size, found in enumerate((single, pairs, triples), 1):
                 columns = [[names[word] for word in column] for column in found.words.T.tolist()]

@@ -169,10 +169,10 @@ def passage_hits(docs: DataFrame, items: list[tuple[str, str]], width: int) -> D
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10,
-                   block_words: int = 2_000_000) -> DataFrame:
+                   block_words: int = 200_000) -> DataFrame:
     """Every occurrence of a benchmark window in ``docs`` (text and any other columns).
 
-    ``benchmark`` (item_id, text) is searched in blocks of about ``block_words`` words, so
+    ``benchmark`` (item_id, text) is searched in blocks of about ``block_words`` words (some 35 MB), so
     the windows shipped to executors stay bounded; every block meets every document.
     Words are runs of ASCII letters and digits and non-ASCII characters, A-Z lower-cased.
 
