@@ -109,23 +109,44 @@ def status_flags(pages: DataFrame) -> DataFrame:
                     *[c.alias(n) for n, c in flags.items()]))
 
 
-def _text_or(item, path: str, default: str) -> Column:
-    return F.coalesce(J.text_at(item, path), F.lit(default))
+# Text fields of an item, by the object that holds them.
+_TEXTS = {"snippet": ["title", "channelTitle", "categoryId", "publishedAt", "tags", "description"],
+          "statistics": ["viewCount", "likeCount", "dislikeCount", "commentCount"]}
+_TEXT_KEY = rf'"(?:{"|".join(name for names in _TEXTS.values() for name in names)})"\s*:\s*'
+# A text field whose value is a number or an object, or an array other than the usual one of tags.
+_NO_STRING = rf'{_TEXT_KEY}[-0-9{{]|{_TEXT_KEY.replace("|tags", "")}\['
+_TEXTS_TYPE = "struct<items:array<struct<{}>>>".format(
+    ",".join(f"{part}:struct<{','.join(f'{name}:string' for name in names)}>" for part, names in _TEXTS.items()))
 
 
-def _tags_text(item) -> Column:
+def written_texts(body: str) -> Column:
+    """The text fields of a page's items as they are written, for pages where some are not strings; else NULL.
+
+    A VARIANT sorts the keys of an object and keeps a number's value, not its digits. Here objects keep
+    their order, and numbers become strings before they are parsed.
+    """
+    quoted = F.regexp_replace(body, rf"({_TEXT_KEY})(-?[0-9][-+.0-9eE]*)", '$1"$2"')
+    return F.when(F.col(body).rlike(_NO_STRING), F.from_json(quoted, _TEXTS_TYPE)["items"])
+
+
+def _tags_text(item, otherwise: Column) -> Column:
     tags = J.array_at(item, "$.snippet.tags")
     joined = F.array_join(F.transform(tags, lambda t: F.try_variant_get(t, "$", "string")), "|")
-    return F.when(tags.isNotNull(), joined).otherwise(_text_or(item, "$.snippet.tags", "[none]"))
+    return F.when(tags.isNotNull(), joined).otherwise(otherwise)
 
 
-def video_fields(item, fetched_at) -> dict[str, Column]:
+def video_fields(item, fetched_at, written: Column) -> dict[str, Column]:
     """The sixteen raw text columns of one chart item, before sanitising.
 
     Absent keys and JSON nulls give the default; other non-string values give their
-    JSON text. ``trending_date`` is the UTC date of the fetch.
+    JSON text, which ``written`` holds where there are any. ``trending_date`` is the UTC date of the fetch.
     """
     flags = status_flags_of(item)
+
+    def _text_or(item, path: str, default: str) -> Column:
+        _, part, name = path.split(".")
+        return F.coalesce(written[part][name], J.text_at(item, path), F.lit(default))
+
     return {
         "video_id": J.text_at(item, "$.id"),
         "trending_date": stamp_snapshot_date(fetched_at),
@@ -133,7 +154,7 @@ def video_fields(item, fetched_at) -> dict[str, Column]:
         "channelTitle": _text_or(item, "$.snippet.channelTitle", ""),
         "categoryId": _text_or(item, "$.snippet.categoryId", ""),
         "publish_time": _text_or(item, "$.snippet.publishedAt", ""),
-        "tags": _tags_text(item),
+        "tags": _tags_text(item, _text_or(item, "$.snippet.tags", "[none]")),
         "views": _text_or(item, "$.statistics.viewCount", "0"),
         "likes": _text_or(item, "$.statistics.likeCount", "0"),
         "dislikes": _text_or(item, "$.statistics.dislikeCount", "0"),
@@ -147,13 +168,13 @@ def video_fields(item, fetched_at) -> dict[str, Column]:
 
 
 def project_items(items: DataFrame) -> list[Column]:
-    fields = video_fields("item", "fetched_at")
+    fields = video_fields("item", "fetched_at", F.get("written", F.col("position")))
     return [sanitize_text(fields[c]).alias(c) for c in RAW_VIDEO_COLUMNS]
 
 
 def project_video_fields(pages: DataFrame) -> DataFrame:
     """Every valid item of every landed page as the sixteen sanitised raw text columns."""
-    items = explode_items(parse_pages(pages), "fetched_at")
+    items = explode_items(parse_pages(pages.withColumn("written", written_texts("body"))), "fetched_at", "written")
     valid = items.where(failing_reason("item").isNull())
     return valid.select("page_id", F.col("position").cast("int").alias("position"), *project_items(valid))
 
@@ -220,11 +241,11 @@ def staged_items(pages: DataFrame, regions: list[str] | None = None,
     if regions is not None:
         pages = pages.where(region.isin(list(regions)))
     parsed = pages.select("page_id", "path", "fetched_at", "landed_at", "body",
-                          region.alias("region"), J.parse_document("body").alias("doc"))
+                          region.alias("region"), J.parse_document("body").alias("doc"), written_texts("body").alias("written"))
     parsed = parsed.withColumn("page_reason", page_rejection("doc"))
     items = F.when(F.col("page_reason").isNull(), J.array_at("doc", "$.items"))
     exploded = parsed.select(
-        "page_id", "path", "fetched_at", "landed_at", "region", "page_reason",
+        "page_id", "path", "fetched_at", "landed_at", "region", "page_reason", "written",
         F.when(F.col("page_reason").isNotNull(), F.col("body")).alias("body"),
         F.posexplode_outer(items).alias("position", "item"))
     reason = F.when(F.col("item").isNotNull(), failing_reason("item"))

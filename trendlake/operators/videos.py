@@ -52,7 +52,11 @@ def charted(cleansed: DataFrame, *extra_non_null: str) -> DataFrame:
 
 
 def sum0(c) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    """The sum of the values, 0 without any and NULL where it passes 64 bits.
+
+    A few corrupt counters can do that; they must not stop the query.
+    """
+    return F.when(F.count(c) == 0, 0).otherwise(F.try_sum(c)).try_cast("bigint")
 
 
 # ---------------------------------------------------------------- latest snapshots
@@ -170,8 +174,8 @@ def view_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def trend_partials(enriched: DataFrame) -> DataFrame:
     """Per (region, trending_date, video_id): rows and counter sums, the mergeable part of trends."""
     return enriched.where(F.col("trending_date").isNotNull()).groupBy("region", "trending_date", "video_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
-        F.sum("comment_count").alias("comments"))
+        F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(counter).cast("decimal(38,0)")).alias(name) for name, counter in
+                                           (("views", "views"), ("likes", "likes"), ("comments", "comment_count"))])
 
 
 def trends_from_partials(per: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def regional_trends(enriched: DataFrame) -> DataFrame:
 def with_views_change(daily: DataFrame) -> DataFrame:
     """Add ``views_change`` against the region's previous date; input is one row per region-day."""
     order = Window.partitionBy("region").orderBy("trending_date")
-    return daily.withColumn("views_change", F.col("total_views") - F.lag("total_views").over(order))
+    return daily.withColumn("views_change", F.try_subtract("total_views", F.lag("total_views").over(order)))
 
 
 def category_share_by_day(enriched: DataFrame) -> DataFrame:
