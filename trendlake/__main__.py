@@ -5,6 +5,7 @@
     python -m trendlake run tag_frequency --tables /data/landing --out /data/reports/tags --param k=50
     python -m trendlake explain popular_categories --tables /data/landing
     python -m trendlake refresh --landing /data/files --lake /data/lake
+    python -m trendlake catch-up --landing /data/files --lake /data/lasting
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trendlake.plans import jobs, queries
+from pyspark.sql import functions as F
+
+from trendlake.plans import catch_up, jobs, queries
 from trendlake.session import build_session
 
 
 def registry() -> dict:
     """Every public (spark, base_dir) query and job of the library, by name."""
     found = {}
-    for module in (queries, jobs):
+    for module in (queries, jobs, catch_up):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"] and not name.startswith("_"):
@@ -53,14 +56,24 @@ def main(argv: list[str] | None = None) -> None:
     explain.add_argument("--tables", required=True)
     explain.add_argument("--param", action="append", default=[])
     explain.add_argument("--master", default=None)
-    refresh = sub.add_parser("refresh", help="run the daily refresh over landed files into a lasting lake")
-    refresh.add_argument("--landing", required=True, help="folder holding videos/, raw/ and categories/")
-    refresh.add_argument("--lake", required=True, help="folder that keeps the tables; a rerun replaces them")
-    refresh.add_argument("--database", default="trendlake", help="catalog database of the tables")
-    refresh.add_argument("--show", type=int, default=20)
-    refresh.add_argument("--master", default=None)
+    for name, text in (("refresh", "rebuild the tables of a lake from all landed files"),
+                       ("catch-up", "take files that landed since the last run into a lasting lake")):
+        job = sub.add_parser(name, help=text)
+        job.add_argument("--landing", required=True, help="folder holding videos/, raw/ and categories/")
+        job.add_argument("--lake", required=True, help="folder that keeps the tables")
+        job.add_argument("--database", default="trendlake", help="catalog database of the tables")
+        job.add_argument("--show", type=int, default=20)
+        job.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "catch-up":
+        spark, lake = build_session(args.master), jobs.Lake(args.lake, args.database)
+        run = catch_up.catch_up_from_files(spark, args.landing, lake)
+        if run is None:
+            print("nothing new")
+        else:
+            catch_up.run_effects(spark, lake).where(F.col("run") == run).show(args.show)
+        return
     if args.command == "refresh":
         lake = jobs.Lake(args.lake, args.database)
         jobs.refresh_from_files(build_session(args.master), args.landing, lake).show(args.show, truncate=60)

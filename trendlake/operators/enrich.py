@@ -9,21 +9,22 @@ from trendlake.operators.categories import category_dimension
 from trendlake.schemas import CLEANSED_COLUMNS
 
 def enrich_videos(videos: DataFrame, categories: DataFrame, how: str = "inner",
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS, match_flag: bool = False) -> DataFrame:
+                  broadcast_max_rows: int = BROADCAST_MAX_ROWS, match_flag: bool = False,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Chart rows joined to the category of their own region, at most one category per row.
 
     ``categories`` is the flattened category table; it is reduced to one category
     per (region, categoryid) first, so no chart row is ever multiplied. Rows with
     a NULL region or category id never match; ``how='left'`` keeps them with NULL
     category columns. ``match_flag`` adds ``category_matched``, true for rows that
-    found a category.
+    found a category; ``keep`` names further columns of ``videos`` to carry along.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     dim = category_dimension(categories).withColumn("category_matched", F.lit(True))
     joined = videos.join(checked_broadcast(dim, broadcast_max_rows), on=["region", "categoryid"], how=how)
     flag = [F.coalesce("category_matched", F.lit(False)).alias("category_matched")] if match_flag else []
-    return joined.select(*CLEANSED_COLUMNS, "category_title", "category_assignable", *flag)
+    return joined.select(*CLEANSED_COLUMNS, "category_title", "category_assignable", *flag, *keep)
 
 
 def join_categories(videos: DataFrame, categories: DataFrame,
