@@ -46,10 +46,12 @@ def test_backfill_of_an_emptied_day(spark, tables):
     raw = inputs.raw_rows(spark, tables).where("file_path like '%region=BR%'")
     table = jobs.write_cleansed(jobs.CL.cleanse_rows(raw), lake)
     day = spark.table(table).agg(F.max("trending_date")).first()[0].isoformat()
-    before = spark.table(table).count()
-    assert jobs.backfill_job(spark, raw, lake, "BR", day).count() > 0
+    before = counted(spark.table(table))
+    for _ in range(2):
+        assert jobs.backfill_job(spark, raw, lake, "BR", day).count() > 0
+        assert counted(spark.table(table)) == before
     assert jobs.backfill_job(spark, raw.limit(0), lake, "BR", day).count() == 0
-    assert 0 < spark.table(table).count() < before
+    assert 0 < spark.table(table).count() < before[0]
 
 
 def test_state_survives_a_failed_merge(spark, tables, monkeypatch):
@@ -59,7 +61,7 @@ def test_state_survives_a_failed_merge(spark, tables, monkeypatch):
     batches = [rows.where(F.col("file_path") == name) for name in files]
     store.merge(batches[0])
     with monkeypatch.context() as broken:
-        broken.setattr(store.state, "merge", lambda *_: (_ for _ in ()).throw(OSError("made up")))
+        broken.setattr(store, "_write_state", lambda *_: (_ for _ in ()).throw(OSError("made up")))
         with pytest.raises(OSError):
             store.merge(batches[1])
     store.merge(batches[2])
@@ -79,6 +81,6 @@ def test_late_first_notification_is_forwarded_once(spark, tmp_path):
         part.coalesce(1).write.mode("append").parquet(str(landing))
         stream = spark.readStream.schema(source.schema).parquet(str(landing))
         streaming.stream_landing_events(spark, stream, out, str(tmp_path / "state"), str(tmp_path / "checkpoint"))
-    table = streaming.announcements(streaming.announcements_table(spark, str(tmp_path / "state")))
+    table = streaming.announcements(spark, str(tmp_path / "state"))
     keys = ["bucket", "key", "event_time"]
     assert counted(spark.read.parquet(out).select(*keys)) == counted(table.select(*keys))

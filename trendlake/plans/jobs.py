@@ -28,7 +28,7 @@ from trendlake.session import run_dir
 from trendlake.sinks import writers as W
 from trendlake.sources import tables
 from trendlake.sources.files import read_category_documents, read_raw_videos, read_video_responses
-from trendlake.streaming.state import MergeTable, add, greater, lesser
+from trendlake.streaming.state import BATCH, read_batches, write_batch
 
 # Physical layout of the cleansed fact table: one folder per region and chart day,
 # so a backfill replaces exactly one day of one region.
@@ -118,7 +118,7 @@ def backfill_job(spark: SparkSession, raw: DataFrame, lake: Lake, region: str, d
 
 
 def backfill_region_day(spark: SparkSession, base_dir: str, region: str = "US", day: str | None = None) -> DataFrame:
-    """Cleanse the whole raw table, then rebuild one region and day twice; returns that slice.
+    """Cleanse the whole raw table, then rebuild one region and day; returns that slice.
 
     Without ``day`` the region's most recent chart day is rebuilt.
     """
@@ -128,7 +128,6 @@ def backfill_region_day(spark: SparkSession, base_dir: str, region: str = "US",
     if day is None:
         latest = read_cleansed(spark, table).where(F.col("region") == region).select(F.max("trending_date")).first()[0]
         day = latest.isoformat() if latest is not None else "1970-01-01"
-    backfill_job(spark, raw, lake, region, day)
     return backfill_job(spark, raw, lake, region, day)
 
 
@@ -436,51 +435,40 @@ def state_contribution(cleansed: DataFrame) -> DataFrame:
 class VideoStateStore:
     """Current state of every video per region, merged file batch by file batch.
 
-    The state is a :class:`MergeTable` keyed by (region, video_id) and bucketed by
-    region (raw files belong to one region, so a batch rewrites only its regions'
-    buckets): earlier first sightings and newer latest rows win, file counts add.
-    A log records which raw files each version merged; it is written before the
-    state, and the version number comes from the state's commits, so a rerun after
-    a failure merges the same files into the same version and a file merged again
-    is skipped.
+    Each merge writes the summary of its rows and the list of its raw files under a version
+    number of its own; reading combines the summaries. The list is written first and the number comes
+    from the summaries, so a rerun after a failure takes the same number again, and
+    a file merged before is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = MergeTable(spark, f"{self.root}/state", ["region", "video_id"],
-                                {"first_seen": lesser, "last": greater, "files": add},
-                                bucket=lambda: F.col("region"))
-
-    def merged_files(self, before: int) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/files")
-        except AnalysisException:
-            return None
-        return log.where(F.col("version") < before).select("file_path")
 
     def merge(self, cleansed_batch: DataFrame, version: int | None = None) -> int:
         """Merge cleansed rows of whole raw files; returns the version written."""
         if version is None:
-            last = self.state.last_version()
+            merged = read_batches(self.spark, f"{self.root}/state")
+            last = None if merged is None else merged.select(F.max(BATCH)).first()[0]
             version = 1 if last is None else last + 1
-        done = self.merged_files(version)
+        done = read_batches(self.spark, f"{self.root}/files", before=version)
         if done is not None:
-            cleansed_batch = cleansed_batch.join(done, "file_path", "left_anti")
-        # One folder per version: if the state is not committed, the next merge takes the same
-        # version and replaces this entry, so the files count as not merged.
-        (cleansed_batch.select("file_path").distinct().withColumn("version", F.lit(version).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(f"{self.root}/files"))
-        self.state.merge(state_contribution(cleansed_batch), version)
+            cleansed_batch = cleansed_batch.join(done.select("file_path"), "file_path", "left_anti")
+        write_batch(cleansed_batch.select("file_path").distinct(), f"{self.root}/files", version)
+        self._write_state(state_contribution(cleansed_batch), version)
         return version
 
+    def _write_state(self, contribution: DataFrame, version: int) -> None:
+        write_batch(contribution, f"{self.root}/state", version)
+
     def table(self) -> DataFrame:
-        state = self.state.snapshot()
-        if state is None:
+        merged = read_batches(self.spark, f"{self.root}/state")
+        if merged is None:
             raise RuntimeError("no state merged yet")
+        state = merged.groupBy("region", "video_id").agg(
+            F.min("first_seen").alias("first_seen"), F.max("last").alias("last"), F.sum("files").alias("files"))
         return state.select("region", "video_id", "first_seen", F.col("last.trending_date").alias("last_seen"),
-                            F.col("last.views").alias("last_views"), F.col("files").cast("bigint").alias("files"))
+                            F.col("last.views").alias("last_views"), "files")
 
 
 def current_video_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
