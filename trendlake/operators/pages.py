@@ -404,6 +404,19 @@ def _counted_up_to(points: DataFrame, keys: list[str], bucket: int) -> DataFrame
             .join(totals, [*keys, "bucket"]).withColumn("n", F.col("inside") + F.col("earlier")))
 
 
+def chart_sightings(pages: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
+    """video_id, region and seen_at (the fetch time) of every charted item with a string id, on every landing."""
+    items = explode_items(parse_pages(pages).where(F.col("region").isNotNull()), "region", "fetched_at")
+    return (items.where(F.col("position") < chart_size)
+            .select(video_id_of("item").alias("video_id"), "region", F.col("fetched_at").alias("seen_at"))
+            .where(F.col("video_id").isNotNull()))
+
+
+def chart_deliveries(pages: DataFrame) -> DataFrame:
+    """region and landed_at of every landed page that holds items."""
+    return parse_pages(pages).where(F.col("region").isNotNull() & (F.col("n_items") > 0)).select("region", "landed_at")
+
+
 def view_observations(pages: DataFrame) -> DataFrame:
     """Every string-id item of every valid page with an integer view counter text.
 
