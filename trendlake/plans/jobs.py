@@ -20,7 +20,9 @@ from trendlake.operators import categories as C
 from trendlake.operators import cleanse as CL
 from trendlake.operators import enrich as E
 from trendlake.operators import events as EV
+from trendlake.operators import forecast as FC
 from trendlake.operators import pages as P
+from trendlake.operators import reconcile as R
 from trendlake.operators import videos as V
 from trendlake.plans import inputs
 from trendlake.schemas import CATEGORY_COLUMNS, CLEANSED_COLUMNS, ENRICHED_COLUMNS, RAW_ROW_COLUMNS
@@ -417,6 +419,26 @@ def evolve_analytics_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_analytics(spark, table)
 
 
+# ---------------------------------------------------------------- checks and forecasts
+
+
+def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account for every landed chart entry and raw row of a region: published, or lost at which step."""
+    lake = scratch_lake(spark, "reconcile")
+    pages = inputs.pages(spark, base_dir)
+    rows = ingest_pages_job(pages, lake.path("raw/statistics"), lake.path("quarantine"), lake.path("staging/chart_items"))
+    ingested = rows.withColumnsRenamed({"path": "file_path", "landed_at": "file_modified_at"})
+    return R.reconciled(R.page_items(pages), ingested, inputs.raw_rows(spark, base_dir), inputs.categories(spark, base_dir))
+
+
+def forecast_views(spark: SparkSession, base_dir: str, cutoff: str = "2024-06-01") -> DataFrame:
+    """Forecast each video's views at its next chart date, from ``cutoff`` on, with a model of the time before."""
+    model = Lake(run_dir(spark, "forecast")).path("models/view_growth")
+    rows = FC.with_next_date(FC.daily_views(inputs.cleansed(spark, base_dir)))
+    FC.save_model(spark, FC.fit_rate(rows.where(F.col("next_date") < cutoff)), cutoff, model)
+    return FC.forecast_views(rows.where(F.col("trending_date") >= cutoff), FC.load_model(spark, model))
+
+
 # ---------------------------------------------------------------- current state
 
 
