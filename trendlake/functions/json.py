@@ -9,6 +9,7 @@ JSON type of a value can be tested.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, functions as F
 
@@ -57,6 +58,44 @@ def indented(col) -> Column:
     return F.udf(_indent, "string", useArrow=False)(as_col(col))
 
 
+def _cut_items(body: str, ids: list[str]) -> str:
+    """The document without those elements of its ``items`` array whose id is in ``ids``.
+
+    Everything else stays as it is written. Values are only skipped over, to find where they end.
+    """
+    space, value_at = re.compile(r"[ \t\n\r]*"), json.JSONDecoder(strict=False).raw_decode
+
+    def skip(at: int) -> int:
+        return space.match(body, at).end()
+
+    written, copied, at = [], 0, skip(0) + 1
+    while body[at := skip(at)] != "}":
+        key, at = value_at(body, skip(at + (body[at] == ",")))
+        at = skip(skip(at) + 1)
+        if key != "items" or body[at] != "[":
+            _, at = value_at(body, at)
+            continue
+        written.append(body[copied:at + 1])
+        kept, at = [], at + 1
+        while body[at := skip(at)] != "]":
+            start = skip(at + (body[at] == ","))
+            item, at = value_at(body, start)
+            if not (isinstance(item, dict) and isinstance(item.get("id"), str) and item["id"] in ids):
+                kept.append(body[start:at])
+        written.append(",".join(kept))
+        copied, at = at, at + 1
+    return "".join(written) + body[copied:]
+
+
+def without_items(body, ids) -> Column:
+    """A JSON document without the items of the given ids (an array column), otherwise as written.
+
+    Spark's JSON functions write documents anew, so this runs in Python. It is meant for the few
+    documents that hold such items.
+    """
+    return F.udf(_cut_items, "string", useArrow=False)(as_col(body), as_col(ids))
+
+
 def json_type(v) -> Column:
     """Upper-case JSON type name of a variant ('OBJECT<...>', 'STRING', 'VOID' for null)."""
     return F.schema_of_variant(as_col(v))

@@ -24,6 +24,7 @@ from trendlake.operators import forecast as FC
 from trendlake.operators import pages as P
 from trendlake.operators import reconcile as R
 from trendlake.operators import videos as V
+from trendlake.operators.broadcast import checked_broadcast
 from trendlake.plans import inputs
 from trendlake.schemas import CATEGORY_COLUMNS, CLEANSED_COLUMNS, ENRICHED_COLUMNS, RAW_ROW_COLUMNS
 from trendlake.session import run_dir
@@ -505,6 +506,16 @@ def current_video_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily refresh
 
 
+# The ids of erased videos, kept so that no later run brings them back.
+PURGED = "purged_videos"
+
+
+def purged_videos(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    """The ids of all videos erased from the lake, or None if there never were any."""
+    found = read_batches(spark, lake.path(PURGED))
+    return None if found is None else found.select("video_id").distinct()
+
+
 def refresh(spark: SparkSession, pages: DataFrame, raw_rows: DataFrame, category_docs: DataFrame,
             lake: Lake) -> DataFrame:
     """One daily run: ingest pages, cleanse all raw rows, load categories, publish, summarise.
@@ -521,6 +532,9 @@ def refresh(spark: SparkSession, pages: DataFrame, raw_rows: DataFrame, category
         *[c for c in RAW_ROW_COLUMNS if c not in ("file_path", "file_modified_at")],
         F.col("path").alias("file_path"), F.col("landed_at").alias("file_modified_at"))
     raw = raw_rows.select(*RAW_ROW_COLUMNS).unionByName(from_pages)
+    purged = purged_videos(spark, lake)
+    if purged is not None:
+        raw = raw.join(checked_broadcast(purged), "video_id", "left_anti").select(*RAW_ROW_COLUMNS)
     cleansed_table = write_cleansed(CL.cleanse_rows(raw), lake)
     quarantine_raw_rows(raw, lake)
     categories_table = load_categories_job(spark, category_docs, lake, "reload")
