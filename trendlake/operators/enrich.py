@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from trendlake.operators.broadcast import BROADCAST_MAX_ROWS, checked_broadcast
 from trendlake.operators.categories import category_dimension
@@ -27,6 +27,35 @@ def enrich_videos(videos: DataFrame, categories: DataFrame, how: str = "inner",
     return joined.select(*CLEANSED_COLUMNS, "category_title", "category_assignable", *flag, *keep)
 
 
+def enrich_as_of(videos: DataFrame, history: DataFrame, how: str = "inner",
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Chart rows with the category title that was valid at the end of their chart date (UTC).
+
+    ``history`` holds dated title versions per region and categoryid (title, valid_from, valid_to). Rows
+    without a version at that time are left out; ``how='left'`` keeps them with NULL category columns.
+
+    Each region, category and date that occurs is looked up once: sorted together with the
+    versions by time, it takes the last version before it. Rows and versions are never paired.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    keys = ["region", "categoryid", "trending_date"]
+    asked = videos.select(*keys).dropna().distinct()
+    end = F.date_add("trending_date", 1).cast("timestamp")
+    version = F.struct("title", "valid_from", "valid_to")
+    moments = (history.select("region", "categoryid", F.lit(None).cast("date").alias("trending_date"),
+                              F.col("valid_from").alias("at"), version.alias("version"))
+               .unionByName(asked.select(*keys, end.alias("at")), allowMissingColumns=True))
+    # A version that starts at the very moment is not valid before it, so the question goes first.
+    order = Window.partitionBy("region", "categoryid").orderBy("at", F.col("version").isNotNull())
+    last = moments.withColumn("version", F.last("version", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    valid = last.where("trending_date is not null and version is not null and (version.valid_to is null or version.valid_to >= at)")
+    found = valid.select(*keys, F.col("version.title").alias("category_title"),
+                         F.col("version.valid_from").alias("category_valid_from"))
+    return (videos.join(checked_broadcast(found, broadcast_max_rows), keys, how)
+            .select(*CLEANSED_COLUMNS, "category_title", "category_valid_from"))
+
+
 def join_categories(videos: DataFrame, categories: DataFrame,
                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The literal join on category id alone, region ignored.

@@ -157,6 +157,12 @@ def enrich_videos(spark: SparkSession, base_dir: str, how: str = "inner") -> Dat
     return inputs.enriched(spark, base_dir, how)
 
 
+def enrich_as_of(spark: SparkSession, base_dir: str, how: str = "inner") -> DataFrame:
+    """Chart rows with the category title that was valid on their chart date."""
+    history = C.category_history(inputs.categories(spark, base_dir))
+    return E.enrich_as_of(inputs.cleansed(spark, base_dir), history, how)
+
+
 def join_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The literal category join on category id alone (rows multiply)."""
     return E.join_categories(inputs.cleansed(spark, base_dir), inputs.categories(spark, base_dir))
