@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,15 +140,27 @@ def test_quality_counts(docs):
         words = split(text)
         lines = [line for line in text.split("\n") if split(line)]
         windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
-        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)} \
-            if len(words) < 1000 else None
+        times = Counter(windows)
+        repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)}
         expected.append((doc_id, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
-                         len(lines) - len(set(lines)), repeated and len(repeated)))
+                         len(lines) - len(set(lines)), len(repeated)))
     found = quality_rules.measured(docs).select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                 "n_repeat_words").collect()
-    for row, wanted in zip(found, expected):
-        assert tuple(row)[:5] == wanted[:5]
-        assert wanted[1] >= 1000 or row.n_repeat_words == (wanted[5] or 0)
+    assert [tuple(row) for row in found] == expected
+
+
+def test_verdicts_follow_base_rules_and_cutoffs(spark):
+    # Made-up texts: one of the good English ones and some unlabelled ones hold many symbols.
+    texts = [prose(60) for _ in range(3000)]
+    texts[0] = texts[1] = " ".join(f"{word}##" for word in prose(60).split())
+    texts += [prose(49), "a b c " * 20, None]
+    rows = [(i, text, None if i == 1 else "en") for i, text in enumerate(texts)]
+    labels = spark.createDataFrame([(i, 1) for i in range(3000) if i != 1] + [(2, 0), (3, 1)], "doc_id long, quality int")
+    found = {row.doc.doc_id: (row.base_failed, row.kept) for row in
+             quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert found[0] == (False, False) and found[1] == (False, True)
+    assert [found[i] for i in (3000, 3001, 3002)] == [(True, False)] * 3
+    assert all(found[i] == (False, True) for i in range(2, 3000))
 
 
 def test_cutoffs_hold_their_guarantee(spark):
@@ -229,7 +242,8 @@ def test_archive_round_trip(spark):
         response, data = found[page_id].response, (html or "").encode()
         assert response.payload_bytes == len(data)
         assert response.payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
-        assert response.refers_to == {2: "1", 5: "4"}.get(page_id)
+        first = {2: 1, 5: 4}.get(page_id)
+        assert response.refers_to == (found[first].capture_id if first else None)
         assert response.payload == (None if page_id in (2, 5) else html or "")
         assert found[page_id].request.record_id and found[page_id].metadata.record_id
 

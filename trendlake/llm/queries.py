@@ -51,7 +51,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     id_type = pages.schema["page_id"].dataType
     return found.select(F.col("response.fields")["X-Page-Id"].cast(id_type).alias("page_id"),
                         "response.payload_bytes", "response.payload_digest", "response.record_type",
-                        F.col("response.refers_to").cast(id_type).alias("refers_to"),
+                        F.col("response.fields")["X-Refers-To-Page-Id"].cast(id_type).alias("refers_to"),
                         F.col("request.target_uri").alias("requested_uri"),
                         F.col("metadata.fields")["X-Page-Id"].cast(id_type).alias("described_page_id"))
 

@@ -1,7 +1,7 @@
 """Write web captures as WARC archives and assemble archived records into captures.
 
 A capture is three records: the request, the response (or a revisit that points to an
-earlier response with the same payload) and metadata. Request and metadata name the
+earlier response with the same payload, by its record id) and metadata. Request and metadata name the
 response in ``WARC-Concurrent-To``; reading joins the three through it.
 """
 
@@ -46,7 +46,7 @@ def write_archive(pages: DataFrame, path: str, at: str = "2024-01-01T00:00:00Z",
 
     Of the pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with
     the smallest page_id is a response and the others revisit it; rows that share that
-    smallest id are all responses, as are payloads without any page_id. NULL html is an
+    smallest id are all responses (with one record id), as are payloads without any page_id. NULL html is an
     empty payload. The files come from Spark's text writer: a record's closing line breaks
     are its line separator.
     """
@@ -57,9 +57,11 @@ def write_archive(pages: DataFrame, path: str, at: str = "2024-01-01T00:00:00Z",
              .where(F.col("size") >= min_revisit_bytes)
              .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "first_id"))
+    # A response that others revisit is named after its payload, so that they can refer to it.
+    named = F.regexp_replace(F.md5(F.col("digest").cast("binary")), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     rows = (pages.select("page_id", F.col("url"), html.alias("html"), payload_digest(html).alias("digest"))
             .join(first, "digest", "left")
-            .withColumn("capture", F.expr("uuid()")))
+            .withColumn("capture", F.when(F.col("page_id") == F.col("first_id"), named).otherwise(F.expr("uuid()"))))
     revisit = F.coalesce(F.col("page_id") != F.col("first_id"), F.col("first_id").isNotNull())
     identity = {
         "WARC-Target-URI": F.regexp_replace("url", r"[\r\n]+", "%0A"),
@@ -80,7 +82,8 @@ def write_archive(pages: DataFrame, path: str, at: str = "2024-01-01T00:00:00Z",
                                     "Content-Type": F.lit(http + "response")}, F.concat(F.lit(head), F.col("html")))
     again = _record("revisit", {"WARC-Record-ID": main, **identity, **own,
                                 "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                                "WARC-Refers-To": F.col("first_id").cast("string"),
+                                "WARC-Refers-To": F.format_string("<urn:uuid:%s>", named),
+                                "X-Refers-To-Page-Id": F.col("first_id").cast("string"),
                                 "Content-Type": F.lit(http + "response")}, F.lit(head))
     target = F.coalesce(identity["WARC-Target-URI"], F.lit("/"))
     records = F.array(
