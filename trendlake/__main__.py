@@ -24,8 +24,9 @@ def registry() -> dict:
     found = {}
     for module in (queries, jobs, catch_up):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"] and not name.startswith("_"):
+            params = inspect.signature(fn).parameters
+            given = [param for param, about in params.items() if about.default is about.empty]
+            if fn.__module__ == module.__name__ and given == ["spark", "base_dir"] and not name.startswith("_"):
                 found[name] = fn
     return found
 
