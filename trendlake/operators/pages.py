@@ -113,8 +113,8 @@ def status_flags(pages: DataFrame) -> DataFrame:
 _TEXTS = {"snippet": ["title", "channelTitle", "categoryId", "publishedAt", "tags", "description"],
           "statistics": ["viewCount", "likeCount", "dislikeCount", "commentCount"]}
 _TEXT_KEY = rf'"(?:{"|".join(name for names in _TEXTS.values() for name in names)})"\s*:\s*'
-# A text field whose value is a number or an object, or an array other than the usual one of tags.
-_NO_STRING = rf'{_TEXT_KEY}[-0-9{{]|{_TEXT_KEY.replace("|tags", "")}\['
+# A text field whose value is a number, an object, or an array other than the usual one of tags.
+_NO_STRING = rf'{_TEXT_KEY}(?:[-0-9{{]|(?<!"tags"\s{{0,9}}:\s{{0,9}})\[)'
 _TEXTS_TYPE = "struct<items:array<struct<{}>>>".format(
     ",".join(f"{part}:struct<{','.join(f'{name}:string' for name in names)}>" for part, names in _TEXTS.items()))
 
