@@ -14,9 +14,11 @@ from trendlake.operators import cleanse as CL
 from trendlake.operators import enrich as E
 from trendlake.operators import events as EV
 from trendlake.operators import pages as P
+from trendlake.operators import tag_sets as T
 from trendlake.operators import videos as V
 from trendlake.plans import inputs
 from trendlake.schemas import RAW_VIDEO_COLUMNS
+from trendlake.session import stored
 
 # ---------------------------------------------------------------- raw chart rows
 
@@ -69,6 +71,12 @@ def tag_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     return V.tag_pairs(inputs.cleansed(spark, base_dir), k)
 
 
+def tag_sets(spark: SparkSession, base_dir: str, min_share: float = 0.005, min_videos: int = 3) -> DataFrame:
+    """Sets of three or more tags that trending videos often use together."""
+    sets = stored(V.video_tag_sets(inputs.cleansed(spark, base_dir)), "video-tags")
+    return T.tag_sets(sets, min_share, min_videos)
+
+
 def title_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Most frequent title words per region, counted once per video."""
     return V.title_term_frequency(inputs.cleansed(spark, base_dir), k)
