@@ -84,6 +84,8 @@ def test_near_duplicates_match_all_pairs(docs):
     assert by_row(jaccard_join.near_duplicates(docs)) == sorted(expected, key=str)
     # Groups too large for one task are searched piece by piece, with the same result.
     assert by_row(jaccard_join.near_duplicates(docs, part_postings=500, group_shingles=100)) == sorted(expected, key=str)
+    # So are lists too long for one task.
+    assert by_row(jaccard_join.near_duplicates(docs, task_postings=0)) == sorted(expected, key=str)
     kept = jaccard_join.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     classes = {g for g, s in zip(group, sets) if s}

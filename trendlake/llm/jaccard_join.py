@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from trendlake.llm.components import connected_components
 from trendlake.llm.hashing import SPACED, plain, sequence_hashes, word_hashes
-from trendlake.llm.text import stored
 from trendlake.operators.broadcast import checked_broadcast
+from trendlake.session import stored
 
 SHINGLE = 5
 LISTED = np.uint64(int(0.4 * 2 ** 64))
@@ -131,6 +131,28 @@ def list_centres(table: pa.Table) -> pa.Table:
                      "shared": np.diff(np.append(first, len(pairs)))})
 
 
+def long_list_centres(blocks: DataFrame) -> DataFrame:
+    """What ``list_centres`` finds, for parts whose lists are too long for one task.
+
+    Every posting becomes a row. The smallest set of a list is found by partial minima, and the
+    postings that join it are split over many tasks however many there are of one shingle.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, hashes, owners in zip(*(column.to_pylist() for column in batch.columns)):
+                owners = np.frombuffer(owners, np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(owners), part)), pa.array(np.frombuffer(hashes, np.uint32).astype(np.int64)),
+                    pa.array(owners)], ["part", "hash", "set_id"])
+
+    # Both are stored, so that the join reads plain shuffles, which Spark can split where they are skewed.
+    postings = stored(blocks.mapInArrow(unpack, "part long, hash long, set_id long").distinct(), "postings")
+    firsts = stored(postings.groupBy("part", "hash").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
+                    .where("centre < last").drop("last"), "firsts")
+    return (postings.join(checked_broadcast(firsts), ["part", "hash"]).groupBy("set_id", "centre")
+            .agg(F.count("*").alias("shared")))
+
+
 def inverted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inverted lists of ``sets``: the list of every member, set by set, where each list starts, and all lists.
 
@@ -242,13 +264,16 @@ def _search(table: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([link[at] for link in links], pa.int64()) for at, name in enumerate(("a", "b", "n"))})
 
 
-def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles: int = 2_000_000) -> DataFrame:
+def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles: int = 2_000_000,
+               task_postings: int = 4_000_000) -> DataFrame:
     """doc_id, text_key, n_shingles, class and n_links of every row of ``docs`` (doc_id, text).
 
     Rows reachable over links are in one class, as are repeated rows and equal texts. NULL and
     blank texts have no shingles and no class. Words are split at ASCII white space, A-Z
     lower-cased. n_links is the number of other rows that link to the row.
 
+    Inverted lists are read in parts of about ``part_postings`` entries. A shingle of very many
+    documents makes its part larger; parts beyond ``task_postings`` are split over many tasks.
     Groups around a centre with more than ``group_shingles`` shingles are split into
     pieces, and every pair of pieces is searched by a task of its own.
     """
@@ -256,7 +281,13 @@ def classified(docs: DataFrame, part_postings: int = 1_000_000, group_shingles:
     rows = stored(document_sets(docs), "sets")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, -(-total // (2 * part_postings)))
-    centres = stored(posting_blocks(docs, parts).groupBy("part").applyInArrow(list_centres, CENTRES), "centres")
+    blocks = stored(posting_blocks(docs, parts), "postings")
+    large = checked_broadcast(stored(blocks.groupBy("part").agg(F.sum(F.length("sets") / 8).alias("n"))
+                                     .where(F.col("n") > task_postings).select("part"), "large-parts"))
+    centres = blocks.join(large, "part", "left_anti").groupBy("part").applyInArrow(list_centres, CENTRES)
+    if not large.isEmpty():
+        centres = centres.unionByName(long_list_centres(blocks.join(large, "part", "left_semi")))
+    centres = stored(centres, "centres")
 
     wanted = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"),

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlake.llm import (collocations, decontamination, jaccard_join, licenses, mixing, nearest_codes, quality_rules, rule_ensemble,
                            secrets, token_counts, toxicity, warc)
-from trendlake.llm.text import stored
-from trendlake.session import run_dir
+from trendlake.session import run_dir, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Word expressions and stored intermediate tables shared by the corpus operators."""
+"""Word expressions shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-from trendlake.session import run_dir
+from pyspark.sql import Column, functions as F
 
 # The ASCII white space that separates words: space, tab, line breaks, vertical tab, form feed.
 SPACES = " \t\n\x0b\x0c\r"
@@ -25,14 +23,3 @@ def word_count(text: Column) -> Column:
     """Number of words of a text; NULL, empty and blank texts have none."""
     body = trimmed(text)
     return F.when(body == "", F.lit(0)).otherwise(F.size(F.split(body, r"[ \t-\r]+"))).cast("long")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    Later steps read the files, so a lost executor costs no recomputation and values
-    that depend on the order of rows, such as generated ids, are fixed once written.
-    """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
