@@ -13,12 +13,14 @@ from trendlake.operators import categories as C
 from trendlake.operators import cleanse as CL
 from trendlake.operators import enrich as E
 from trendlake.operators import events as EV
+from trendlake.operators import field_profile as FP
 from trendlake.operators import pages as P
 from trendlake.operators import tag_sets as T
 from trendlake.operators import videos as V
 from trendlake.plans import inputs
 from trendlake.schemas import RAW_VIDEO_COLUMNS
 from trendlake.session import stored
+from trendlake.sources import tables
 
 # ---------------------------------------------------------------- raw chart rows
 
@@ -61,6 +63,15 @@ def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.coverage_gaps(inputs.cleansed(spark, base_dir))
 
 
+def response_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and types of all landed chart pages and category documents, with first and last sight."""
+    def bodies(docs: DataFrame, source: str) -> DataFrame:
+        return docs.select(F.lit(source).alias("source"), "body", "landed_at")
+
+    return FP.field_profile(bodies(tables.chart_pages(spark, base_dir), "chart_page")
+                            .unionByName(bodies(tables.category_docs(spark, base_dir), "category_doc")))
+
+
 def tag_frequency(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Most used tags per region, counted once per video."""
     return V.tag_frequency(inputs.cleansed(spark, base_dir), k)

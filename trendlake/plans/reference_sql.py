@@ -800,3 +800,20 @@ RISING_TAGS_SQL = WITH_CLEANSED + f"""
   r AS (SELECT *, CAST(row_number() OVER (PARTITION BY region, week_start
                                           ORDER BY growth DESC, videos DESC, tag ASC) AS INTEGER) AS rank FROM g)
 SELECT region, week_start, rank, tag, videos, prev_videos, growth FROM r WHERE rank <= 5"""
+
+# Counts every value of a key that is repeated within an object, so it holds for documents without repeated keys.
+RESPONSE_FIELD_PROFILE_SQL = r"""
+WITH docs AS (
+    SELECT 'chart_page' AS source, row_number() OVER () AS doc, body, landed_at FROM chart_pages
+    UNION ALL SELECT 'category_doc', row_number() OVER (), body, landed_at FROM category_docs),
+objects AS (SELECT * FROM docs WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END),
+nodes AS (
+    SELECT source, doc, landed_at,
+           replace(regexp_replace(substr(t.fullkey, 3), '\[[0-9]+\]', '[]', 'g'), '"', '') AS field,
+           CASE WHEN t.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number' WHEN t.type = 'VARCHAR' THEN 'string'
+                ELSE lower(t.type) END AS type
+    FROM objects, json_tree(objects.body) t WHERE t.fullkey != '$')
+SELECT source, field, type, count(*) AS occurrences, count(DISTINCT doc) AS documents,
+       min(landed_at) AS first_seen, max(landed_at) AS last_seen
+FROM nodes GROUP BY ALL
+"""
