@@ -212,6 +212,16 @@ def test_licences(spark):
     assert found[5][2:4] == ([], ["gpl-3"])
 
 
+def test_licence_notices_of_the_caller(spark):
+    # A made-up licence.
+    notice = "the heron licence lets everyone copy wade and fish with this work"
+    rows = [(1, "See: The HERON Licence lets everyone copy, wade and fish with this work."), (2, "the heron licence"),
+            (3, "licensed under the gnu general public license version 3"), (4, "under the MIT license"), (5, None)]
+    found = licenses.licensed(spark.createDataFrame(rows, "doc_id long, text string"),
+                              notices=[("heron", "heron licence", notice)])
+    assert {row.doc_id: row.labels for row in found.collect()} == {1: ["heron"], 2: [], 3: [], 4: ["mit"], 5: []}
+
+
 def test_mix_meets_targets(spark, docs):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 500), ("c", 0)], "source string, size long")
     found = {row.source: row.target for row in mixing.source_targets(sizes).collect()}

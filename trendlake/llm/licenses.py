@@ -7,6 +7,8 @@ verified by a phrase that they must contain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Phrases that name a licence wherever their words stand together.
@@ -16,6 +18,8 @@ NAMED = {
     "cc by nc": "cc-by-nc",
 }
 
+Notice = tuple[str, str, str]
+
 # Notices in common use: label, mandatory phrase and the words of the notice.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge",
@@ -80,20 +84,21 @@ def phrase_places(text: Column, phrase: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
-def document_frequencies(docs: DataFrame) -> dict[str, int]:
+def document_frequencies(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> dict[str, int]:
     """In how many texts each word of the notices occurs, over the whole corpus."""
-    vocabulary = sorted({word for _, _, notice in NOTICES for word in notice.split()})
+    vocabulary = sorted({word for _, _, notice in notices for word in notice.split()})
     found = F.array_distinct(F.transform(
         F.filter(F.split("text", SEPARATORS), lambda word: F.lower(word).isin(vocabulary)), F.lower))
     rows = docs.select(F.explode(found).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
     return {row.word: row.n for row in rows}
 
 
-def notice_postings(frequencies: dict[str, int], rare: int = 5) -> list[tuple[str, int, int, int]]:
+def notice_postings(frequencies: dict[str, int], rare: int = 5,
+                    notices: Sequence[Notice] = NOTICES) -> list[tuple[str, int, int, int]]:
     """(word, notice, position, number of words indexed) for the ``rare`` words with the highest
     inverse document frequency of each notice; ties go to the longer, then the first word."""
     postings = []
-    for number, (_, _, notice) in enumerate(NOTICES):
+    for number, (_, _, notice) in enumerate(notices):
         words = notice.split()
         chosen = sorted(set(words), key=lambda word: (frequencies.get(word, 0), -len(word), word))[:rare]
         postings += [(word, number, words.index(word), len(chosen)) for word in chosen]
@@ -131,19 +136,22 @@ def licence_matches(words: Column, postings: list[tuple[str, int, int, int]], sh
     return F.aggregate(votes, start, count, lambda held: held["found"])
 
 
-def licensed(docs: DataFrame, share: float = 0.6, rare: int = 5) -> DataFrame:
+def licensed(docs: DataFrame, share: float = 0.6, rare: int = 5, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """Licences of every row of ``docs`` (doc_id, text).
 
+    ``notices`` are the templates to look for, at least one: label, mandatory phrase and the words
+    of the notice, in lower case and separated by single spaces.
+
     Returns doc_id, n_words, places (word positions of the phrases in ``NAMED``), named (their
     labels), labels (with those of verified notices; both sorted, distinct) and score: 1 if a
     licence is named, else the share of a verified notice's rare words found in place, else 0.
     NULL and empty texts have no words and no labels.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    postings = notice_postings(document_frequencies(docs), rare)
-    verified = [F.col("text").rlike(phrase_pattern(phrase)) for _, phrase, _ in NOTICES]
+    postings = notice_postings(document_frequencies(docs, notices), rare, notices)
+    verified = [F.col("text").rlike(phrase_pattern(phrase)) for _, phrase, _ in notices]
     # Only texts with a mandatory phrase can be verified, so only they are looked up.
-    anchors = sorted({phrase for _, phrase, _ in NOTICES} | set(NAMED), key=lambda phrase: (len(phrase), phrase))
+    anchors = sorted({phrase for _, phrase, _ in notices} | set(NAMED), key=lambda phrase: (len(phrase), phrase))
     possible = F.col("text").rlike("|".join(phrase_pattern(phrase) for phrase in anchors))
     found = (docs.select("doc_id", text.alias("text"))
              .select("doc_id", "text", n_words(F.col("text")).alias("n_words"), possible.alias("possible")))
@@ -153,7 +161,7 @@ def licensed(docs: DataFrame, share: float = 0.6, rare: int = 5) -> DataFrame:
     hits = F.filter(licence_matches(text_words(F.col("text")), postings, share),
                     lambda hit: F.element_at(F.array(*verified), hit["notice"] + 1))
     nothing = F.array().cast("array<string>")
-    labels = F.array(*[F.lit(label) for label, _, _ in NOTICES])
+    labels = F.array(*[F.lit(label) for label, _, _ in notices])
     return (found
             .withColumn("places", F.when(F.col("possible"), F.array_sort(F.concat(*by_phrase)))
                         .otherwise(F.array().cast("array<bigint>")))
