@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlake.__main__ import main
 from trendlake.plans import catch_up, jobs
@@ -42,6 +43,18 @@ def test_monthly_runs_equal_a_full_refresh(spark, monkeypatch):
     assert sum(row.added_rows for row in effects) == sum(row.published_rows for row in effects if row.run == last)
 
 
+def test_every_run_reads_its_own_month_only(spark, monkeypatch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    read = []
+    monkeypatch.setattr(catch_up, "catch_up", lambda spark, lake, run, *arrivals: read.append(
+        (run, [df.count() for df in arrivals], {row[0] for df in arrivals for row in df.select(F.input_file_name()).distinct().collect()})))
+    catch_up.catch_up_by_month(spark, tables, jobs.scratch_lake(spark, "months"))
+    files = [file for _, _, files in read for file in files]
+    assert len(read) > 1 and len(files) == len(set(files)) and all(f"_month={run}/" in file for run, _, files in read for file in files)
+    names = ["chart_pages", "trending_rows", "category_docs"]
+    assert [sum(n) for n in zip(*(counts for _, counts, _ in read))] == [spark.read.parquet(f"{tables}/{name}.parquet").count() for name in names]
+
+
 def response(*videos):
     return json.dumps({"items": [{"id": v, "snippet": {"categoryId": "10", "thumbnails": {"default": {"url": "u"}}},
                                   "statistics": {"viewCount": "1"}} for v in videos]})

@@ -13,8 +13,9 @@ repeated: it writes the same partitions again.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlake.operators import categories as C
 from trendlake.operators import cleanse as CL
@@ -23,6 +24,7 @@ from trendlake.operators.broadcast import checked_broadcast
 from trendlake.plans import inputs, jobs
 from trendlake.plans.jobs import Lake
 from trendlake.schemas import CATEGORY_COLUMNS, CLEANSED_COLUMNS, ENRICHED_COLUMNS, RAW_ROW_COLUMNS
+from trendlake.session import stored
 from trendlake.sinks import writers as W
 from trendlake.sources import files
 
@@ -108,6 +110,23 @@ def _define_views(spark: SparkSession, lake: Lake) -> None:
                   FROM {lake.table('category_items')} r""")
 
 
+def _within(parts: set[tuple[str, str]]) -> Column:
+    """Whether a row's run and region are among ``parts``, told from these columns alone, so that only their folders are read."""
+    regions, found = defaultdict(set), F.lit(False)
+    for run, region in parts:
+        regions[run].add(region)
+    alike = defaultdict(list)
+    for run, held in regions.items():
+        alike[frozenset(held)].append(run)
+    for held, runs in alike.items():
+        found = found | (F.col(RUN).isin(runs) & F.col("region").isin(list(held)))
+    return found
+
+
+def _partitions(df: DataFrame) -> set[tuple[str, str]]:
+    return {(row.run, row.region) for row in df.select(RUN, "region").where("region is not null").distinct().collect()}
+
+
 def _publish(spark: SparkSession, lake: Lake, run: str, before: DataFrame | None) -> None:
     """Publish the analytics partitions that the run changes, and empty those left without rows.
 
@@ -115,22 +134,21 @@ def _publish(spark: SparkSession, lake: Lake, run: str, before: DataFrame | None
     """
     rows, categories = spark.table(lake.table("chart_rows")), spark.table(lake.table("categories"))
     now = C.category_dimension(categories)
-    changed = now if before is None else now.exceptAll(before).unionByName(before.exceptAll(now))
+    # Each side holds a category once, so a category found once is new, gone or different.
+    both = now if before is None else now.unionByName(before)
+    changed = {row.region for row in both.groupBy(*now.columns).count().where("count = 1").select("region").distinct().collect()}
     replaced = spark.table(lake.table("replaced_pages")).where(F.col(RUN) == run).select("page_id")
-    parts = (rows.where(F.col(RUN) == run).select(RUN, "region")
-             .unionByName(rows.join(checked_broadcast(replaced), "page_id", "left_semi").select(RUN, "region"))
-             .unionByName(rows.select(RUN, "region").distinct().join(changed.select("region").distinct(), "region", "left_semi")
-                          .select(RUN, "region")))
-    wanted = {(row.run, row.region) for row in parts.where("region is not null").distinct().collect()}
-    listed = spark.createDataFrame(sorted(wanted), "run string, region string")
-    videos = spark.table(lake.table("cleansed_videos")).join(F.broadcast(listed), [RUN, "region"], "left_semi")
-    published = E.enrich_videos(videos, categories, keep=(RUN,))
+    wanted = {part for part in _partitions(rows) if part[0] == run or part[1] in changed}
+    wanted |= _partitions(rows.join(checked_broadcast(replaced), "page_id", "left_semi"))
+    known = _known(spark, lake, "published_rows")
+    held = set() if known is None else wanted & _partitions(known)
+    videos = spark.table(lake.table("cleansed_videos"))
+    published = E.enrich_videos(videos.where(_within(wanted)), categories, keep=(RUN,))
     _write(published.hint("rebalance", RUN, "region"), lake, "published_rows", "region")
     table = lake.table("published_rows")
-    kept = videos.join(checked_broadcast(now.select("region", "categoryid")), ["region", "categoryid"], "left_semi")
-    left = wanted - {tuple(row) for row in kept.select(RUN, "region").distinct().collect()}
-    held = {(row.run, row.region) for row in spark.table(table).select(RUN, "region").distinct().collect()}
-    jobs._clear_partitions(spark, table, [RUN, "region"], sorted(left & held))
+    if held:
+        kept = videos.where(_within(held)).join(checked_broadcast(now.select("region", "categoryid")), ["region", "categoryid"], "left_semi")
+        jobs._clear_partitions(spark, table, [RUN, "region"], sorted(held - _partitions(kept)))
     spark.sql(f"""CREATE OR REPLACE VIEW {lake.table('analytics')} AS
                   SELECT {', '.join(f'`{name}`' for name in ENRICHED_COLUMNS)} FROM {table}""")
 
@@ -173,18 +191,27 @@ def catch_up_from_files(spark: SparkSession, landing_dir: str, lake: Lake, now:
 
 
 def catch_up_by_month(spark: SparkSession, base_dir: str, lake: Lake) -> None:
-    """One run for each calendar month (UTC) in which anything arrived."""
-    arrivals = [(inputs.pages(spark, base_dir), "landed_at"), (inputs.raw_rows(spark, base_dir), "file_modified_at"),
-                (inputs.category_docs(spark, base_dir), "landed_at")]
-
-    def month(arrival: str):
-        return F.date_format(arrival, "yyyy-MM")
+    """One run for each calendar month (UTC) in which anything arrived.
 
+    Arrivals are first stored by month, so that each run reads its own month only. They are dealt out
+    evenly, since parsing pages takes long and a few files can hold them all.
+    """
+    arrivals = [(inputs.pages(spark, base_dir), "landed_at", ["page_id"]),
+                (inputs.raw_rows(spark, base_dir), "file_modified_at", ["video_id", "file_path"]),
+                (inputs.category_docs(spark, base_dir), "landed_at", ["doc_id"])]
     months = set()
-    for table, arrival in arrivals:
-        months |= {row[0] for row in table.select(month(arrival)).distinct().collect()}
-    for name in sorted(months - {None}):
-        catch_up(spark, lake, name, *[table.where(month(arrival) == name) for table, arrival in arrivals])
+    for table, arrival, _ in arrivals:
+        months |= {row[0] for row in table.select(F.date_format(arrival, "yyyy-MM")).distinct().collect()}
+    todo = sorted(months - {None} - set(completed_runs(spark, lake)))
+    if not todo:
+        return
+    pieces = 2 * spark.sparkContext.defaultParallelism
+    by_month = []
+    for table, arrival, keys in arrivals:
+        new = table.withColumn("_month", F.date_format(arrival, "yyyy-MM")).where(F.col("_month").isin(todo))
+        by_month.append(stored(new.repartition(pieces, *keys), "arrivals", ["_month"]))
+    for name in todo:
+        catch_up(spark, lake, name, *[table.where(F.col("_month") == name).drop("_month") for table in by_month])
 
 
 def catch_up_lake(spark: SparkSession, base_dir: str) -> DataFrame:
