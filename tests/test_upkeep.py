@@ -104,6 +104,21 @@ def test_removed_videos_are_erased_everywhere(spark, lake, monkeypatch, interrup
     assert {row.video_id for row in jobs.purged_videos(spark, lake).collect()} == {"gone"}
 
 
+def test_pages_are_parsed_once(spark, lake, monkeypatch):
+    def parses(df):
+        return "parse_json" in df._jdf.queryExecution().optimizedPlan().toString().lower().replace("parsejson", "parse_json")
+
+    replace, rewritten = upkeep.replace_partitions, {}
+
+    def noting(spark, lake, name, keys, rows, *rest):
+        rewritten[name] = parses(rows)
+        replace(spark, lake, name, keys, rows, *rest)
+
+    monkeypatch.setattr(upkeep, "replace_partitions", noting)
+    upkeep.purge_removed_videos(spark, lake)
+    assert parses(upkeep.P.parse_pages(spark.table(lake.table("landed_pages")))) and rewritten["landed_pages"] is False
+
+
 def test_items_are_cut_as_written():
     assert _cut_items('{}', ["a"]) == '{}' and _cut_items(' {"items":[]} ', ["a"]) == ' {"items":[]} '
     assert _cut_items('{"items":[{"id":"a"}],"items": [ {"id":"a"} , {"id":"b\\u00e9"}]}', ["a"]) == '{"items":[],"items": [{"id":"b\\u00e9"}]}'

@@ -3,7 +3,7 @@
 Both rewrite partitions. The new content is first written next to the table as a complete copy and entered in
 a journal; only then are the partitions replaced from the copy. A run that was interrupted in between is
 finished from the copy by the next one, so no row is lost or doubled. Copies can be deleted once the
-journal calls them done.
+journal calls them done, and stored item ids once their run has ended.
 """
 
 from __future__ import annotations
@@ -144,6 +144,10 @@ def _purge_pages(spark: SparkSession, lake: Lake, purged: DataFrame) -> tuple[in
     """Cut the items of purged videos out of the landed pages; the number of items erased and kept."""
     pages = spark.table(lake.table("landed_pages"))
     items = P.explode_items(P.parse_pages(pages), "arrived_on").select("page_id", "arrived_on", P.video_id_of("item").alias("video_id"))
+    # Parsing takes by far the longest, so it is done once; all that follows reads the stored ids.
+    ids = lake.path(f"upkeep/item_ids-{uuid.uuid4().hex[:12]}")
+    items.write.parquet(ids)
+    items = spark.read.schema(items.schema).parquet(ids)
     total = items.count()
     found = items.join(purged, "video_id", "left_semi").groupBy("page_id", "arrived_on").agg(
         F.count("*").alias("n"), F.collect_set("video_id").alias("ids"))
